@@ -12,6 +12,7 @@ def dedup_latest(
     df: DataFrame,
     key: str = "transaction_id",
     order_by: Sequence[str] = ("_ingestion_timestamp", "_source_file"),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Keep one row per non-NULL key: the greatest by ``order_by`` and then by every other
     column in table order, all descending with NULLs losing, so the survivor is the same
@@ -20,9 +21,10 @@ def dedup_latest(
     ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit`` before the
     shuffle, so a hot key is cut to one row per input partition before it moves. NULL-key
     rows never enter the window; they would otherwise form one giant window partition.
+    ``scope`` adds columns that split a key into independent groups (e.g. one per batch).
     """
-    ties = [c for c in df.columns if c not in (key, *order_by)]
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in (*order_by, *ties)])
+    ties = [c for c in df.columns if c not in (key, *order_by, *scope)]
+    w = Window.partitionBy(key, *scope).orderBy(*[F.col(c).desc_nulls_last() for c in (*order_by, *ties)])
     keyed = (
         df.filter(F.col(key).isNotNull())
         .withColumn("_rank", F.row_number().over(w))

@@ -67,6 +67,50 @@ def months_of(df: DataFrame, partition: str) -> list:
     return [r[0] for r in df.select(partition).distinct().collect()]
 
 
+def replace_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partition: str,
+    values: list,
+    staging: str,
+) -> None:
+    """Make partitions ``values`` of the table at ``path`` hold exactly ``rows``.
+
+    ``rows`` may read the table itself, so it is staged first; the staged copy then
+    replaces the partitions it has with dynamic partition overwrite, and each listed
+    partition that received no rows is overwritten with an empty file set. Partitions not
+    listed are never touched.
+    """
+    cols = [f.name for f in schema.fields]
+    rows.select(*cols).repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    staged = read_layer(spark, staging, schema)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    left = set(months_of(staged, partition))
+    emptied = [v for v in values if v not in left]
+    if emptied:
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
+        for v in emptied:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={partition_dir_value(v)}")
+
+
+def partition_dir_value(value) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    from urllib.parse import quote
+
+    return quote(str(value), safe="")
+
+
+def partition_filter(partition: str, values: list):
+    non_null = [v for v in values if v is not None]
+    cond = F.col(partition).isin(non_null) if non_null else F.lit(False)
+    if None in values:
+        cond = cond | F.col(partition).isNull()
+    return cond
+
+
 def upsert_partitioned(
     spark: SparkSession,
     source: DataFrame,
@@ -76,12 +120,12 @@ def upsert_partitioned(
     partition: str,
     staging: str,
 ) -> None:
-    """Upsert ``source`` (one row per key) into a month-partitioned table at ``path``.
+    """Upsert ``source`` (one row per key) into a table partitioned by ``partition``.
 
-    Affected months are the source's months plus the months of stored rows whose key is in
-    the source; only those are read, merged and rewritten. The merge is first written to
-    ``staging`` so the final overwrite never reads the files it replaces, and a failed run
-    can simply be repeated.
+    Affected partitions are the source's plus those of stored rows whose key is in the
+    source (a key may move, e.g. to another month); only those are read, merged and
+    rewritten, and a partition whose rows all moved away is emptied. The partition list is
+    bounded by the calendar, so it is collected to plan the rewrite.
     """
     cols = [f.name for f in schema.fields]
     source = source.select(*cols)
@@ -89,36 +133,22 @@ def upsert_partitioned(
         source.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
         return
     stored = read_layer(spark, path, schema)
-    src_keys = source.select(key, F.col(partition).alias("_src_part"))
-    moved = stored.select(key, partition).join(src_keys, on=key, how="inner")
-    affected = months_of(
-        source.select(partition).unionByName(moved.select(partition)), partition
-    )
+    moved = stored.select(key, partition).join(source.select(key), on=key, how="left_semi")
+    affected = months_of(source.select(partition).unionByName(moved.select(partition)), partition)
     if not affected:
         return
-    non_null = [m for m in affected if m is not None]
-    cond = F.col(partition).isin(non_null) if non_null else F.lit(False)
-    if None in affected:
-        cond = cond | F.col(partition).isNull()
-    merged = upsert_frames(stored.filter(cond), source, key)
-    merged.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = read_layer(spark, staging, schema)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    left = set(months_of(staged, partition))
-    emptied = [m for m in affected if m not in left]
-    if emptied:
-        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
-        for m in emptied:
-            part_dir = f"{path.rstrip('/')}/{partition}={m if m is not None else '__HIVE_DEFAULT_PARTITION__'}"
-            empty.write.mode("overwrite").parquet(part_dir)
+    merged = upsert_frames(stored.filter(partition_filter(partition, affected)), source, key)
+    replace_partitions(spark, merged, path, schema, partition, affected, staging)
 
 
-def write_clustered(df: DataFrame, path: str, partition: str, cluster_key: str, rows_per_file: int) -> None:
+def write_clustered(
+    df: DataFrame, path: str, partition: str, cluster_key: str, rows_per_file: int, drop: Sequence[str] = ()
+) -> None:
     """Rewrite partitioned by ``partition`` with files holding contiguous runs of
     ``cluster_key``: range-partition on (partition, key), sort inside, cap file size."""
+    ordered = df.repartitionByRange(partition, cluster_key).sortWithinPartitions(partition, cluster_key)
     (
-        df.repartitionByRange(partition, cluster_key)
-        .sortWithinPartitions(partition, cluster_key)
+        ordered.drop(*drop)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(partition)
