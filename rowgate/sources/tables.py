@@ -34,8 +34,12 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType, merge_schem
 
 
 def append_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Append rows as new files under their partition directories."""
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    """Append rows as new files under their partition directories.
+
+    Rows are first hash-partitioned on the partition column, so each partition value is
+    written by one task: one new file per touched partition instead of one per task.
+    """
+    df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition: str | None = None) -> None:
@@ -59,7 +63,7 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.St
         new = rows.select(*cols).exceptAll(stored)
     else:
         new = rows.select(*cols)
-    new.write.mode("append").partitionBy(partition).parquet(path)
+    append_partitioned(new, path, partition)
 
 
 def months_of(df: DataFrame, partition: str) -> list:
