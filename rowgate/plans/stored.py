@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowgate.operators import marts
 from rowgate.operators.layout import zorder_key
+
+__all__ = ["created_silver", "stored_product_performance", "zorder_silver", "clustered_silver", "zorder_key"]
 from rowgate.plans import jobs, queries as Q, retail
 from rowgate.session import DEFAULT_AS_OF, scratch_path
 from rowgate.sources.tables import overwrite_table, read_layer, write_clustered
