@@ -114,11 +114,20 @@ def silver_month_sizes(silver: DataFrame) -> DataFrame:
 def redelivered_keys(bronze: DataFrame, raw_columns: Sequence[str], key: str = "transaction_id") -> DataFrame:
     """Keys delivered under two or more batches, with their distinct raw versions.
 
-    Identical deliveries are first folded by a grouping on (key, batch, raw row), which
-    also runs map-side, so the distinct counts see each version once per batch.
+    A narrow first pass over (key, batch) finds the keys whose least and greatest batch
+    differ; only their rows (a small share of Bronze) go through the wide aggregation with
+    the distinct counts. Identical deliveries are folded by a grouping on (key, batch, raw
+    row) first, which also runs map-side.
     """
+    ids = bronze.filter(F.col(key).isNotNull())
+    spread = (
+        ids.groupBy(key)
+        .agg(F.min("_batch_id").alias("_lo"), F.max("_batch_id").alias("_hi"))
+        .filter(F.col("_lo") != F.col("_hi"))
+        .select(key)
+    )
     folded = (
-        bronze.filter(F.col(key).isNotNull())
+        ids.join(spread, key, "left_semi")
         .groupBy(key, "_batch_id", F.struct(*raw_columns).alias("_raw"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -129,13 +138,19 @@ def redelivered_keys(bronze: DataFrame, raw_columns: Sequence[str], key: str = "
         F.max("_batch_id").alias("last_batch"),
         F.count_distinct("_raw").cast("bigint").alias("versions"),
     )
-    return agg.filter(F.col("batches") >= 2).withColumn("changed", F.col("versions") > 1)
+    return agg.withColumn("changed", F.col("versions") > 1)
 
 
 def quarantine_summary(quarantine: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
-    """Quarantined rows per batch and first rejecting rule."""
-    return quarantine.groupBy("_batch_id", reason(rules, "none").alias("reason")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct(F.struct(*columns)).cast("bigint").alias("distinct_rows"),
+    """Quarantined rows per batch and first rejecting rule.
+
+    Identical rows are folded by a grouping on every column (partial aggregation collapses
+    re-appended copies map-side); the distinct-row count is then the number of folded
+    groups, leaving one distinct aggregate, on the id.
+    """
+    folded = quarantine.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    return folded.groupBy("_batch_id", reason(rules, "none").alias("reason")).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.count_distinct("transaction_id").cast("bigint").alias("keys"),
     )

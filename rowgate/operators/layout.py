@@ -24,12 +24,21 @@ def cut_points(df: DataFrame, column: str, buckets: int, sample_rows: int = 100_
 
 
 def bucket(column: str, cuts: list) -> Column:
-    """Index of the bucket holding the value (NULL in bucket 0)."""
+    """Index of the bucket holding the value (NULL in bucket 0): the number of cut points
+    below it, found by a balanced tree of comparisons (log2 of the bucket count per row,
+    all inside generated code)."""
+    c = F.col(column)
+
+    def search(lo: int, hi: int) -> Column:
+        # answer lies in [lo, hi]: count of cuts strictly below the value
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(c > F.lit(cuts[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
     if not cuts:
         return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    c = F.col(column)
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(F.filter(arr, lambda x: x < c)))
+    return F.when(c.isNull(), F.lit(0)).otherwise(search(0, len(cuts)))
 
 
 def interleave(buckets: Sequence[Column], bits: int) -> Column:

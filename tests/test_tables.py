@@ -134,3 +134,17 @@ def test_zorder_keeps_rows_and_narrows_files(spark, tmp_path):
         return sum(spans) / len(spans)
 
     assert mean_span(clustered) < mean_span(plain)
+
+
+def test_bucket_counts_cut_points_below(spark):
+    import bisect
+    import random
+
+    from rowgate.operators.layout import bucket
+
+    rnd = random.Random(3)
+    cuts = sorted(rnd.sample(range(1000), 63))
+    values = [rnd.randrange(-5, 1005) for _ in range(500)] + cuts + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    got = [r.b for r in df.select(bucket("v", cuts).alias("b")).collect()]
+    assert got == [0 if v is None else bisect.bisect_left(cuts, v) for v in values]
