@@ -154,3 +154,38 @@ def quarantine_summary(quarantine: DataFrame, rules: Sequence[Rule], columns: Se
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.count_distinct("transaction_id").cast("bigint").alias("keys"),
     )
+
+
+def late_deliveries(bronze: DataFrame, order_time, late_days: int = 7) -> DataFrame:
+    """Per batch: rows, rows with a parsable order time, rows ingested more than
+    ``late_days`` days after their order, and the largest lag in whole days."""
+    lag = F.floor(
+        (F.unix_micros(F.col("_ingestion_timestamp")) - F.unix_micros(order_time)) / F.lit(86_400_000_000)
+    ).cast("bigint")
+    return (
+        bronze.select("_batch_id", lag.alias("_lag"))
+        .groupBy("_batch_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count("_lag").cast("bigint").alias("dated_rows"),
+            F.count_if(F.col("_lag") > late_days).cast("bigint").alias("late_rows"),
+            F.max("_lag").alias("max_lag_days"),
+        )
+    )
+
+
+def id_variants(df: DataFrame, column: str, key_name: str) -> DataFrame:
+    """Ids that differ only by case or surrounding spaces: per normalised id, the number of
+    distinct raw spellings (kept when above one), their rows and the least and greatest."""
+    raw = F.col(column)
+    return (
+        df.filter(raw.isNotNull())
+        .groupBy(F.upper(F.trim(raw)).alias(key_name))
+        .agg(
+            F.count_distinct(raw).cast("bigint").alias("variants"),
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.min(raw).alias("first_variant"),
+            F.max(raw).alias("last_variant"),
+        )
+        .filter(F.col("variants") > 1)
+    )

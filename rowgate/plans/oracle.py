@@ -278,6 +278,20 @@ SELECT _batch_id, CASE
   CAST(count(DISTINCT transaction_id) AS BIGINT) AS keys
 FROM quarantine_transactions GROUP BY ALL
 """
+LATE_DELIVERIES_SQL = f"""
+SELECT _batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(lag) AS BIGINT) AS dated_rows,
+  CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS late_rows, CAST(max(lag) AS BIGINT) AS max_lag_days
+FROM (SELECT _batch_id,
+        floor((epoch_us(_ingestion_timestamp) - epoch_us({_parsed('order_date')})) / 86400000000) AS lag
+      FROM bronze_transactions) t
+GROUP BY _batch_id
+"""
+CUSTOMER_ID_VARIANTS_SQL = """
+SELECT upper(trim(customer_id, ' ')) AS customer_key, CAST(count(DISTINCT customer_id) AS BIGINT) AS variants,
+  CAST(count(*) AS BIGINT) AS rows, min(customer_id) AS first_variant, max(customer_id) AS last_variant
+FROM bronze_transactions WHERE customer_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT customer_id) > 1
+"""
 SILVER_TABLE_SQL = f"SELECT {SILVER_COLS} FROM silver_transactions"
 
 
@@ -401,6 +415,8 @@ def oracle_queries() -> dict[str, str]:
         "bronze_batch_inventory": BRONZE_BATCH_INVENTORY_SQL,
         "quarantine_summary": QUARANTINE_SUMMARY_SQL,
         "table_scan": SILVER_TABLE_SQL,
+        "late_deliveries": LATE_DELIVERIES_SQL,
+        "customer_id_variants": CUSTOMER_ID_VARIANTS_SQL,
         "dq_not_null": NOT_NULL_SCORES_SQL,
         "dq_unique": UNIQUE_SCORES_SQL,
         "dq_positive": POSITIVE_SCORES_SQL,

@@ -239,6 +239,17 @@ def bronze_batch_inventory(spark, folder):
     return audit.bronze_batch_inventory(bronze(spark, folder))
 
 
+def late_deliveries(spark, folder, late_days: int = 7):
+    """How late orders arrive, per batch, to size the window for late rows."""
+    return audit.late_deliveries(bronze(spark, folder), C.parse_order_timestamp("order_date"), late_days)
+
+
+def customer_id_variants(spark, folder):
+    """Customer ids spelled differently only by case or spaces; dedup and marts treat them
+    as different customers."""
+    return audit.id_variants(bronze(spark, folder), "customer_id", "customer_key")
+
+
 def quarantine_summary(spark, folder):
     rejecting = [r for r in retail.verdict_rules() if r.verdict == retail.REJECTED]
     return audit.quarantine_summary(quarantine(spark, folder), rejecting, retail.QUARANTINE_COLUMNS)

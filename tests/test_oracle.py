@@ -43,6 +43,8 @@ QUERY_FUNCTIONS = {
     "bronze_batch_inventory": Q.bronze_batch_inventory,
     "quarantine_summary": Q.quarantine_summary,
     "table_scan": Q.silver_table,
+    "late_deliveries": Q.late_deliveries,
+    "customer_id_variants": Q.customer_id_variants,
     "dq_not_null": Q.not_null_scores,
     "dq_unique": Q.unique_scores,
     "dq_positive": Q.positive_scores,
