@@ -104,7 +104,7 @@ def bronze_job(
             spark, bronze_path
         ) else spark.createDataFrame([], _bronze_schema(schema))
     rows = landing.bronze_rows(todo, lines, as_of, schema)
-    append_partitioned(rows, bronze_path, retail.BRONZE_PARTITION)
+    append_partitioned(rows, bronze_path, retail.BRONZE_PARTITION, within=["_source_file"])
     stored = read_layer(spark, bronze_path, _bronze_schema(schema), merge_schema=schema is not retail.RAW_SCHEMA)
     return stored.filter(F.col("_batch_id").isin(batches))
 
@@ -216,7 +216,10 @@ def gold_job(spark: SparkSession, silver_path: str, layout: Layout, as_of: datet
     """
     use_utc(spark)
     valid = valid_rows(read_layer(spark, silver_path, retail.SILVER_SCHEMA))
-    overwrite_table(marts.daily_revenue(valid, as_of), layout.daily_revenue, partition="order_date_key")
+    overwrite_table(
+        marts.daily_revenue(valid, as_of), layout.daily_revenue, partition="order_date_key",
+        within=["country_clean", "category"],
+    )
     overwrite_table(marts.product_performance(valid), layout.product_performance)
     overwrite_table(marts.customer_ltv(valid), layout.customer_ltv)
     return mart_totals(spark, layout)

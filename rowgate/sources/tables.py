@@ -33,22 +33,30 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType, merge_schem
     return reader.parquet(path).select(*[f.name for f in schema.fields])
 
 
-def append_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Append rows as new files under their partition directories.
+def for_partitioned_write(df: DataFrame, partition: str, within: Sequence[str] = ()) -> DataFrame:
+    """Range-partition on (partition value, secondary order) before a partitioned write.
 
-    Rows are first hash-partitioned on the partition column, so each partition value is
-    written by one task: one new file per touched partition instead of one per task.
+    Each task then holds a contiguous run of partition values, so a small partition lands
+    in one file, while a huge one (a month of Silver, a day's delivery) is split over many
+    tasks instead of being funnelled into one. Without ``within`` a hash of the whole row
+    serves as the secondary order.
     """
-    df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+    second = [F.col(c) for c in within] if within else [F.xxhash64(*[F.col(c) for c in df.columns])]
+    return df.repartitionByRange(F.col(partition).asc_nulls_first(), *second)
 
 
-def overwrite_table(df: DataFrame, path: str, partition: str | None = None) -> None:
+def append_partitioned(df: DataFrame, path: str, partition: str, within: Sequence[str] = ()) -> None:
+    """Append rows as new files under their partition directories."""
+    for_partitioned_write(df, partition, within).write.mode("append").partitionBy(partition).parquet(path)
+
+
+def overwrite_table(df: DataFrame, path: str, partition: str | None = None, within: Sequence[str] = ()) -> None:
     """Replace the whole table; with ``partition`` every earlier partition goes too."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
-        writer = df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+        data = for_partitioned_write(df, partition, within)
+        data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, partition: str) -> None:
@@ -79,6 +87,7 @@ def replace_partitions(
     partition: str,
     values: list,
     staging: str,
+    within: Sequence[str] = (),
 ) -> None:
     """Make partitions ``values`` of the table at ``path`` hold exactly ``rows``.
 
@@ -88,7 +97,8 @@ def replace_partitions(
     listed are never touched.
     """
     cols = [f.name for f in schema.fields]
-    rows.select(*cols).repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    staged_rows = for_partitioned_write(rows.select(*cols), partition, within)
+    staged_rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = read_layer(spark, staging, schema)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     left = set(months_of(staged, partition))
@@ -134,7 +144,7 @@ def upsert_partitioned(
     cols = [f.name for f in schema.fields]
     source = source.select(*cols)
     if not path_exists(spark, path):
-        source.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+        for_partitioned_write(source, partition, [key]).write.mode("overwrite").partitionBy(partition).parquet(path)
         return
     stored = read_layer(spark, path, schema)
     moved = stored.select(key, partition).join(source.select(key), on=key, how="left_semi")
@@ -142,7 +152,7 @@ def upsert_partitioned(
     if not affected:
         return
     merged = upsert_frames(stored.filter(partition_filter(partition, affected)), source, key)
-    replace_partitions(spark, merged, path, schema, partition, affected, staging)
+    replace_partitions(spark, merged, path, schema, partition, affected, staging, within=[key])
 
 
 def write_clustered(
