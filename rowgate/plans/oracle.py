@@ -376,6 +376,94 @@ DEFAULT_SUITE_SQL = _check_rows(
 )
 
 
+_SILVER_NAMES = [c.strip() for c in SILVER_COLS.split(",")]
+_NUMERIC = {"quantity", "unit_price", "total_amount", "quantity_abs"}
+
+
+def _long(table: str, tag: str, names: list[str], extra: str = "") -> str:
+    """One row per (row, column): the value as text and, for numbers, as a double."""
+    parts = []
+    for c in names:
+        num = f"CAST({c} AS DOUBLE)" if c in _NUMERIC else "CAST(NULL AS DOUBLE)"
+        parts.append(
+            f"SELECT '{tag}' AS tbl, rid, {extra}'{c}' AS column_name, CAST({c} AS VARCHAR) AS t, {num} AS d FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+_SPEC_MATCH = """CASE s.check_type
+    WHEN 'not_null' THEN count(l.t)
+    WHEN 'unique' THEN count(DISTINCT l.t) + COALESCE(max(CASE WHEN l.t IS NULL THEN 1 ELSE 0 END), 0)
+    WHEN 'positive' THEN count(*) FILTER (WHERE l.d > 0)
+    WHEN 'values_in_set' THEN count(*) FILTER (WHERE list_contains(s.allowed_values, l.t))
+    ELSE count(*) FILTER (WHERE l.d >= s.min_value AND l.d <= s.max_value) END"""
+
+_WORD = """CASE check_type WHEN 'not_null' THEN 'non-null' WHEN 'unique' THEN 'unique' WHEN 'positive' THEN 'positive'
+    WHEN 'values_in_set' THEN 'valid'
+    ELSE 'in [' || CAST(min_value AS VARCHAR) || ', ' || CAST(max_value AS VARCHAR) || ']' END"""
+
+
+def _scored(source: str, keys: str, table_expr: str) -> str:
+    """Shared result rules over (keys, position, check_type, column_name, threshold, m, t)."""
+    pct = f"CASE WHEN t > 0 THEN {_half_up('m * 10000', 't')} ELSE 0 END"
+    return f"""
+SELECT {keys}CAST(position AS INTEGER) AS position, check_type || '_' || column_name AS check_name, {table_expr} AS "table",
+  CASE WHEN t > 0 THEN CAST(m AS DOUBLE) / CAST(t AS DOUBLE) >= threshold ELSE 0.0 >= threshold END AS passed,
+  {_ratio('m', 't', 4)} AS metric, threshold,
+  column_name || ': ' || CAST(m AS VARCHAR) || '/' || CAST(t AS VARCHAR) || ' ' || {_WORD} || ' (' ||
+  CAST(({pct}) // 100 AS VARCHAR) || '.' || lpad(CAST(({pct}) % 100 AS VARCHAR), 2, '0') || '%)' AS details
+FROM ({source}) x"""
+
+
+CONFIGURED_RESULTS_SQL = _scored(
+    f"""
+WITH b AS (SELECT row_number() OVER () AS rid, * FROM bronze_transactions),
+     sv AS (SELECT row_number() OVER () AS rid, * FROM silver_transactions),
+     long AS ({_long('b', 'bronze_transactions', _RAW_NAMES)}
+              UNION ALL {_long('sv', 'silver_transactions', _SILVER_NAMES)}),
+     totals AS (SELECT 'bronze_transactions' AS tbl, count(*) AS t FROM bronze_transactions
+                UNION ALL SELECT 'silver_transactions', count(*) FROM silver_transactions),
+     specs AS (SELECT *, CASE WHEN suite = 'silver_audit' THEN 'silver_transactions' ELSE 'bronze_transactions' END AS tbl
+               FROM check_specs)
+SELECT s.suite, s.position, s.check_type, s.column_name, s.threshold, s.min_value, s.max_value, s.tbl,
+  CAST({_SPEC_MATCH} AS BIGINT) AS m, CAST(max(tt.t) AS BIGINT) AS t
+FROM specs s JOIN long l ON l.tbl = s.tbl AND l.column_name = s.column_name JOIN totals tt ON tt.tbl = s.tbl
+GROUP BY s.suite, s.position, s.check_type, s.column_name, s.threshold, s.min_value, s.max_value, s.tbl,
+  s.allowed_values""",
+    "suite, ",
+    "tbl",
+)
+
+SUITE_SCORECARD_SQL = f"""
+SELECT suite, "table", p AS passed_checks, t - p AS failed_checks, t AS total_checks,
+  {_ratio('p', 't', 2, 100)} AS score,
+  CASE WHEN t - p = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+  CASE WHEN t > 0 AND p * 10 >= t * 9 THEN 'green' WHEN t > 0 AND p * 10 >= t * 7 THEN 'amber' ELSE 'red' END AS band
+FROM (SELECT suite, "table", CAST(count(*) FILTER (WHERE passed) AS BIGINT) AS p, CAST(count(*) AS BIGINT) AS t
+      FROM ({CONFIGURED_RESULTS_SQL}) r GROUP BY suite, "table") g
+"""
+
+SUITE_REPORT_SQL = f"""
+SELECT suite, position, CASE WHEN passed THEN 'PASS' ELSE 'FAIL' END AS status, check_name, metric, threshold, details,
+  CASE WHEN NOT passed THEN details END AS failure_details
+FROM ({CONFIGURED_RESULTS_SQL}) r
+"""
+
+BATCH_QUALITY_REPORT_SQL = _scored(
+    f"""
+WITH b AS (SELECT row_number() OVER () AS rid, * FROM bronze_transactions),
+     long AS ({_long('b', 'bronze_transactions', _RAW_NAMES, extra='_batch_id, ')}),
+     totals AS (SELECT _batch_id, count(*) AS t FROM bronze_transactions GROUP BY _batch_id),
+     specs AS (SELECT * FROM check_specs WHERE suite = 'config')
+SELECT l._batch_id, s.position, s.check_type, s.column_name, s.threshold, s.min_value, s.max_value,
+  CAST({_SPEC_MATCH} AS BIGINT) AS m, CAST(max(tt.t) AS BIGINT) AS t
+FROM specs s JOIN long l ON l.column_name = s.column_name JOIN totals tt ON tt._batch_id = l._batch_id
+GROUP BY l._batch_id, s.position, s.check_type, s.column_name, s.threshold, s.min_value, s.max_value, s.allowed_values""",
+    "_batch_id AS batch_id, ",
+    "_batch_id",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -416,6 +504,10 @@ def oracle_queries() -> dict[str, str]:
         "quarantine_summary": QUARANTINE_SUMMARY_SQL,
         "table_scan": SILVER_TABLE_SQL,
         "late_deliveries": LATE_DELIVERIES_SQL,
+        "dq_suite_from_config": CONFIGURED_RESULTS_SQL,
+        "dq_scorecard": SUITE_SCORECARD_SQL,
+        "dq_report_rows": SUITE_REPORT_SQL,
+        "batch_quality_report": BATCH_QUALITY_REPORT_SQL,
         "customer_id_variants": CUSTOMER_ID_VARIANTS_SQL,
         "dq_not_null": NOT_NULL_SCORES_SQL,
         "dq_unique": UNIQUE_SCORES_SQL,
