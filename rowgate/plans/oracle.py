@@ -20,23 +20,28 @@ SILVER_COLS = (
 )
 AS_OF = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 
-# Latest Bronze row per transaction id; every NULL-id row kept.
-LATEST_BRONZE_SQL = f"""
-SELECT {BRONZE_COLS} FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY transaction_id
-    ORDER BY _ingestion_timestamp DESC NULLS LAST, _source_file DESC NULLS LAST,
+_TIES = """_ingestion_timestamp DESC NULLS LAST, _source_file DESC NULLS LAST,
              customer_id DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST,
              category DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
              total_amount DESC NULLS LAST, currency DESC NULLS LAST, payment_method DESC NULLS LAST,
              country DESC NULLS LAST, order_date DESC NULLS LAST, is_returned DESC NULLS LAST,
-             _batch_id DESC NULLS LAST) AS rn
-  FROM bronze_transactions WHERE transaction_id IS NOT NULL) t
+             _batch_id DESC NULLS LAST"""
+
+
+def _latest(source: str, scope: str = "") -> str:
+    """Latest row per transaction id (per ``scope`` too); every NULL-id row kept."""
+    return f"""
+SELECT {BRONZE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id{scope} ORDER BY {_TIES}) AS rn
+  FROM {source} WHERE transaction_id IS NOT NULL) t
 WHERE rn = 1
 UNION ALL
-SELECT {BRONZE_COLS} FROM bronze_transactions WHERE transaction_id IS NULL
+SELECT {BRONZE_COLS} FROM {source} WHERE transaction_id IS NULL
 """
 
+
+LATEST_BRONZE_SQL = _latest("bronze_transactions")
+
 REASON_CASE = """CASE
   WHEN transaction_id IS NULL THEN 'transaction_id_null'
   WHEN customer_id IS NULL THEN 'customer_id_null'
@@ -52,7 +57,12 @@ STATUS_CASE = """CASE
   WHEN payment_method IS NULL OR payment_method = '' OR country IS NULL THEN 'FLAGGED'
   ELSE 'VALID' END"""
 
-CLASSIFIED_SQL = f"SELECT *, {STATUS_CASE} AS dq_status FROM ({LATEST_BRONZE_SQL}) d"
+
+def _classified(latest: str) -> str:
+    return f"SELECT *, {STATUS_CASE} AS dq_status FROM ({latest}) d"
+
+
+CLASSIFIED_SQL = _classified(LATEST_BRONZE_SQL)
 
 REJECTED_SQL = f"SELECT * FROM ({CLASSIFIED_SQL}) c WHERE dq_status = 'REJECTED'"
 ACCEPTED_SQL = f"SELECT * FROM ({CLASSIFIED_SQL}) c WHERE dq_status IN ('VALID', 'FLAGGED')"
@@ -99,7 +109,8 @@ SELECT quantity, CAST(abs(quantity) AS INTEGER) AS quantity_abs FROM (SELECT DIS
 """
 BATCH_CLOCK_SQL = f"SELECT DISTINCT _batch_id, {AS_OF} AS _processed_at FROM bronze_transactions"
 
-ENRICHED_SQL = f"""
+def _enrich(accepted: str) -> str:
+    return f"""
 SELECT transaction_id, customer_id, product_id, product_name, category, quantity, unit_price, total_amount,
   currency, payment_method, country, is_returned, _ingestion_timestamp, dq_status,
   {_parsed('order_date')} AS order_timestamp,
@@ -109,9 +120,12 @@ SELECT transaction_id, customer_id, product_id, product_name, category, quantity
   CASE WHEN payment_method IS NULL OR payment_method = '' THEN 'unknown' ELSE payment_method END AS payment_clean,
   CAST(abs(quantity) AS INTEGER) AS quantity_abs,
   {AS_OF} AS _processed_at
-FROM ({ACCEPTED_SQL}) a
+FROM ({accepted}) a
 """
 
+
+ENRICHED_SQL = _enrich(ACCEPTED_SQL)
+
 CENTS = "CAST(TRY_CAST(total_amount AS DECIMAL(18,2)) * 100 AS BIGINT)"
 
 
@@ -464,6 +478,72 @@ GROUP BY l._batch_id, s.position, s.check_type, s.column_name, s.threshold, s.mi
 )
 
 
+def _upsert(source: str) -> str:
+    """Silver rows whose key the source lacks, plus every source row."""
+    return f"""
+SELECT {SILVER_COLS} FROM silver_transactions s
+WHERE NOT EXISTS (SELECT 1 FROM ({source}) n WHERE n.transaction_id = s.transaction_id)
+UNION ALL
+SELECT {SILVER_COLS} FROM ({source}) n
+"""
+
+
+def _accepted(classified: str) -> str:
+    return f"SELECT * FROM ({classified}) c WHERE dq_status IN ('VALID', 'FLAGGED')"
+
+
+# Written tables read back: Silver created from Bronze, the merged Silver, the marts.
+UPSERTED_SILVER_SQL = _upsert(ENRICHED_SQL)
+QUARANTINE_AFTER_APPEND_SQL = f"""
+SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions
+UNION ALL
+(SELECT {BRONZE_COLS}, dq_status FROM ({REJECTED_SQL}) r
+ EXCEPT ALL SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions)
+"""
+_CENTS_OF = "CAST(TRY_CAST({c} AS DECIMAL(18,2)) * 100 AS BIGINT)"
+
+
+def _mart_total(name: str, sql: str, column: str) -> str:
+    cents_col = _CENTS_OF.format(c=column)
+    return (
+        f"SELECT '{name}' AS mart, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(COALESCE(sum({cents_col}), 0) AS DOUBLE) / 100 AS total_revenue FROM ({sql}) m"
+    )
+
+
+MART_TOTALS_SQL = "\nUNION ALL\n".join(
+    [
+        _mart_total("daily_revenue", DAILY_REVENUE_SQL, "total_revenue"),
+        _mart_total("product_performance", PRODUCT_PERFORMANCE_SQL, "total_revenue"),
+        _mart_total("customer_ltv", CUSTOMER_LTV_SQL, "lifetime_value"),
+    ]
+)
+
+# Quarantined rows after the standard repair, deduplicated and re-classified; those now
+# accepted are merged unless Silver holds the key from a later ingestion.
+_REPAIRED = f"""(SELECT transaction_id, customer_id, product_id, product_name, category,
+  CASE WHEN quantity < 0 THEN -quantity ELSE quantity END AS quantity, unit_price,
+  CASE WHEN total_amount < 0 THEN -total_amount ELSE total_amount END AS total_amount,
+  currency, payment_method, country, order_date, is_returned, _source_file, _ingestion_timestamp, _batch_id
+  FROM quarantine_transactions) q"""
+_REPLAYED = _enrich(_accepted(_classified(_latest(_REPAIRED))))
+REPLAYED_SILVER_SQL = _upsert(
+    f"""SELECT e.* FROM ({_REPLAYED}) e LEFT JOIN silver_transactions s ON s.transaction_id = e.transaction_id
+WHERE s.transaction_id IS NULL OR s._ingestion_timestamp <= e._ingestion_timestamp"""
+)
+
+# Bronze applied batch by batch: per key, the accepted winner of the latest batch.
+_BATCH_WINNERS = _classified(_latest("bronze_transactions", scope=", _batch_id"))
+_LAST_ACCEPTED = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp DESC, _batch_id DESC) AS r2
+  FROM ({_accepted(_BATCH_WINNERS)}) a) x
+WHERE r2 = 1
+"""
+STREAMED_SILVER_SQL = _upsert(_enrich(_LAST_ACCEPTED))
+STREAMED_DAILY_REVENUE_SQL = _daily_revenue(f"SELECT * FROM ({STREAMED_SILVER_SQL}) s WHERE dq_status = 'VALID'")
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -505,6 +585,17 @@ def oracle_queries() -> dict[str, str]:
         "table_scan": SILVER_TABLE_SQL,
         "late_deliveries": LATE_DELIVERIES_SQL,
         "dq_suite_from_config": CONFIGURED_RESULTS_SQL,
+        "create_partitioned": ENRICHED_SQL,
+        "overwrite_table": PRODUCT_PERFORMANCE_SQL,
+        "overwrite_partitioned": DAILY_REVENUE_SQL,
+        "zorder_write": SILVER_TABLE_SQL,
+        "upsert_by_key": UPSERTED_SILVER_SQL,
+        "silver_job": UPSERTED_SILVER_SQL,
+        "quarantine_sink": QUARANTINE_AFTER_APPEND_SQL,
+        "gold_job": MART_TOTALS_SQL,
+        "quarantine_replay": REPLAYED_SILVER_SQL,
+        "silver_stream_upsert": STREAMED_SILVER_SQL,
+        "streaming_daily_revenue": STREAMED_DAILY_REVENUE_SQL,
         "dq_scorecard": SUITE_SCORECARD_SQL,
         "dq_report_rows": SUITE_REPORT_SQL,
         "batch_quality_report": BATCH_QUALITY_REPORT_SQL,
