@@ -176,7 +176,8 @@ FROM (SELECT order_date_key, country_clean, category, CAST(sum({CENTS}) AS BIGIN
 DAILY_REVENUE_SQL = _daily_revenue(VALID_SILVER_SQL)
 TRUSTED_DAILY_REVENUE_SQL = _daily_revenue(f"SELECT * FROM ({ENRICHED_SQL}) e WHERE dq_status = 'VALID'")
 
-PRODUCT_PERFORMANCE_SQL = f"""
+def _product_performance(valid: str) -> str:
+    return f"""
 SELECT product_id, product_name, category, times_sold, {_money('s')} AS total_revenue,
   {_mean('s', 'n')} AS avg_sale_value, unique_buyers, return_count,
   {_ratio('return_count', 'times_sold', 2, 100)} AS return_rate,
@@ -185,13 +186,17 @@ FROM (SELECT product_id, product_name, category, CAST(count(*) AS BIGINT) AS tim
         CAST(sum({CENTS}) AS BIGINT) AS s, count({CENTS}) AS n,
         CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_buyers,
         CAST(count(*) FILTER (WHERE is_returned) AS BIGINT) AS return_count
-      FROM ({VALID_SILVER_SQL}) v GROUP BY product_id, product_name, category) g
+      FROM ({valid}) v GROUP BY product_id, product_name, category) g
 """
 
+
+PRODUCT_PERFORMANCE_SQL = _product_performance(VALID_SILVER_SQL)
+
 SEGMENT_CASE = """CASE WHEN s > 500000 THEN 'VIP' WHEN s > 100000 THEN 'Regular'
   WHEN s > 20000 THEN 'Occasional' ELSE 'One-time' END"""
 
-CUSTOMER_LTV_SQL = f"""
+def _customer_ltv(valid: str) -> str:
+    return f"""
 SELECT customer_id, country_clean, total_orders, {_money('s')} AS lifetime_value,
   {_mean('s', 'n')} AS avg_order_value, first_order, last_order, categories_bought,
   {SEGMENT_CASE} AS customer_segment
@@ -199,8 +204,11 @@ FROM (SELECT customer_id, country_clean, CAST(count(*) AS BIGINT) AS total_order
         CAST(sum({CENTS}) AS BIGINT) AS s, count({CENTS}) AS n,
         min(order_timestamp) AS first_order, max(order_timestamp) AS last_order,
         CAST(count(DISTINCT category) AS BIGINT) AS categories_bought
-      FROM ({VALID_SILVER_SQL}) v GROUP BY customer_id, country_clean) g
+      FROM ({valid}) v GROUP BY customer_id, country_clean) g
 """
+
+
+CUSTOMER_LTV_SQL = _customer_ltv(VALID_SILVER_SQL)
 CUSTOMER_SEGMENTS_SQL = f"SELECT customer_id, country_clean, lifetime_value, customer_segment FROM ({CUSTOMER_LTV_SQL}) l"
 
 PRODUCT_COLS = (
@@ -309,22 +317,28 @@ GROUP BY 1 HAVING count(DISTINCT customer_id) > 1
 SILVER_TABLE_SQL = f"SELECT {SILVER_COLS} FROM silver_transactions"
 
 
-def _check_rows(table: str, checks: list[tuple[int, str, str, float, str, str]]) -> str:
-    """One result row per (position, type, column, threshold, matching aggregate, word)."""
+def _check_rows(table: str, checks: list[tuple[int, str, str, float, str, str]], group: str | None = None) -> str:
+    """One result row per (position, type, column, threshold, matching aggregate, word),
+    per value of ``group`` when given (the table is then named by that value)."""
     aggs = ", ".join(f"CAST({m} AS BIGINT) AS m{p}" for p, _, _, _, m, _ in checks)
+    lead = f"{group}, " if group else ""
+    name = group if group else f"'{table}'"
     parts = []
     for p, kind, col, thr, _, word in checks:
         m, t = f"m{p}", "t"
         pct = f"CASE WHEN t > 0 THEN {_half_up(f'{m} * 10000', 't')} ELSE 0 END"
         parts.append(
-            f"SELECT CAST({p} AS INTEGER) AS position, '{kind}_{col}' AS check_name, '{table}' AS \"table\", "
+            f"SELECT {lead}CAST({p} AS INTEGER) AS position, '{kind}_{col}' AS check_name, {name} AS \"table\", "
             f"CASE WHEN {t} > 0 THEN CAST({m} AS DOUBLE) / CAST({t} AS DOUBLE) >= {thr!r} ELSE 0.0 >= {thr!r} END AS passed, "
             f"{_ratio(m, t, 4)} AS metric, CAST({thr!r} AS DOUBLE) AS threshold, "
             f"'{col}: ' || CAST({m} AS VARCHAR) || '/' || CAST({t} AS VARCHAR) || ' {word} (' || "
             f"CAST(({pct}) // 100 AS VARCHAR) || '.' || lpad(CAST(({pct}) % 100 AS VARCHAR), 2, '0') || '%)' AS details "
             f"FROM a"
         )
-    return f"WITH a AS (SELECT CAST(count(*) AS BIGINT) AS t, {aggs} FROM {table})\n" + "\nUNION ALL\n".join(parts)
+    grouping = f" GROUP BY {group}" if group else ""
+    return f"WITH a AS (SELECT {lead}CAST(count(*) AS BIGINT) AS t, {aggs} FROM {table}{grouping})\n" + "\nUNION ALL\n".join(
+        parts
+    )
 
 
 def _in(col: str, values: list[str]) -> str:
@@ -370,9 +384,7 @@ RANGE_SCORES_SQL = _check_rows(
          "in [1.0, 10.0]"),
     ],
 )
-DEFAULT_SUITE_SQL = _check_rows(
-    "bronze_transactions",
-    [
+_DEFAULT_CHECKS = [
         (1, "not_null", "transaction_id", 0.99, "count(transaction_id)", "non-null"),
         (2, "not_null", "customer_id", 0.99, "count(customer_id)", "non-null"),
         (3, "not_null", "product_id", 0.99, "count(product_id)", "non-null"),
@@ -386,8 +398,8 @@ DEFAULT_SUITE_SQL = _check_rows(
         (9, "values_in_set", "currency", 0.95, _in("currency", ["EUR", "USD", "GBP", "MAD"]), "valid"),
         (10, "range", "unit_price", 0.95, "count(*) FILTER (WHERE unit_price >= 0.01 AND unit_price <= 10000.0)",
          "in [0.01, 10000.0]"),
-    ],
-)
+]
+DEFAULT_SUITE_SQL = _check_rows("bronze_transactions", _DEFAULT_CHECKS)
 
 
 _SILVER_NAMES = [c.strip() for c in SILVER_COLS.split(",")]
@@ -478,6 +490,83 @@ GROUP BY l._batch_id, s.position, s.check_type, s.column_name, s.threshold, s.mi
 )
 
 
+# Landing lines split at commas outside double quotes (a quoted field may hold commas and
+# doubled quotes), then typed strictly; empty fields, quoted or not, are NULL.
+_TOKENS = """regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
+
+
+def _text(i: int) -> str:
+    raw = f"tok[{i}]"
+    return (
+        f"NULLIF(CASE WHEN starts_with({raw}, '\"') THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
+        f"ELSE {raw} END, '')"
+    )
+
+
+_INT_RE = "[+-]?[0-9]+"
+_DOUBLE_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _typed(i: int, name: str) -> str:
+    v = _text(i)
+    if name == "quantity":
+        return f"CASE WHEN regexp_full_match({v}, '{_INT_RE}') THEN TRY_CAST({v} AS INTEGER) END"
+    if name in ("unit_price", "total_amount"):
+        return (
+            f"CASE WHEN {v} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN regexp_full_match({v}, '{_DOUBLE_RE}') THEN TRY_CAST({v} AS DOUBLE) END"
+        )
+    if name == "is_returned":
+        return f"CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return v
+
+
+_RAW_TYPED = ", ".join(f"{_typed(i + 1, c)} AS {c}" for i, c in enumerate(_RAW_NAMES))
+_LANDING_TOKENS = f"""
+SELECT lf.file_name, lf.batch_id, lf.feeder, lf.delivered_at, l.line_no, l.line, {_TOKENS} AS tok
+FROM landing_lines l JOIN landing_files lf USING (file_id)
+WHERE l.line_no > 1 AND l.line <> ''
+"""
+PARSED_LANDING_SQL = f"SELECT file_name, line_no, {_RAW_TYPED} FROM ({_LANDING_TOKENS}) x"
+STAMPED_LANDING_SQL = (
+    f"SELECT {_RAW_TYPED}, file_name AS _source_file, {AS_OF} AS _ingestion_timestamp, batch_id AS _batch_id "
+    f"FROM ({_LANDING_TOKENS}) x"
+)
+_NEW_BATCH = "batch_id NOT IN (SELECT DISTINCT _batch_id FROM bronze_transactions)"
+BRONZE_JOB_SQL = f"SELECT * FROM ({STAMPED_LANDING_SQL.replace(') x', f') x WHERE {_NEW_BATCH}', 1)})"
+BRONZE_STREAM_SQL = (
+    f"SELECT {_RAW_TYPED}, file_name AS _source_file, delivered_at AS _ingestion_timestamp, batch_id AS _batch_id "
+    f"FROM ({_LANDING_TOKENS}) x WHERE {_NEW_BATCH}"
+)
+APPEND_EVOLVING_SQL = f"""
+SELECT {BRONZE_COLS}, CAST(NULL AS VARCHAR) AS coupon_code FROM bronze_transactions
+UNION ALL
+SELECT {_RAW_TYPED}, file_name AS _source_file, {AS_OF} AS _ingestion_timestamp, batch_id AS _batch_id,
+  {_text(14)} AS coupon_code
+FROM ({_LANDING_TOKENS}) x WHERE feeder = 'shopfeed-v2' AND {_NEW_BATCH}
+"""
+_BAD = ", ".join(
+    f"CASE WHEN {_text(i + 1)} IS NOT NULL AND ({_typed(i + 1, c)}) IS NULL THEN '{c}' END"
+    for i, c in enumerate(_RAW_NAMES)
+    if c in ("quantity", "unit_price", "total_amount", "is_returned")
+)
+MALFORMED_LINES_SQL = f"""
+WITH h AS (
+  SELECT lf.file_name, CAST(len({_TOKENS}) AS INTEGER) AS expected_fields
+  FROM landing_lines l JOIN landing_files lf USING (file_id) WHERE l.line_no = 1)
+SELECT file_name, line_no, field_count, expected_fields, bad_columns, line FROM (
+  SELECT x.file_name, x.line_no, CAST(len(x.tok) AS INTEGER) AS field_count, h.expected_fields,
+    list_filter([{_BAD}], lambda c: c IS NOT NULL) AS bad_columns, x.line
+  FROM ({_LANDING_TOKENS}) x LEFT JOIN h USING (file_name)) y
+WHERE field_count <> COALESCE(expected_fields, -1) OR len(bad_columns) > 0
+"""
+LANDING_CHECKS_SQL = (
+    "SELECT file_name, position, check_name, \"table\", passed, metric, threshold, details FROM ("
+    + _check_rows(f"({PARSED_LANDING_SQL}) p", _DEFAULT_CHECKS, group="file_name")
+    + ") r"
+)
+
+
 def _upsert(source: str) -> str:
     """Silver rows whose key the source lacks, plus every source row."""
     return f"""
@@ -544,6 +633,26 @@ STREAMED_SILVER_SQL = _upsert(_enrich(_LAST_ACCEPTED))
 STREAMED_DAILY_REVENUE_SQL = _daily_revenue(f"SELECT * FROM ({STREAMED_SILVER_SQL}) s WHERE dq_status = 'VALID'")
 
 
+# One run from landing to the marts: Bronze gains the new batches, the quarantine the
+# missing rejects, Silver the accepted rows; the marts are rebuilt over the new Silver.
+_RUN_BRONZE = f"(SELECT {BRONZE_COLS} FROM bronze_transactions UNION ALL {BRONZE_JOB_SQL}) nb"
+_RUN_CLASSIFIED = _classified(_latest(_RUN_BRONZE))
+_RUN_SILVER = _upsert(_enrich(_accepted(_RUN_CLASSIFIED)))
+_RUN_VALID = f"SELECT * FROM ({_RUN_SILVER}) s WHERE dq_status = 'VALID'"
+END_TO_END_SQL = f"""
+SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM {_RUN_BRONZE}
+UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM (
+  SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions
+  UNION ALL
+  (SELECT {BRONZE_COLS}, dq_status FROM ({_RUN_CLASSIFIED}) c WHERE dq_status = 'REJECTED'
+   EXCEPT ALL SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions)) q
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM ({_RUN_SILVER}) s
+UNION ALL SELECT 'daily_revenue', CAST(count(*) AS BIGINT) FROM ({_daily_revenue(_RUN_VALID)}) d
+UNION ALL SELECT 'product_performance', CAST(count(*) AS BIGINT) FROM ({_product_performance(_RUN_VALID)}) p
+UNION ALL SELECT 'customer_ltv', CAST(count(*) AS BIGINT) FROM ({_customer_ltv(_RUN_VALID)}) c
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -586,6 +695,14 @@ def oracle_queries() -> dict[str, str]:
         "late_deliveries": LATE_DELIVERIES_SQL,
         "dq_suite_from_config": CONFIGURED_RESULTS_SQL,
         "create_partitioned": ENRICHED_SQL,
+        "csv_scan": PARSED_LANDING_SQL,
+        "ingest_lineage": STAMPED_LANDING_SQL,
+        "malformed_lines": MALFORMED_LINES_SQL,
+        "bronze_job": BRONZE_JOB_SQL,
+        "bronze_stream_ingest": BRONZE_STREAM_SQL,
+        "append_evolving": APPEND_EVOLVING_SQL,
+        "landing_stream_checks": LANDING_CHECKS_SQL,
+        "end_to_end_run": END_TO_END_SQL,
         "overwrite_table": PRODUCT_PERFORMANCE_SQL,
         "overwrite_partitioned": DAILY_REVENUE_SQL,
         "zorder_write": SILVER_TABLE_SQL,

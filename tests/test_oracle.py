@@ -43,6 +43,9 @@ QUERY_FUNCTIONS = {
     "bronze_batch_inventory": Q.bronze_batch_inventory,
     "quarantine_summary": Q.quarantine_summary,
     "table_scan": Q.silver_table,
+    "csv_scan": Q.parsed_landing,
+    "ingest_lineage": Q.stamped_landing,
+    "malformed_lines": Q.malformed_landing_lines,
     "late_deliveries": Q.late_deliveries,
     "dq_suite_from_config": Q.configured_results,
     "dq_scorecard": Q.suite_scorecard,
@@ -62,6 +65,7 @@ QUERY_FUNCTIONS = {
 WRITERS = {
     "create_partitioned", "overwrite_table", "overwrite_partitioned", "zorder_write", "upsert_by_key", "silver_job",
     "quarantine_sink", "gold_job", "quarantine_replay", "silver_stream_upsert", "streaming_daily_revenue",
+    "bronze_job", "bronze_stream_ingest", "append_evolving", "landing_stream_checks", "end_to_end_run",
 }
 
 
