@@ -74,8 +74,9 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.St
     append_partitioned(new, path, partition)
 
 
-def months_of(df: DataFrame, partition: str) -> list:
-    """Distinct partition values (a calendar-bounded list, so it may come to the driver)."""
+def partition_values(df: DataFrame, partition: str) -> list:
+    """Distinct values of a partition column. Partition keys here are calendar months,
+    days or delivery batches, a bounded list, so it may come to the driver."""
     return [r[0] for r in df.select(partition).distinct().collect()]
 
 
@@ -101,7 +102,7 @@ def replace_partitions(
     staged_rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = read_layer(spark, staging, schema)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    left = set(months_of(staged, partition))
+    left = set(partition_values(staged, partition))
     emptied = [v for v in values if v not in left]
     if emptied:
         empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
@@ -148,7 +149,7 @@ def upsert_partitioned(
         return
     stored = read_layer(spark, path, schema)
     moved = stored.select(key, partition).join(source.select(key), on=key, how="left_semi")
-    affected = months_of(source.select(partition).unionByName(moved.select(partition)), partition)
+    affected = partition_values(source.select(partition).unionByName(moved.select(partition)), partition)
     if not affected:
         return
     merged = upsert_frames(stored.filter(partition_filter(partition, affected)), source, key)
@@ -168,8 +169,3 @@ def write_clustered(
         .partitionBy(partition)
         .parquet(path)
     )
-
-
-def sorted_columns(schema: T.StructType, first: Sequence[str]) -> list[str]:
-    names = [f.name for f in schema.fields]
-    return list(first) + [n for n in names if n not in first]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.plans import jobs, retail
-from rowgate.plans.stored import zorder_silver
 from rowgate.sources.tables import append_missing, overwrite_table, read_layer, upsert_partitioned
 
 SCHEMA = T.StructType(
