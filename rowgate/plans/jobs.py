@@ -26,6 +26,7 @@ from rowgate.sources import landing
 from rowgate.sources.tables import (
     append_missing,
     append_partitioned,
+    listed_partition_values,
     overwrite_table,
     path_exists,
     read_layer,
@@ -74,8 +75,13 @@ DAILY_SCHEMA = T.StructType(
 
 
 def loaded_batches(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Batch ids Bronze holds: from its partition folder names when it is laid out by
+    ``_batch_id`` (no file is opened), else from the column."""
     if not path_exists(spark, bronze_path):
         return spark.createDataFrame([], "_batch_id string")
+    listed = listed_partition_values(spark, bronze_path, retail.BRONZE_PARTITION)
+    if listed is not None:
+        return spark.createDataFrame([(b,) for b in listed], "_batch_id string")
     return read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).select("_batch_id").distinct()
 
 

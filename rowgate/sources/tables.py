@@ -65,15 +65,34 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.St
     are read back for the comparison."""
     cols = [f.name for f in schema.fields]
     if path_exists(spark, path):
-        stored = read_layer(spark, path, schema)
-        touched = rows.select(partition).distinct()
-        stored = stored.join(touched, on=partition, how="left_semi").select(*cols)
+        touched = partition_values(rows.select(partition), partition)
+        if not touched:
+            return
+        stored = read_layer(spark, path, schema).filter(partition_filter(partition, touched))
         new = rows.select(*cols).exceptAll(stored)
     else:
         new = rows.select(*cols)
     append_partitioned(new, path, partition)
 
 
+def listed_partition_values(spark: SparkSession, path: str, partition: str) -> list | None:
+    """Partition values of a partitioned folder from its directory names (no data read).
+    None when ``path`` is not laid out as ``<partition>=<value>`` folders."""
+    from urllib.parse import unquote
+
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
+        return None
+    prefix = f"{partition}="
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    values = [unquote(n[len(prefix):]) for n in names if n.startswith(prefix)]
+    if not values:
+        return None
+    return [None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values]
+
+
 def partition_values(df: DataFrame, partition: str) -> list:
     """Distinct values of a partition column. Partition keys here are calendar months,
     days or delivery batches, a bounded list, so it may come to the driver."""
