@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from rowgate.operators.keyed import upsert_frames
 
+# Upper bound on rows per written file, so a huge partition becomes several files.
+ROWS_PER_FILE = 5_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -47,16 +50,18 @@ def for_partitioned_write(df: DataFrame, partition: str, within: Sequence[str] =
 
 def append_partitioned(df: DataFrame, path: str, partition: str, within: Sequence[str] = ()) -> None:
     """Append rows as new files under their partition directories."""
-    for_partitioned_write(df, partition, within).write.mode("append").partitionBy(partition).parquet(path)
+    data = for_partitioned_write(df, partition, within)
+    data.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition: str | None = None, within: Sequence[str] = ()) -> None:
     """Replace the whole table; with ``partition`` every earlier partition goes too."""
     if partition:
         data = for_partitioned_write(df, partition, within)
-        data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
+        writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, partition: str) -> None:
@@ -118,7 +123,7 @@ def replace_partitions(
     """
     cols = [f.name for f in schema.fields]
     staged_rows = for_partitioned_write(rows.select(*cols), partition, within)
-    staged_rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    staged_rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(staging)
     staged = read_layer(spark, staging, schema)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     left = set(partition_values(staged, partition))
@@ -164,7 +169,8 @@ def upsert_partitioned(
     cols = [f.name for f in schema.fields]
     source = source.select(*cols)
     if not path_exists(spark, path):
-        for_partitioned_write(source, partition, [key]).write.mode("overwrite").partitionBy(partition).parquet(path)
+        data = for_partitioned_write(source, partition, [key])
+        data.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
         return
     stored = read_layer(spark, path, schema)
     moved = stored.select(key, partition).join(source.select(key), on=key, how="left_semi")
