@@ -330,7 +330,11 @@ def configured_results(spark, folder, specs: list[dict] | None = None):
 
 
 def suite_scorecard(spark, folder):
-    return scorecard(configured_results(spark, folder), keys=("suite", "table"))
+    """Score, status and band per configured suite; every suite in the specs gets a row."""
+    specs = load_specs(spark, folder)
+    pairs = sorted({(s["suite"], SUITE_TABLES.get(s["suite"], BRONZE)) for s in specs})
+    suites = spark.createDataFrame(pairs, "suite string, table string")
+    return scorecard(configured_results(spark, folder, specs), keys=("suite", "table"), suites=suites)
 
 
 def suite_report(spark, folder):

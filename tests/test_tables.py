@@ -123,16 +123,23 @@ def test_zorder_keeps_rows_and_narrows_files(spark, tmp_path):
     df.repartition(8).write.option("maxRecordsPerFile", 500).partitionBy("order_month").parquet(plain)
     assert sorted(spark.read.parquet(clustered).collect()) == sorted(df.collect())
 
-    def mean_span(path):
+    def mean_span(path, column, measure):
         spans = []
         for root, _, names in os.walk(path):
             for n in names:
                 if n.endswith(".parquet"):
-                    t = pq.read_table(os.path.join(root, n), columns=["customer_id"]).column(0).to_pylist()
-                    spans.append(int(max(t)[1:]) - int(min(t)[1:]))
+                    t = pq.read_table(os.path.join(root, n), columns=[column]).column(0).to_pylist()
+                    spans.append(measure(max(t)) - measure(min(t)))
         return sum(spans) / len(spans)
 
-    assert mean_span(clustered) < mean_span(plain)
+    def by_id(v):
+        return int(v[1:])
+
+    def by_time(v):
+        return v.timestamp()
+
+    assert mean_span(clustered, "customer_id", by_id) < mean_span(plain, "customer_id", by_id)
+    assert mean_span(clustered, "order_timestamp", by_time) < mean_span(plain, "order_timestamp", by_time)
 
 
 def test_bucket_counts_cut_points_below(spark):
