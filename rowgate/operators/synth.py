@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowgate.functions.money import cents
+from rowgate.operators.joins import BROADCAST_ROWS
 from rowgate.operators.ordering import with_positions
 
 _UNIT = float(2**53)
@@ -20,7 +21,6 @@ COUNTRY_CHOICES = ["FR", "MA", "US", "UK", "DE", "ES", None]
 CUSTOMERS = 500
 ORDER_DAYS = 181  # 2024-01-01 to 2024-06-29
 RETURN_RATE = 0.08
-BROADCAST_ROWS = 1_000_000
 
 
 def uniform(seed: int, salt: str, *ids: Column) -> Column:
@@ -55,10 +55,6 @@ def copy_sources(positions: DataFrame, pos: str, is_copy: Column, block_rows: in
     )
 
 
-def _checked_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def synthesize_transactions(
     spark: SparkSession,
     catalogue: DataFrame,
@@ -117,7 +113,7 @@ def synthesize_transactions(
         order_date.alias("order_date"),
         (u("returned") < RETURN_RATE).alias("is_returned"),
     )
-    joined = drawn.join(_checked_broadcast(products, n_products), on="_p")
+    joined = drawn.join(F.broadcast(products) if n_products <= BROADCAST_ROWS else products, on="_p")
     return joined.select(
         "transaction_id",
         "customer_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions.csvline import field_count, field_fails, parse_line, text_fields
+from rowgate.operators.joins import checked_broadcast
 from rowgate.plans.retail import BRONZE_COLUMNS, RAW_SCHEMA
 
 FILE_COLUMNS = ["file_id", "file_name", "batch_id", "feeder", "delivered_at"]
@@ -28,10 +29,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def csv_scan(files: DataFrame, lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """One typed row per data line, identified by ``file_name`` and ``line_no``.
 
-    The join with ``files`` is on ``file_id``; Spark broadcasts the file list when it is
-    small and falls back to a shuffle join when it is not.
+    The file list is broadcast when a count shows it is small, so the lines of one huge file
+    never meet in a single shuffle partition.
     """
-    parsed = data_lines(lines).join(files.select("file_id", "file_name"), on="file_id")
+    parsed = data_lines(lines).join(checked_broadcast(files.select("file_id", "file_name")), on="file_id")
     return parsed.select("file_name", "line_no", *parse_line(F.col("line"), schema))
 
 
@@ -43,7 +44,7 @@ def with_lineage(
 ) -> DataFrame:
     """Parsed rows of every given file stamped with ``_source_file``, ``_ingestion_timestamp``
     and ``_batch_id``. ``ingested_at=None`` uses each file's delivery time."""
-    meta = files.select("file_id", "file_name", "batch_id", "delivered_at")
+    meta = checked_broadcast(files.select("file_id", "file_name", "batch_id", "delivered_at"))
     joined = data_lines(lines).join(meta, on="file_id")
     if ingested_at is None:
         clock = F.col("delivered_at").cast("timestamp")
@@ -68,7 +69,8 @@ def malformed_lines(files: DataFrame, lines: DataFrame, schema: T.StructType = R
     """Data lines that lose information under ``schema``: a field count different from the
     file's header, or a non-empty field that does not parse as its column's type."""
     headers = lines.filter(F.col("line_no") == 1).select("file_id", field_count("line").alias("expected_fields"))
-    body = data_lines(lines).join(files.select("file_id", "file_name"), "file_id").join(headers, "file_id", "left")
+    names_by_id = files.select("file_id", "file_name").join(headers, "file_id", "left")
+    body = data_lines(lines).join(checked_broadcast(names_by_id), "file_id")
     names = [f.name for f in schema.fields]
     fields = text_fields(F.col("line"), names)
     checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]

@@ -41,10 +41,10 @@ def for_partitioned_write(df: DataFrame, partition: str, within: Sequence[str] =
 
     Each task then holds a contiguous run of partition values, so a small partition lands
     in one file, while a huge one (a month of Silver, a day's delivery) is split over many
-    tasks instead of being funnelled into one. Without ``within`` a hash of the whole row
-    serves as the secondary order.
+    tasks instead of being funnelled into one. A hash of the whole row comes last, so even a
+    hot value of ``within`` (one source file holding much of a batch) is split.
     """
-    second = [F.col(c) for c in within] if within else [F.xxhash64(*[F.col(c) for c in df.columns])]
+    second = [F.col(c) for c in within] + [F.xxhash64(*[F.col(c) for c in df.columns])]
     return df.repartitionByRange(F.col(partition).asc_nulls_first(), *second)
 
 
@@ -64,17 +64,44 @@ def overwrite_table(df: DataFrame, path: str, partition: str | None = None, with
         df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
 
 
+COPY_CHUNK = 100_000
+
+
+def multiset_difference(rows: DataFrame, stored: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` not matched in ``stored``, as multisets: a row present k times in
+    ``rows`` and j times in ``stored`` comes out max(0, k - j) times.
+
+    Both sides are first folded to (row, count) with map-side partial aggregation, so a
+    group of identical rows costs one row per partition to shuffle. Missing copies are then
+    emitted in chunks of at most ``COPY_CHUNK``: the chunk rows are shuffled apart before
+    each is expanded, so a huge group of identical rows is rebuilt by many tasks.
+    """
+    key = [F.col(c) for c in cols]
+    ours = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_k"))
+    theirs = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("_j"))
+    joined = ours.join(theirs, on=[ours[c].eqNullSafe(theirs[c]) for c in cols], how="left").select(
+        *[ours[c] for c in cols], (ours["_k"] - F.coalesce(theirs["_j"], F.lit(0))).alias("_missing")
+    )
+    missing = joined.filter(F.col("_missing") > 0)
+    chunks = missing.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_missing") - 1) / COPY_CHUNK).cast("bigint")))
+    )
+    spread = chunks.repartition(F.xxhash64(*key), F.col("_chunk"))
+    size = F.least(F.lit(COPY_CHUNK), F.col("_missing") - F.col("_chunk") * COPY_CHUNK)
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("bigint")))).select(*cols)
+
+
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, partition: str) -> None:
     """Append the rows a stored multiset lacks: a row present k times in ``rows`` and j
-    times in storage is appended max(0, k - j) times. Only the partitions ``rows`` touch
-    are read back for the comparison."""
+    times in storage is appended max(0, k - j) times, so repeating an append adds nothing.
+    Only the partitions ``rows`` touch are read back for the comparison."""
     cols = [f.name for f in schema.fields]
     if path_exists(spark, path):
         touched = partition_values(rows.select(partition), partition)
         if not touched:
             return
         stored = read_layer(spark, path, schema).filter(partition_filter(partition, touched))
-        new = rows.select(*cols).exceptAll(stored)
+        new = multiset_difference(rows.select(*cols), stored, cols)
     else:
         new = rows.select(*cols)
     append_partitioned(new, path, partition)
@@ -186,7 +213,10 @@ def write_clustered(
 ) -> None:
     """Rewrite partitioned by ``partition`` with files holding contiguous runs of
     ``cluster_key``: range-partition on (partition, key), sort inside, cap file size."""
-    ordered = df.repartitionByRange(partition, cluster_key).sortWithinPartitions(partition, cluster_key)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    ordered = df.repartitionByRange(F.col(partition), F.col(cluster_key), spread).sortWithinPartitions(
+        partition, cluster_key
+    )
     (
         ordered.drop(*drop)
         .write.mode("overwrite")

@@ -154,3 +154,16 @@ def test_bucket_counts_cut_points_below(spark):
     df = spark.createDataFrame([(v,) for v in values], "v int")
     got = [r.b for r in df.select(bucket("v", cuts).alias("b")).collect()]
     assert got == [0 if v is None else bisect.bisect_left(cuts, v) for v in values]
+
+
+def test_multiset_difference_rebuilds_large_copy_groups_in_chunks(spark, monkeypatch):
+    from rowgate.sources import tables
+
+    monkeypatch.setattr(tables, "COPY_CHUNK", 7)
+    rows = spark.createDataFrame([("hot", "b1")] * 50 + [("x", "b1")] * 3 + [(None, "b2")] * 2 + [("y", "b2")], QS)
+    stored = spark.createDataFrame([("hot", "b1")] * 9 + [("x", "b1")] * 5 + [(None, "b2")], QS)
+    out = tables.multiset_difference(rows, stored, ["x", "b"]).collect()
+    got = {}
+    for r in out:
+        got[(r.x, r.b)] = got.get((r.x, r.b), 0) + 1
+    assert got == {("hot", "b1"): 41, (None, "b2"): 1, ("y", "b2"): 1}
