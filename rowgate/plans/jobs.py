@@ -170,6 +170,29 @@ def silver_job(
     )
 
 
+def silver_increment(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    quarantine_path: str,
+    batch_ids: list[str],
+    as_of: datetime,
+) -> DataFrame:
+    """Apply only the named delivery batches to Silver and the quarantine, in ingestion
+    order, as if each were processed alone after the previous one.
+
+    Bronze is read through a partition filter on ``_batch_id``, so a nightly run touches
+    one day's delivery instead of the whole history. Returns Silver after the run.
+    """
+    from rowgate.streaming.silver import apply_batches
+    from rowgate.sources.tables import partition_filter
+
+    use_utc(spark)
+    rows = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).filter(partition_filter("_batch_id", list(batch_ids)))
+    apply_batches(spark, rows, silver_path, quarantine_path, as_of)
+    return read_layer(spark, silver_path, retail.SILVER_SCHEMA)
+
+
 def create_partitioned(spark: SparkSession, enriched: DataFrame, silver_path: str) -> DataFrame:
     """Create the month-partitioned Silver from enriched rows, or upsert if it exists."""
     upsert_partitioned(
