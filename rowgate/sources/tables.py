@@ -9,6 +9,7 @@ is overwritten with no rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +111,6 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.St
 def listed_partition_values(spark: SparkSession, path: str, partition: str) -> list | None:
     """Partition values of a partitioned folder from its directory names (no data read).
     None when ``path`` is not laid out as ``<partition>=<value>`` folders."""
-    from urllib.parse import unquote
-
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -161,12 +160,15 @@ def replace_partitions(
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={partition_dir_value(v)}")
 
 
+# Characters Spark percent-escapes in partition folder names (besides control characters).
+PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
 def partition_dir_value(value) -> str:
+    """A partition value as it appears in a ``<column>=<value>`` folder name."""
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
-    from urllib.parse import quote
-
-    return quote(str(value), safe="")
+    return "".join(f"%{ord(c):02X}" if c in PATH_ESCAPED or ord(c) < 0x20 else c for c in str(value))
 
 
 def partition_filter(partition: str, values: list):

@@ -167,3 +167,15 @@ def test_multiset_difference_rebuilds_large_copy_groups_in_chunks(spark, monkeyp
     for r in out:
         got[(r.x, r.b)] = got.get((r.x, r.b), 0) + 1
     assert got == {("hot", "b1"): 41, (None, "b2"): 1, ("y", "b2"): 1}
+
+
+def test_emptied_partition_names_follow_spark_escaping(spark, tmp_path):
+    from rowgate.sources.tables import listed_partition_values, partition_dir_value
+
+    values = ["a/b", "c:d e", "50%", "plain"]
+    df = spark.createDataFrame([(1, v) for v in values], "n int, p string")
+    path = str(tmp_path / "esc")
+    df.write.partitionBy("p").parquet(path)
+    names = sorted(os.listdir(path))
+    assert sorted(f"p={partition_dir_value(v)}" for v in values) == [n for n in names if n.startswith("p=")]
+    assert sorted(listed_partition_values(spark, path, "p")) == sorted(values)
