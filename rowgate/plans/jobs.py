@@ -106,9 +106,7 @@ def bronze_job(
     todo = landing.new_files(files, loaded_batches(spark, bronze_path))
     batches = sorted(r[0] for r in todo.select("batch_id").distinct().collect())
     if not batches:
-        return read_layer(spark, bronze_path, _bronze_schema(schema)).limit(0) if path_exists(
-            spark, bronze_path
-        ) else spark.createDataFrame([], _bronze_schema(schema))
+        return spark.createDataFrame([], _bronze_schema(schema))
     rows = landing.bronze_rows(todo, lines, as_of, schema)
     append_partitioned(rows, bronze_path, retail.BRONZE_PARTITION, within=["_source_file"])
     stored = read_layer(spark, bronze_path, _bronze_schema(schema), merge_schema=schema is not retail.RAW_SCHEMA)
