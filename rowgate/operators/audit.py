@@ -52,14 +52,11 @@ def row_counts(layers: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def one_row(parts: dict[str, DataFrame]) -> DataFrame:
-    """Combine single-row, single-column aggregates into one row without a cross join:
-    union them as sparse rows and take the max of each column."""
-    names = list(parts)
-    frames = []
-    for name, df in parts.items():
-        value = df.columns[0]
-        frames.append(df.select(*[(F.col(value) if n == name else F.lit(None).cast("bigint")).alias(n) for n in names]))
+def one_row(parts: list[DataFrame]) -> DataFrame:
+    """Combine single-row aggregates with distinct column names into one row without a
+    cross join: union them as sparse rows and take the max of each column."""
+    names = [c for df in parts for c in df.columns]
+    frames = [df.select(*[(F.col(n) if n in df.columns else F.lit(None).cast("bigint")).alias(n) for n in names]) for df in parts]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -70,13 +67,15 @@ def layer_reconciliation(bronze: DataFrame, classified: DataFrame) -> DataFrame:
     """Bronze rows = duplicates + rejected + accepted on a first load."""
     status = F.col("dq_status")
     counts = one_row(
-        {
-            "bronze_rows": bronze.agg(F.count(F.lit(1)).cast("bigint")),
-            "deduped": classified.agg(F.count(F.lit(1)).cast("bigint")),
-            "rejected": classified.agg(F.count_if(status == "REJECTED").cast("bigint")),
-            "valid": classified.agg(F.count_if(status == "VALID").cast("bigint")),
-            "flagged": classified.agg(F.count_if(status == "FLAGGED").cast("bigint")),
-        }
+        [
+            bronze.agg(F.count(F.lit(1)).cast("bigint").alias("bronze_rows")),
+            classified.agg(
+                F.count(F.lit(1)).cast("bigint").alias("deduped"),
+                F.count_if(status == "REJECTED").cast("bigint").alias("rejected"),
+                F.count_if(status == "VALID").cast("bigint").alias("valid"),
+                F.count_if(status == "FLAGGED").cast("bigint").alias("flagged"),
+            ),
+        ]
     )
     accepted = F.col("valid") + F.col("flagged")
     duplicates = F.col("bronze_rows") - F.col("deduped")
