@@ -15,10 +15,12 @@ from rowgate.operators.rules import Rule, reason
 
 
 def status_distribution(classified: DataFrame, status_col: str = "dq_status") -> DataFrame:
+    """Rows per verdict."""
     return classified.groupBy(status_col).agg(F.count(F.lit(1)).alias("count"))
 
 
 def segment_distribution(ltv: DataFrame) -> DataFrame:
+    """Lifetime value rows per segment."""
     return ltv.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -91,6 +93,7 @@ def layer_reconciliation(bronze: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def bronze_batch_inventory(bronze: DataFrame) -> DataFrame:
+    """Files, rows, first and last ingestion and NULL ids per batch."""
     return bronze.groupBy("_batch_id").agg(
         F.count_distinct("_source_file").cast("bigint").alias("files"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -101,6 +104,7 @@ def bronze_batch_inventory(bronze: DataFrame) -> DataFrame:
 
 
 def silver_month_sizes(silver: DataFrame) -> DataFrame:
+    """Rows, VALID and FLAGGED rows and distinct customers per month."""
     status = F.col("dq_status")
     return silver.groupBy("order_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -98,6 +98,7 @@ def customer_ltv(valid: DataFrame) -> DataFrame:
 
 
 def segment_customers(ltv: DataFrame) -> DataFrame:
+    """Customer, country, lifetime value and segment of the lifetime value mart."""
     return ltv.select(*CUSTOMER_KEYS, "lifetime_value", "customer_segment")
 
 
@@ -109,6 +110,7 @@ def products_by_revenue(products: DataFrame) -> DataFrame:
 
 
 def customers_by_value(ltv: DataFrame) -> DataFrame:
+    """Every customer-country with its position by lifetime value, highest first."""
     order = [F.col("lifetime_value").desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in CUSTOMER_KEYS]
     ranked = with_positions(ltv, order)
     return ranked.select("position", *ltv.columns)

@@ -41,14 +41,17 @@ def classify(df: DataFrame, rules: Sequence[Rule], default: str = "VALID", statu
 
 
 def with_reason(df: DataFrame, rules: Sequence[Rule], default: str = "none", reason_col: str = "reason") -> DataFrame:
+    """Add the name of the first rule that holds."""
     return df.withColumn(reason_col, reason(rules, default))
 
 
 def rejected_rows(classified: DataFrame, status_col: str = "dq_status") -> DataFrame:
+    """Rows whose verdict is REJECTED."""
     return classified.filter(F.col(status_col) == "REJECTED")
 
 
 def accepted_rows(classified: DataFrame, status_col: str = "dq_status") -> DataFrame:
+    """Rows whose verdict is VALID or FLAGGED."""
     return classified.filter(F.col(status_col).isin("VALID", "FLAGGED"))
 
 

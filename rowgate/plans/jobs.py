@@ -139,6 +139,7 @@ class SilverRun:
 
 
 def classify_bronze(bronze: DataFrame) -> DataFrame:
+    """Dedup then verdicts, the first two steps of every Silver run."""
     return classify(dedup_latest(bronze), retail.verdict_rules())
 
 
@@ -201,6 +202,7 @@ def create_partitioned(spark: SparkSession, enriched: DataFrame, silver_path: st
 
 
 def upsert_silver(spark: SparkSession, enriched: DataFrame, silver_path: str) -> DataFrame:
+    """Upsert enriched rows into the Silver table (created when absent)."""
     return create_partitioned(spark, enriched, silver_path)
 
 
@@ -253,6 +255,7 @@ def gold_job(spark: SparkSession, silver_path: str, layout: Layout, as_of: datet
 
 
 def read_marts(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """The three stored marts by name."""
     daily = read_layer(spark, layout.daily_revenue, DAILY_SCHEMA)
     return {
         "daily_revenue": daily,
@@ -262,6 +265,7 @@ def read_marts(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 
 
 def mart_totals(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Row count and exact revenue total of each stored mart."""
     revenue = {"daily_revenue": "total_revenue", "product_performance": "total_revenue", "customer_ltv": "lifetime_value"}
     frames = []
     for name, df in read_marts(spark, layout).items():

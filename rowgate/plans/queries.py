@@ -25,19 +25,23 @@ from rowgate.sources import landing
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder (``<name>.parquet``), with the session in UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
 def bronze(spark, folder):
+    """Bronze with its sixteen columns in table order."""
     return read(spark, folder, "bronze_transactions").select(*retail.BRONZE_COLUMNS)
 
 
 def silver(spark, folder):
+    """Silver with its twenty-one columns in table order."""
     return read(spark, folder, "silver_transactions").select(*retail.SILVER_COLUMNS)
 
 
 def quarantine(spark, folder):
+    """The quarantine with its seventeen columns in table order."""
     return read(spark, folder, "quarantine_transactions").select(*retail.QUARANTINE_COLUMNS)
 
 
@@ -50,22 +54,27 @@ def latest_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated Bronze with a verdict per row from the ordered rules."""
     return classify(latest_bronze(spark, folder), retail.verdict_rules())
 
 
 def rejected_bronze(spark, folder):
+    """Rejected rows of the classified Bronze, headed for the quarantine (repeats kept)."""
     return rejected_rows(classified_bronze(spark, folder))
 
 
 def accepted_bronze(spark, folder):
+    """VALID and FLAGGED rows of the classified Bronze, headed for Silver (one per id)."""
     return accepted_rows(classified_bronze(spark, folder))
 
 
 def valid_silver(spark, folder):
+    """Silver rows every mart trusts (VALID only); the filter is pushed into the scan."""
     return valid_rows(silver(spark, folder))
 
 
 def enriched_bronze(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accepted Bronze rows in the Silver schema: parsed time, calendar keys, cleaned fields."""
     return retail.enrich_rows(accepted_bronze(spark, folder), as_of)
 
 
@@ -77,34 +86,41 @@ def _distinct(spark, folder, column):
 
 
 def parsed_order_dates(spark, folder):
+    """Each distinct order date text with its parsed UTC timestamp (NULL when invalid)."""
     return _distinct(spark, folder, "order_date").select(
         "order_date", C.parse_order_timestamp("order_date").alias("order_timestamp")
     )
 
 
 def order_day_keys(spark, folder):
+    """Each distinct order date text with its ``yyyy-MM-dd`` key (NULL when invalid)."""
     return _distinct(spark, folder, "order_date").select("order_date", C.day_key("order_date").alias("order_date_key"))
 
 
 def order_month_keys(spark, folder):
+    """Each distinct order date text with its ``yyyy-MM`` key (NULL when invalid)."""
     return _distinct(spark, folder, "order_date").select("order_date", C.month_key("order_date").alias("order_month"))
 
 
 def clean_countries(spark, folder):
+    """Each distinct country text with its trimmed, upper-cased form."""
     return _distinct(spark, folder, "country").select("country", C.normalize_country("country").alias("country_clean"))
 
 
 def clean_payments(spark, folder):
+    """Each distinct payment method with 'unknown' in place of a missing one."""
     return _distinct(spark, folder, "payment_method").select(
         "payment_method", C.fill_blank_payment("payment_method").alias("payment_clean")
     )
 
 
 def absolute_quantities(spark, folder):
+    """Each distinct quantity with its absolute value."""
     return _distinct(spark, folder, "quantity").select("quantity", C.absolute_quantity("quantity").alias("quantity_abs"))
 
 
 def batch_clock(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """Each Bronze batch stamped with the processing clock."""
     return _distinct(spark, folder, "_batch_id").select("_batch_id", F.lit(as_of).cast("timestamp").alias("_processed_at"))
 
 
@@ -121,6 +137,7 @@ def product_money(spark, folder):
 
 
 def batch_return_rates(spark, folder):
+    """Rows, returns and the return rate in percent (half-up, 2 places) per Bronze batch."""
     agg = bronze(spark, folder).groupBy("_batch_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(F.col("is_returned")).cast("bigint").alias("returns")
     )
@@ -128,6 +145,7 @@ def batch_return_rates(spark, folder):
 
 
 def category_revenue(spark, folder):
+    """Exact revenue per Bronze category and the same rounded half-up to whole units."""
     agg = bronze(spark, folder).groupBy("category").agg(F.sum(cents("total_amount")).alias("_cents"))
     return agg.select(
         "category", money_from_cents("_cents").alias("revenue"), round_whole("_cents").alias("revenue_rounded")
@@ -138,34 +156,42 @@ def category_revenue(spark, folder):
 
 
 def daily_revenue(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """Revenue, orders, mean order and distinct customers per day, country and category."""
     return marts.daily_revenue(valid_silver(spark, folder), as_of)
 
 
 def daily_revenue_approx(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """Daily revenue with sketch-estimated distinct customers, for very large groups."""
     return marts.daily_revenue(valid_silver(spark, folder), as_of, approximate_customers=True)
 
 
 def product_performance(spark, folder):
+    """Sales, revenue, mean sale, buyers, returns and return rate per product."""
     return marts.product_performance(valid_silver(spark, folder))
 
 
 def customer_ltv(spark, folder):
+    """Lifetime value, orders, first and last order and segment per customer and country."""
     return marts.customer_ltv(valid_silver(spark, folder))
 
 
 def customer_segments(spark, folder):
+    """Each customer-country's lifetime value with its segment label."""
     return marts.segment_customers(customer_ltv(spark, folder))
 
 
 def products_by_revenue(spark, folder):
+    """Every product with its position by revenue, highest first."""
     return marts.products_by_revenue(product_performance(spark, folder))
 
 
 def customers_by_value(spark, folder):
+    """Every customer-country with its position by lifetime value, highest first."""
     return marts.customers_by_value(customer_ltv(spark, folder))
 
 
 def top_products(spark, folder, k: int = 10):
+    """The ``k`` highest-revenue products with their positions."""
     return marts.top_products(product_performance(spark, folder), k)
 
 
@@ -179,18 +205,22 @@ def trusted_daily_revenue(spark, folder, as_of: datetime = DEFAULT_AS_OF):
 
 
 def status_distribution(spark, folder):
+    """Deduplicated Bronze rows per verdict."""
     return audit.status_distribution(classified_bronze(spark, folder))
 
 
 def segment_distribution(spark, folder):
+    """Customer lifetime value rows per segment."""
     return audit.segment_distribution(customer_ltv(spark, folder))
 
 
 def duplicates_removed(spark, folder):
+    """Bronze rows before and after dedup, and the difference."""
     return audit.duplicates_removed(bronze(spark, folder))
 
 
 def layer_row_counts(spark, folder):
+    """Row counts of the landing lines, Bronze, quarantine, Silver and daily revenue."""
     files, lines = read(spark, folder, "landing_files"), read(spark, folder, "landing_lines")
     return audit.row_counts(
         {
@@ -204,10 +234,12 @@ def layer_row_counts(spark, folder):
 
 
 def verdict_reasons(spark, folder):
+    """Deduplicated Bronze rows per first deciding rule and its verdict."""
     return audit.verdict_reasons(classified_bronze(spark, folder), retail.verdict_rules())
 
 
 def redelivered_keys(spark, folder):
+    """Ids delivered under two or more batches, and whether their versions differ."""
     return audit.redelivered_keys(bronze(spark, folder), retail.RAW_COLUMNS)
 
 
@@ -228,14 +260,17 @@ def stale_silver_keys(spark, folder):
 
 
 def layer_reconciliation(spark, folder):
+    """Bronze rows split into duplicates, rejected and accepted rows, with the balance check."""
     return audit.layer_reconciliation(bronze(spark, folder), classified_bronze(spark, folder))
 
 
 def silver_month_sizes(spark, folder):
+    """Rows, verdict split and distinct customers per Silver month, to size partitions."""
     return audit.silver_month_sizes(silver(spark, folder))
 
 
 def bronze_batch_inventory(spark, folder):
+    """Files, rows, ingestion times and NULL ids per Bronze batch."""
     return audit.bronze_batch_inventory(bronze(spark, folder))
 
 
@@ -251,6 +286,7 @@ def customer_id_variants(spark, folder):
 
 
 def quarantine_summary(spark, folder):
+    """Quarantined rows, distinct rows and ids per batch and first rejecting rule."""
     rejecting = [r for r in retail.verdict_rules() if r.verdict == retail.REJECTED]
     return audit.quarantine_summary(quarantine(spark, folder), rejecting, retail.QUARANTINE_COLUMNS)
 
@@ -262,26 +298,31 @@ SILVER = "silver_transactions"
 
 
 def not_null_scores(spark, folder):
+    """The non-NULL share of every raw Bronze column scored against 0.99."""
     checks = [Check("not_null", c, 0.99) for c in retail.RAW_COLUMNS]
     return evaluate(bronze(spark, folder), checks, BRONZE)
 
 
 def unique_scores(spark, folder, approximate: bool = False):
+    """The distinct-value share of the Bronze id columns scored against 0.98."""
     ids = ["transaction_id", "customer_id", "product_id"]
     checks = [Check("unique", c, 0.98, approximate=approximate) for c in ids]
     return evaluate(bronze(spark, folder), checks, BRONZE)
 
 
 def approx_unique_scores(spark, folder):
+    """Uniqueness of the Bronze id columns from distinct-count sketches."""
     return unique_scores(spark, folder, approximate=True)
 
 
 def positive_scores(spark, folder):
+    """The share of positive quantities, prices and amounts scored against 0.95."""
     checks = [Check("positive", c, 0.95) for c in ["quantity", "unit_price", "total_amount"]]
     return evaluate(bronze(spark, folder), checks, BRONZE)
 
 
 def in_set_scores(spark, folder):
+    """The share of payment, currency and country values in their allowed sets."""
     checks = [
         Check("values_in_set", "payment_method", 0.95, allowed=tuple(retail.PAYMENT_METHODS)),
         Check("values_in_set", "currency", 0.95, allowed=tuple(retail.CURRENCIES)),
@@ -291,6 +332,7 @@ def in_set_scores(spark, folder):
 
 
 def range_scores(spark, folder):
+    """The share of prices, amounts and quantities within their bounds."""
     checks = [
         Check("range", "unit_price", 0.95, min_value=0.01, max_value=10000.0),
         Check("range", "total_amount", 0.95, min_value=0.01, max_value=10000.0),
@@ -300,6 +342,7 @@ def range_scores(spark, folder):
 
 
 def default_suite(spark, folder):
+    """The default ten-check suite over Bronze, in one scan."""
     return evaluate(bronze(spark, folder), retail.DEFAULT_SUITE, BRONZE)
 
 
@@ -338,6 +381,7 @@ def suite_scorecard(spark, folder):
 
 
 def suite_report(spark, folder):
+    """One report line per configured check: PASS/FAIL, metric, threshold, details."""
     return report_rows(configured_results(spark, folder), keys=("suite",))
 
 
@@ -353,14 +397,17 @@ def batch_quality_report(spark, folder, suite: str = "config"):
 
 
 def parsed_landing(spark, folder):
+    """Every landing data line parsed into the raw columns, identified by file and line."""
     return landing.csv_scan(read(spark, folder, "landing_files"), read(spark, folder, "landing_lines"))
 
 
 def stamped_landing(spark, folder, as_of: datetime = DEFAULT_AS_OF):
+    """Parsed landing rows with source file, ingestion clock and batch id."""
     return landing.bronze_rows(read(spark, folder, "landing_files"), read(spark, folder, "landing_lines"), as_of)
 
 
 def malformed_landing_lines(spark, folder):
+    """Landing lines whose field count or field types lose information."""
     return landing.malformed_lines(read(spark, folder, "landing_files"), read(spark, folder, "landing_lines"))
 
 
@@ -374,14 +421,17 @@ def silver_table(spark, folder):
 
 
 def synthesized_transactions(spark, folder, seed: int = 42, error_rate: float = 0.05):
+    """One hundred generated raw transactions per catalogue product."""
     cat = read(spark, folder, "catalogue")
     n = 100 * cat.count()
     return synth.synthesize_transactions(spark, cat, n, seed=seed, error_rate=error_rate)
 
 
 def silver_with_sign_errors(spark, folder, rate: float = 0.05, seed: int = 42):
+    """Silver with quantities negated on a seeded share of rows."""
     return synth.inject_sign_errors(silver(spark, folder), rate, seed)
 
 
 def silver_with_duplicates(spark, folder, rate: float = 0.02, seed: int = 42):
+    """Silver ordered by id with about 2% of rows replaced by the previous row."""
     return synth.inject_duplicates(silver(spark, folder), rate, seed)

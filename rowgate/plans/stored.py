@@ -22,6 +22,7 @@ def created_silver(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 
 def stored_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The product performance mart written to a fresh table and read back."""
     path = scratch_path(spark, "product-performance")
     overwrite_table(marts.product_performance(Q.valid_silver(spark, folder)), path)
     return spark.read.parquet(path)
@@ -34,6 +35,7 @@ def zorder_silver(silver: DataFrame, path: str, rows_per_file: int = 500_000, bi
 
 
 def clustered_silver(spark: SparkSession, folder: str, rows_per_file: int = 500_000) -> DataFrame:
+    """Silver rewritten with Z-order clustered files and read back."""
     path = scratch_path(spark, "silver-zorder")
     zorder_silver(Q.silver(spark, folder), path, rows_per_file)
     return read_layer(spark, path, retail.SILVER_SCHEMA)

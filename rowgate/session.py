@@ -44,4 +44,5 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a named table in a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -92,5 +92,6 @@ def malformed_lines(files: DataFrame, lines: DataFrame, schema: T.StructType = R
 
 
 def bronze_rows(files: DataFrame, lines: DataFrame, ingested_at, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Landing rows in Bronze column order with lineage."""
     cols = [f.name for f in schema.fields] + BRONZE_COLUMNS[len(RAW_SCHEMA.fields):]
     return with_lineage(files, lines, ingested_at, schema).select(*cols)

@@ -22,6 +22,7 @@ ROWS_PER_FILE = 5_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -172,6 +173,7 @@ def partition_dir_value(value) -> str:
 
 
 def partition_filter(partition: str, values: list):
+    """Filter matching the given partition values, NULL included when listed."""
     non_null = [v for v in values if v is not None]
     cond = F.col(partition).isin(non_null) if non_null else F.lit(False)
     if None in values:
