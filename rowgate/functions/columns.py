@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO date, optionally followed by 'T' or ' ' and a time with optional fraction.
+# ISO date, optionally followed by 'T' or ' ' and a time with optional fraction. \z anchors
+# at the very end: Java's $ would also accept a trailing line break.
 ORDER_DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?\z"
 )
 
 
