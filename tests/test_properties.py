@@ -89,3 +89,24 @@ def test_order_date_parsing(spark, texts):
         assert r.ts == expected, text
         assert r.day == (text[:10] if expected else None)
         assert r.month == (text[:7] if expected else None)
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"é;\'x1')), max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.lists(FIELD, min_size=3, max_size=3), min_size=1, max_size=100))
+def test_csv_lines_round_trip(spark, records):
+    import csv
+    import io
+
+    from rowgate.functions.csvline import text_fields
+
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [tuple(r) for r in df.select(text_fields("line", ["a", "b", "c"]).alias("f")).select("f.*").collect()]
+    assert got == [tuple(v if v != "" else None for v in rec) for rec in records]
