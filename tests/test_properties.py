@@ -110,3 +110,52 @@ def test_csv_lines_round_trip(spark, records):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [tuple(r) for r in df.select(text_fields("line", ["a", "b", "c"]).alias("f")).select("f.*").collect()]
     assert got == [tuple(v if v != "" else None for v in rec) for rec in records]
+
+
+def _greatest_key(row, cols):
+    """Order where NULL loses and NaN is the greatest double."""
+    out = []
+    for v in (row[c] for c in cols):
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, float) and v != v:
+            out.append((2, 0))
+        else:
+            out.append((1, v))
+    return tuple(out)
+
+
+SMALL_ROW = st.tuples(
+    st.sampled_from(["t1", "t2", "T1", None]),
+    st.sampled_from(["C1", "C2", None]),
+    st.sampled_from([1, -1, None]),
+    st.sampled_from([1.0, float("nan"), None]),
+    st.sampled_from(["a.csv", "b.csv"]),
+    st.sampled_from([datetime(2025, 1, 1), datetime(2025, 1, 2)]),
+    st.sampled_from(["b1", "b2", None]),
+)
+
+
+@SETTINGS
+@given(st.lists(SMALL_ROW, min_size=1, max_size=120))
+def test_dedup_keeps_the_greatest_row_per_key(spark, rows):
+    from rowgate.operators.keyed import dedup_latest
+
+    names = ["transaction_id", "customer_id", "quantity", "total_amount", "_source_file", "_ingestion_timestamp", "_batch_id"]
+    schema = "transaction_id string, customer_id string, quantity int, total_amount double, _source_file string, _ingestion_timestamp timestamp, _batch_id string"
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    got = [tuple(r) for r in dedup_latest(df).collect()]
+    dicts = [dict(zip(names, r)) for r in rows]
+    order = ["_ingestion_timestamp", "_source_file", "customer_id", "quantity", "total_amount", "_batch_id"]
+    winners = {}
+    for d in dicts:
+        k = d["transaction_id"]
+        if k is not None and (k not in winners or _greatest_key(d, order) > _greatest_key(winners[k], order)):
+            winners[k] = d
+    expected = [tuple(d[n] for n in names) for d in winners.values()]
+    expected += [tuple(d[n] for n in names) for d in dicts if d["transaction_id"] is None]
+
+    def norm(t):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in t)
+
+    assert sorted(map(norm, got), key=repr) == sorted(map(norm, expected), key=repr)
