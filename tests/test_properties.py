@@ -159,3 +159,25 @@ def test_dedup_keeps_the_greatest_row_per_key(spark, rows):
         return tuple("NaN" if isinstance(v, float) and v != v else v for v in t)
 
     assert sorted(map(norm, got), key=repr) == sorted(map(norm, expected), key=repr)
+
+
+ROW2 = st.tuples(st.sampled_from(["r", "s", None]), st.sampled_from(["b1", "b2"]))
+
+
+@SETTINGS
+@given(st.lists(ROW2, max_size=60), st.lists(ROW2, max_size=30))
+def test_multiset_difference_matches_counter(spark, incoming, stored):
+    from collections import Counter
+
+    from rowgate.sources import tables
+
+    schema = "x string, b string"
+    chunk = tables.COPY_CHUNK
+    tables.COPY_CHUNK = 4
+    try:
+        out = tables.multiset_difference(
+            spark.createDataFrame(incoming, schema), spark.createDataFrame(stored, schema), ["x", "b"]
+        ).collect()
+    finally:
+        tables.COPY_CHUNK = chunk
+    assert Counter(tuple(r) for r in out) == Counter(incoming) - Counter(stored)
