@@ -28,3 +28,10 @@ def test_valid_filter_reaches_the_scan(spark):
 def test_dedup_limits_rows_before_the_shuffle(spark):
     plan = Q.latest_bronze(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_configured_suites_scan_each_table_once(spark):
+    plan = Q.configured_results(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 2
+    assert sum("bronze_transactions" in s for s in scans) == 1 and sum("silver_transactions" in s for s in scans) == 1
