@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.columns import byte_texts, stored
 from rowgate.llm.tokenfile import pack, unpack
-from rowgate.llm.words import count_words, frequent_words, sums_by_document, text_digest
+from rowgate.llm.words import count_words, frequent, sums_by_document, row_digest
 
 #: Words with a class of their own; pairs of classes fit 32 bits.
 VOCABULARY = 65_534
@@ -86,31 +86,29 @@ def _pairs(docs: DataFrame, classes: dict[bytes, int], buckets: int) -> DataFram
             bucket = (keys * _MIX >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket << np.uint64(32) | keys, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            ids, digests = batch.column(0), np.array([text_digest(t) for t in texts])
+            # The block's first row also says which texts the others speak of.
+            names = [[row_digest(d, t) for d, t in zip(batch.column(0).to_pylist(), texts)]]
             for k in np.flatnonzero(np.diff(ends)):
                 at = order[ends[k] : ends[k + 1]]
-                found, place = np.unique(doc[at], return_inverse=True)
-                row = [k, block, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(place)]
-                row += [found.tolist(), ids.take(pa.array(found)).to_pylist(), digests[found].tolist(), held[found].tolist()]
+                row = [k, block, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(doc[at] * 2 + held[doc[at]]), *names]
+                names = [[]]
                 yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _DEALT)], schema=_DEALT)
 
     return docs.mapInArrow(deal, _PAIRS)
 
 
-_PAIRS = (
-    "bucket int, block long, keys array<binary>, place array<binary>, docs array<int>, "
-    "doc_ids array<long>, digests array<long>, held array<boolean>"
-)
+#: ``place`` is twice a text's place in its block, plus one for held-out texts.
+_PAIRS = "bucket int, block long, keys array<binary>, place array<binary>, digests array<long>"
 _DEALT = pa.schema(
     [("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("place", pa.list_(pa.binary()))]
-    + [("docs", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("digests", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
+    + [("digests", pa.list_(pa.int64()))]
 )
 
 
 def _count_bucket(table: pa.Table) -> pa.Table:
     """Add to each row of a bucket the training count of each of its pairs in the bucket."""
     keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-    held = [np.array(h)[unpack(p)] for h, p in zip(table["held"].to_pylist(), table["place"].to_pylist())]
+    held = [unpack(p) & 1 == 1 for p in table["place"].to_pylist()]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(place[~np.concatenate(held)], minlength=len(distinct))
     ends = np.cumsum([0, *map(len, keys)])
@@ -175,24 +173,28 @@ def _score(shared) -> object:
             for row in batch.to_pylist():
                 keys = np.cumsum(unpack(row["keys"]), dtype=np.uint64).astype(np.int64)
                 logs = np.log10(shared.value.probability(keys, unpack(row["counts"])))
-                sums = np.bincount(unpack(row["place"]), logs, minlength=len(row["docs"]))
-                values = [row["block"], row["docs"], row["doc_ids"], row["digests"], sums]
-                kinds = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.float64())]
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], _SCORED)
+                places = unpack(row["place"]) >> 1
+                sums = np.bincount(places, logs)
+                found = np.unique(places)
+                values = [row["block"], pack(found), sums[found].tobytes(), row["digests"]]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _SCORED)], schema=_SCORED)
 
     return score
 
 
-_SCORED = ["block", "docs", "doc_ids", "digests", "sums"]
+_SCORED = pa.schema(
+    [("block", pa.int64()), ("places", pa.list_(pa.binary())), ("sums", pa.binary())]
+    + [("digests", pa.list_(pa.int64()))]
+)
 
 
 def _add_block(table: pa.Table) -> pa.Table:
     """Add up what the buckets say of the texts of one block."""
-    docs, first = np.unique(table["docs"].combine_chunks().flatten().to_numpy(), return_index=True)
-    place = np.searchsorted(docs, table["docs"].combine_chunks().flatten().to_numpy())
-    sums = np.bincount(place, table["sums"].combine_chunks().flatten().to_numpy(), minlength=len(docs))
-    ids, digests = (table[c].combine_chunks().flatten().take(pa.array(first)) for c in ("doc_ids", "digests"))
-    return pa.table({"doc_id": ids, "digest": digests, "logs": sums})
+    digests = table["digests"].combine_chunks().flatten()
+    logs = np.zeros(len(digests))
+    for places, sums in zip(table["places"].to_pylist(), table["sums"].to_pylist()):
+        logs[unpack(places)] += np.frombuffer(sums)
+    return pa.table({"digest": digests, "logs": logs})
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -209,10 +211,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts, all_texts = docs.agg(F.count_if(~F.col("held_out")), F.count("*")).first()
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = n + texts, v + (texts > 0)
-    top = frequent_words(words, VOCABULARY)
-    classes = {bytes(row["word"]): k for k, row in enumerate(top, FIRST)}
-    rare_n, rare_v = n - sum(row["n"] for row in top), v - len(top)
-    counts = np.array([texts, rare_n, *[row["n"] for row in top]], np.float64)
+    listed = frequent(words, VOCABULARY)
+    top = words.filter(listed).toArrow()
+    classes = {word: k for k, word in enumerate(top["word"].to_pylist(), FIRST)}
+    rare_n, rare_v = n - sum(top["n"].to_pylist()), v - len(top)
+    counts = np.array([texts, rare_n, *top["n"].to_pylist()], np.float64)
     unigram = (counts + 1) / (counts + 1).sum()
 
     buckets = -(-int(tokens * max(1.0, all_texts / max(texts, 1)) + 1) // BUCKET_TOKENS)
@@ -220,15 +223,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     fields = ", counts array<binary>, types array<binary>, type_counts array<binary>"
     tables = stored(pairs.groupBy("bucket").applyInArrow(_count_bucket, _PAIRS + fields), "bigrams")
     shared = docs.sparkSession.sparkContext.broadcast(fit_backoff(tables, unigram))
-    schema = "block long, docs array<int>, doc_ids array<long>, digests array<long>, sums array<double>"
-    scored = tables.select("block", "keys", "counts", "place", "docs", "doc_ids", "digests").mapInArrow(_score(shared), schema)
-    by_text = scored.groupBy("block").applyInArrow(_add_block, "doc_id long, digest long, logs double")
-    by_text = by_text.groupBy("doc_id", "digest").agg(F.avg("logs").alias("logs"))
-
-    least = top[-1] if top else None
-    listed = F.octet_length("word") <= 64
-    if least is not None:
-        listed &= (F.col("n") > least["n"]) | ((F.col("n") == least["n"]) & (F.col("word") <= F.lit(bytes(least["word"]))))
+    schema = "block long, places array<binary>, sums binary, digests array<long>"
+    scored = tables.select("block", "keys", "counts", "place", "digests").mapInArrow(_score(shared), schema)
+    by_text = scored.groupBy("block").applyInArrow(_add_block, "digest long, logs double")
+    by_text = by_text.groupBy("digest").agg(F.avg("logs").alias("logs"))
+
     valued = words.withColumns(
         {
             "log_count": F.log10(F.col("n") + 1),
@@ -241,8 +240,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_tokens = F.col("n_words") + 1
     end_log = float(np.log10(texts + 1))
     rare = (F.col("n_words") - F.round("own")) * F.lit(float(np.log10(rare_n + rare_v + 1)))
-    by_text = by_text.withColumnRenamed("doc_id", "other").withColumnRenamed("digest", "other_digest")
-    joined = sums.join(by_text, (F.col("digest") == F.col("other_digest")) & F.col("doc_id").eqNullSafe(F.col("other")))
+    joined = sums.join(by_text, "digest")
     return joined.select(
         "doc_id",
         n_tokens.alias("n_tokens"),

@@ -8,24 +8,26 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.columns import byte_texts
 
 #: Most frequent words whose values every task holds; all other words are joined by shuffle.
-SHARED_WORDS = 262_144
+SHARED_WORDS = 65_536
 #: Longer words are joined by shuffle however frequent they are, which bounds the shared table.
 SHARED_BYTES = 64
 #: Distinct words a counting task holds before it passes its partial counts on.
 HELD_WORDS = 500_000
 
 
-def text_digest(text: bytes) -> int:
-    """A signed 64-bit digest that tells texts of one doc_id apart."""
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+def row_digest(doc_id: int | None, text: bytes) -> int:
+    """A signed 64-bit digest of a document's id and text."""
+    seed, end = (0, b"\0") if doc_id is None else (doc_id % (1 << 64), b"")
+    return xxhash.xxh3_64_intdigest(text + end, seed) - (1 << 63)
 
 
 def count_words(docs: DataFrame, lower: bool) -> DataFrame:
@@ -53,10 +55,18 @@ def _counted(seen: Counter) -> Iterator[pa.RecordBatch]:
         )
 
 
-def frequent_words(words: DataFrame, limit: int = SHARED_WORDS) -> list:
-    """The ``limit`` most frequent short words of a word table, ties in byte order."""
-    short = words.filter(F.octet_length("word") <= SHARED_BYTES)
-    return short.orderBy(F.desc("n"), "word").limit(limit).collect()
+def frequent(words: DataFrame, limit: int) -> Column:
+    """Whether a word belongs to the most frequent short ones, of which there are at most
+    ``limit``. Words are cut off at a frequency, in steps of about one percent, so only a
+    histogram of bounded size reaches the driver and equally frequent words stay together."""
+    step, short = F.floor(F.log2("n") * 64), F.octet_length("word") <= SHARED_BYTES
+    total, cut = 0, None
+    for row in words.filter(short).groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        cut = row["step"]
+    return short & (step >= cut) if cut is not None else F.lit(False)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -65,34 +75,37 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def sums_by_document(docs: DataFrame, words: DataFrame, values: list[str], lower: bool) -> DataFrame:
-    """One row per document: doc_id, digest (of its text), n_bytes, n_words and, for each column named in
+    """One row per document: doc_id, digest (of both id and text), n_bytes, n_words and, for each column named in
     ``values``, its sum over the document's word occurrences.
 
     ``words`` has a row per distinct word with columns ``word``, ``n`` and the values; words
     it lacks add nothing. The most frequent words' values travel to every task (a table of
     bounded size); each document's other words are counted and joined by shuffle.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast({bytes(r["word"]): tuple(r[v] for v in values) for r in frequent_words(words)})
+    top = words.filter(frequent(words, SHARED_WORDS)).select("word", *values).toArrow()
+    places = {word: k for k, word in enumerate(top["word"].to_pylist())}
+    table = np.column_stack([top[v].to_numpy() for v in values])
+    shared = docs.sparkSession.sparkContext.broadcast((places, table))
     n_values, nothing = len(values), [0.0] * len(values)
     names = ["doc_id", "digest", "word", "times", "copies", "n_bytes", "n_words", *[f"s{k}" for k in range(n_values)]]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        places, table = shared.value
         for batch in batches:
             ids = batch.column(0).to_pylist()
             rows: list[tuple] = []
             for doc_id, text in zip(ids, byte_texts(batch.column(1))):
-                digest = text_digest(text)
+                digest = row_digest(doc_id, text)
                 counts = Counter((text.lower() if lower else text).split())
-                sums = [0.0] * n_values
+                held, times = [], []
                 for word, n in counts.items():
-                    held = known.get(word)
-                    if held is None:
-                        rows.append((doc_id, digest, word, n, 0, 0, 0, *nothing))
+                    place = places.get(word)
+                    if place is None:
+                        rows.append((None, digest, word, n, 0, 0, 0, *nothing))
                     else:
-                        for k in range(n_values):
-                            sums[k] += n * held[k]
+                        held.append(place)
+                        times.append(n)
+                sums = np.array(times, np.float64) @ table[np.array(held, np.int64)]
                 # The document's own row: its key holds a space, so no word matches it.
                 rows.append((doc_id, digest, b" %d" % digest, 0, 1, len(text), counts.total(), *sums))
                 if len(rows) > 100_000:
@@ -106,7 +119,7 @@ def sums_by_document(docs: DataFrame, words: DataFrame, values: list[str], lower
     rows = docs.select("doc_id", "text").mapInArrow(tally, schema)
     found = rows.join(words.select("word", *values), "word", "left")
     sums = [F.sum(F.col(f"s{k}") + F.coalesce(F.col("times") * F.col(v), F.lit(0.0))).alias(v) for k, v in enumerate(values)]
-    whole = found.groupBy("doc_id", "digest").agg(*[F.sum(c).alias(c) for c in ("copies", "n_bytes", "n_words")], *sums)
+    whole = found.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("copies", "n_bytes", "n_words")], *sums)
     # Repeated rows were summed together; each gets its share and its own row again.
     shares = [(F.col(c) / F.col("copies")).alias(c) for c in values]
     counts = [F.expr(f"{c} div copies").alias(c) for c in ("n_bytes", "n_words")]
