@@ -152,6 +152,11 @@ def fit_backoff(tables: DataFrame, unigram: np.ndarray) -> Backoff:
     sums = np.zeros((len(_SUMS), len(unigram)))
     for k, name in enumerate(_SUMS):
         sums[k, found["context"].to_numpy()] = found[name].to_numpy()
+    return backoff(sums, unigram)
+
+
+def backoff(sums: np.ndarray, unigram: np.ndarray) -> Backoff:
+    """The model that the contexts' sums (see ``_context_sums``) and unigrams give."""
     numbers, pairs, total, covered = sums[: DISCOUNTED + 1], *sums[DISCOUNTED + 1 :]
     factors = good_turing(numbers.sum(axis=1))
     discount = factors if factors is not None else np.ones(DISCOUNTED + 2)
