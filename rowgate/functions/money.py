@@ -2,7 +2,7 @@
 
 Amounts are doubles with two decimals. Summing doubles makes the last cent depend on row
 order, so every amount is first turned into whole cents (half-up on its shortest decimal
-form), sums are exact 64-bit integers, and means and ratios are rounded half-up from the
+form), sums are exact 38-digit integers, and means and ratios are rounded half-up from the
 integer counts.
 """
 
@@ -17,12 +17,12 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """Whole cents of an amount; NULL, NaN and infinities give NULL.
+    """Whole cents of an amount, exact up to 33 digits; NULL, NaN and infinities give NULL.
 
     Casting a double to decimal rounds its shortest decimal text half-up, so 1.005 is 101
     cents and 26.39 is 2639, never 2638 from ``26.39 * 100``.
     """
-    return (_col(c).try_cast("decimal(18,2)") * 100).cast("bigint")
+    return (_col(c).try_cast("decimal(36,2)") * 100).cast("decimal(38,0)")
 
 
 def sum_cents(c: Column | str) -> Column:
@@ -41,10 +41,10 @@ def half_up_div(num: Column | str, den: Column | str) -> Column:
     ``(2|n| + d) div 2d`` carries the sign of n; the quotient is taken on an exactly
     divisible decimal so no binary rounding is involved.
     """
-    n, d = _col(num).cast("bigint"), _col(den).cast("bigint")
+    n, d = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
     m = F.abs(n) * 2 + d
     d2 = d * 2
-    q = ((m - F.pmod(m, d2)).cast("decimal(38,0)") / d2.cast("decimal(38,0)")).cast("bigint")
+    q = ((m - F.pmod(m, d2)).cast("decimal(38,0)") / d2.cast("decimal(38,0)")).cast("decimal(38,0)")
     return F.when(n < 0, -q).otherwise(q)
 
 

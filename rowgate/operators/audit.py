@@ -66,13 +66,16 @@ def one_row(parts: list[DataFrame]) -> DataFrame:
 
 
 def layer_reconciliation(bronze: DataFrame, classified: DataFrame) -> DataFrame:
-    """Bronze rows = duplicates + rejected + accepted on a first load."""
+    """Bronze rows = duplicates + rejected + accepted on a first load. Duplicates are counted
+    from the ids alone, so that a row lost on the way shows as an imbalance."""
     status = F.col("dq_status")
     counts = one_row(
         [
-            bronze.agg(F.count(F.lit(1)).cast("bigint").alias("bronze_rows")),
+            bronze.agg(
+                F.count(F.lit(1)).cast("bigint").alias("bronze_rows"),
+                (F.count("transaction_id") - F.count_distinct("transaction_id")).alias("duplicates"),
+            ),
             classified.agg(
-                F.count(F.lit(1)).cast("bigint").alias("deduped"),
                 F.count_if(status == "REJECTED").cast("bigint").alias("rejected"),
                 F.count_if(status == "VALID").cast("bigint").alias("valid"),
                 F.count_if(status == "FLAGGED").cast("bigint").alias("flagged"),
@@ -80,7 +83,7 @@ def layer_reconciliation(bronze: DataFrame, classified: DataFrame) -> DataFrame:
         ]
     )
     accepted = F.col("valid") + F.col("flagged")
-    duplicates = F.col("bronze_rows") - F.col("deduped")
+    duplicates = F.col("duplicates")
     return counts.select(
         "bronze_rows",
         duplicates.alias("duplicates"),
@@ -162,17 +165,16 @@ def quarantine_summary(quarantine: DataFrame, rules: Sequence[Rule], columns: Se
 def late_deliveries(bronze: DataFrame, order_time, late_days: int = 7) -> DataFrame:
     """Per batch: rows, rows with a parsable order time, rows ingested more than
     ``late_days`` days after their order, and the largest lag in whole days."""
-    lag = F.floor(
-        (F.unix_micros(F.col("_ingestion_timestamp")) - F.unix_micros(order_time)) / F.lit(86_400_000_000)
-    ).cast("bigint")
+    day = 86_400_000_000
+    lag = F.unix_micros(F.col("_ingestion_timestamp")) - F.unix_micros(order_time)
     return (
         bronze.select("_batch_id", lag.alias("_lag"))
         .groupBy("_batch_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count("_lag").cast("bigint").alias("dated_rows"),
-            F.count_if(F.col("_lag") > late_days).cast("bigint").alias("late_rows"),
-            F.max("_lag").alias("max_lag_days"),
+            F.count_if(F.col("_lag") > late_days * day).cast("bigint").alias("late_rows"),
+            F.floor(F.max("_lag") / day).cast("bigint").alias("max_lag_days"),
         )
     )
 

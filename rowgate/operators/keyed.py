@@ -19,19 +19,15 @@ def dedup_latest(
     under any partitioning. Rows with a NULL key are all kept, repeats included.
 
     ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit`` before the
-    shuffle, so a hot key is cut to one row per input partition before it moves. NULL-key
-    rows never enter the window; they would otherwise form one giant window partition.
+    shuffle, so a hot key is cut to one row per input partition before it moves. Each
+    NULL-key row is a group of its own; together they would form one giant window partition.
     ``scope`` adds columns that split a key into independent groups (e.g. one per batch).
     """
     ties = [c for c in df.columns if c not in (key, *order_by, *scope)]
-    w = Window.partitionBy(key, *scope).orderBy(*[F.col(c).desc_nulls_last() for c in (*order_by, *ties)])
-    keyed = (
-        df.filter(F.col(key).isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
-    return keyed.unionByName(df.filter(F.col(key).isNull()))
+    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    w = Window.partitionBy(key, "_own", *scope).orderBy(*[F.col(c).desc_nulls_last() for c in (*order_by, *ties)])
+    ranked = df.withColumn("_own", own).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank", "_own")
 
 
 def upsert_frames(target: DataFrame, source: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -302,9 +302,9 @@ FROM quarantine_transactions GROUP BY ALL
 """
 LATE_DELIVERIES_SQL = f"""
 SELECT _batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(lag) AS BIGINT) AS dated_rows,
-  CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS late_rows, CAST(max(lag) AS BIGINT) AS max_lag_days
+  CAST(count(*) FILTER (WHERE lag > 7.0) AS BIGINT) AS late_rows, CAST(floor(max(lag)) AS BIGINT) AS max_lag_days
 FROM (SELECT _batch_id,
-        floor((epoch_us(_ingestion_timestamp) - epoch_us({_parsed('order_date')})) / 86400000000) AS lag
+        (epoch_us(_ingestion_timestamp) - epoch_us({_parsed('order_date')})) / 86400000000 AS lag
       FROM bronze_transactions) t
 GROUP BY _batch_id
 """

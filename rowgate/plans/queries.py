@@ -368,7 +368,7 @@ def configured_results(spark, folder, specs: list[dict] | None = None):
         part = evaluate(frames[table], checks, table, with_suite=True)
         out = part if out is None else out.unionByName(part)
     if out is None:
-        out = evaluate(frames[BRONZE], [], BRONZE)
+        out = evaluate(frames[BRONZE], [], BRONZE, with_suite=True)
     return out
 
 

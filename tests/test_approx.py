@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from rowgate.plans import queries as Q
 
 KEYS = ["order_date_key", "country_clean", "category"]

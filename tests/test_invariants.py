@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 from rowgate.plans import queries as Q
 
 QUERIES = [Q.latest_bronze, Q.trusted_daily_revenue, Q.customers_by_value, Q.configured_results, Q.redelivered_keys]

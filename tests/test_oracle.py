@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck, rows_of
+from table_helpers import data_dir, duck, rows_of
 from rowgate.plans.oracle import oracle_queries
 from rowgate.plans import queries as Q
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from rowgate.plans import queries as Q
 
 READ_ONLY = [

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from rowgate.operators.ordering import with_positions
 from rowgate.operators.synth import copy_sources, inject_duplicates, inject_sign_errors, synthesize_transactions, uniform
 from rowgate.plans import queries as Q
