@@ -156,6 +156,20 @@ def test_benchmark_items_are_found(spark, docs, empty):
     assert decontam.edits("abcd", "xxabdxx", 2) == (1, 5) and decontam.edits("abcd", "wxyz", 2) is None
 
 
+def test_edited_items_are_found():
+    random = np.random.default_rng(5)
+    letters = np.array(list("etaoin shrdlu"))
+    texts = [decontam.normal("".join(random.choice(letters, 240))) for _ in range(60)]
+    items = decontam.Items.build({text: [k] for k, text in enumerate(texts)})
+    held = []
+    for text in texts:
+        for at in random.integers(0, len(text) - 1, 4).tolist():
+            text = text[:at] + text[at + 1 :] if at % 2 else text[:at] + "q" + text[at:]
+        held.append(f"some words before {text} and after")
+    found = decontam.find_items(held, items, 0.8)
+    assert all(text == item and edits <= 8 for (text, item), (edits, _) in found.items())
+    assert len(found) >= 54
+
 def test_fingerprints(docs, empty):
     ranks = sdigest.entropy_ranks(docs)
     texts = [(r[1] or "").encode() for r in ROWS]
