@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from rowgate.llm.columns import str_texts
 BLOCK_IDS = 65_536
 #: A chunk closes once it holds so many ids; a longer document makes a longer chunk.
 CHUNK_IDS = 1_048_576
-#: Pieces whose ids a task remembers before it starts afresh.
-HELD_PIECES = 300_000
+#: Pieces whose ids a Python worker remembers before it starts afresh.
+HELD_PIECES = 400_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A byte-level tokenizer never joins text across these pieces.
@@ -48,12 +49,29 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        #: Bytes of text behind each id: a byte-level token has one character for each.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.held: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces. Those that open with a space and go on without one
+        stay apart when joined, so they are encoded as one text and told apart by size."""
+        joined = [p for p in pieces if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        others = list(pieces.difference(joined))
+        self.held.update(zip(others, self._encode(others)))
+        if joined:
+            ids = self._encode(["".join(joined)])[0]
+            ends = np.cumsum([len(p.encode()) for p in joined])
+            reached = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+            cuts = [0, *(4 * np.searchsorted(reached, ends, "right")).tolist()]
+            self.held.update((p, ids[a:b]) for p, a, b in zip(joined, cuts, cuts[1:]))
+
     def encode(self, text: str) -> bytes:
         """A text's ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
@@ -64,11 +82,16 @@ class Encoder:
         except KeyError:
             if len(held) > HELD_PIECES:
                 held.clear()
-            new = list({p for p in pieces if p not in held})
-            held.update(zip(new, self._encode(new)))
+            self._learn({p for p in pieces if p not in held})
             return b"".join([held[p] for p in pieces])
 
 
+@cache
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that common pieces stay known."""
+    return Encoder(tokenizer_file)
+
+
 def pack(ids: np.ndarray) -> list[bytes]:
     """Four compressed byte planes for each block of ``ids``."""
     press = zstandard.ZstdCompressor(level=3)
@@ -94,7 +117,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
 
         def chunk() -> pa.RecordBatch:

@@ -111,6 +111,15 @@ def test_token_counts_and_files(spark, docs, empty):
     assert known == sorted(known)
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    encoder = tokenfile.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    random = np.random.default_rng(3)
+    parts = ["a", "bc", "'s", " ", "  ", "\n", "\t", "é", "\u0301", "\x1c", "\x85", "\u3000", "7", "\x00", "'ll", "日本", "!"]
+    for size in range(2000):
+        text = "".join(random.choice(parts, size % 12))
+        assert encoder.encode(text) == encoder._encode([text])[0]
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, tokenfile.BLOCK_IDS + 7, np.uint32)
     assert (tokenfile.unpack(tokenfile.pack(ids)) == ids).all() and len(tokenfile.unpack(tokenfile.pack(ids[:0]))) == 0
