@@ -103,3 +103,12 @@ def segment_label(value_cents: Column | str, bounds=SEGMENT_BOUNDS_CENTS, otherw
     for bound, label in bounds:
         expr = F.when(v > bound, label) if expr is None else expr.when(v > bound, label)
     return expr.otherwise(otherwise) if expr is not None else F.lit(otherwise)
+
+
+def approx_distinct(column: Column) -> Column:
+    """Aggregate estimating the number of distinct non-NULL values with a sketch.
+
+    The sketch passes over empty text, so every value goes in behind a mark.
+    """
+    marked = F.concat(F.lit("="), column.cast("string"))
+    return F.call_function("hll_sketch_estimate", F.call_function("hll_sketch_agg", marked, F.lit(14)))

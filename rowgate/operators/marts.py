@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import segment_label
+from rowgate.functions.columns import approx_distinct, segment_label
 from rowgate.functions.money import cents, mean_money, money_from_cents, round_whole, scaled_ratio
 from rowgate.operators.ordering import with_positions
 
@@ -34,11 +34,7 @@ CUSTOMER_KEYS = ["customer_id", "country_clean"]
 
 def daily_revenue(valid: DataFrame, as_of: datetime | Column, approximate_customers: bool = False) -> DataFrame:
     """Revenue, orders, mean order and distinct customers per day, country and category."""
-    customers = (
-        F.call_function("hll_sketch_estimate", F.call_function("hll_sketch_agg", F.col("customer_id"), F.lit(14)))
-        if approximate_customers
-        else F.count_distinct("customer_id")
-    )
+    customers = approx_distinct(F.col("customer_id")) if approximate_customers else F.count_distinct("customer_id")
     agg = valid.groupBy(*DAILY_KEYS).agg(
         *_money_aggs("total_amount", "rev"),
         F.count(F.lit(1)).alias("order_count"),

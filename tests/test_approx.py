@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from table_helpers import data_dir
+from rowgate.functions.columns import approx_distinct
 from rowgate.plans import queries as Q
 
 KEYS = ["order_date_key", "country_clean", "category"]
@@ -33,3 +34,8 @@ def test_unique_approx_within_bounds(spark):
         assert abs(m_a - m_e) <= 0.05 * m_e
         if abs(e.metric - e.threshold) > 0.05 * e.threshold:
             assert a.passed == e.passed
+
+
+def test_empty_text_counts_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "v string")
+    assert df.agg(approx_distinct(F.col("v"))).first()[0] == 2
