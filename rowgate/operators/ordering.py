@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.session import checkpointed
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order``, which must be a total order.
@@ -17,11 +19,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     are bounded by the partition count, not the data. The sorted rows are checkpointed so
     both uses see exactly the same partitioning, even if an executor is lost.
     """
-    tagged = (
+    tagged = checkpointed(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

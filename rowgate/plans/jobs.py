@@ -21,7 +21,7 @@ from rowgate.operators.checks import Check, evaluate
 from rowgate.operators.keyed import dedup_latest
 from rowgate.operators.rules import accepted_rows, classify, rejected_rows, valid_rows
 from rowgate.plans import retail
-from rowgate.session import scratch_path, use_utc
+from rowgate.session import checkpointed, scratch_path, use_utc
 from rowgate.sources import landing
 from rowgate.sources.tables import (
     append_missing,
@@ -154,7 +154,7 @@ def silver_job(
     """
     use_utc(spark)
     bronze = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA)
-    classified = classify_bronze(bronze).checkpoint(eager=True)
+    classified = checkpointed(classify_bronze(bronze))
     append_missing(spark, rejected_rows(classified), quarantine_path, retail.QUARANTINE_SCHEMA, retail.BRONZE_PARTITION)
     enriched = retail.enrich_rows(accepted_rows(classified), as_of)
     upsert_partitioned(
@@ -193,9 +193,12 @@ def silver_increment(
 
 
 def create_partitioned(spark: SparkSession, enriched: DataFrame, silver_path: str) -> DataFrame:
-    """Create the month-partitioned Silver from enriched rows, or upsert if it exists."""
+    """Create the month-partitioned Silver from enriched rows, or upsert if it exists.
+
+    The rows are checkpointed: finding the months to rewrite and writing them both use them.
+    """
     upsert_partitioned(
-        spark, enriched, silver_path, retail.SILVER_SCHEMA, retail.KEY, retail.SILVER_PARTITION,
+        spark, checkpointed(enriched), silver_path, retail.SILVER_SCHEMA, retail.KEY, retail.SILVER_PARTITION,
         scratch_path(spark, "silver-merge"),
     )
     return read_layer(spark, silver_path, retail.SILVER_SCHEMA)

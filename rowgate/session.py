@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Clock used when a caller gives none; jobs take ``as_of`` so reruns are repeatable.
 DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -37,6 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder, which is chosen first if none is set."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint folder for one run's staged tables."""
     root = checkpoint_root(spark)
