@@ -1,62 +1,57 @@
-"""A Katz back-off language model, counted and evaluated over partitioned bigram tables.
+"""A Katz back-off language model over the full vocabulary, counted and evaluated in blocks.
 
 Tokens are lower-cased words and one end a text, which is also the context of a first word.
-The most frequent words (VOCABULARY) are predicted one by one; all rarer words share one
-class in the bigram tables, and a smoothed count over every word of the corpus then says
-which of them it is. Bigram counts are discounted by Good-Turing, and what a context saves
-goes to the bigrams it lacks in proportion to their unigram probability, normalised exactly.
-
-Word pairs of the texts are dealt to buckets by hash, in packed arrays. A bucket counts its
-pairs, and later sums their probabilities by text, so neither counts nor pairs ever meet in
-one task, and a pair found in every text costs one short entry a text.
+Bigram counts are discounted by Good-Turing, and what a context saves goes to the words that
+never followed it in proportion to their smoothed unigram probability, normalised exactly.
+
+Texts are kept in blocks of numbered words. A block asks for each of its different words and
+word pairs once, by 64-bit hash; the hashes are dealt to buckets, which add up what all
+blocks counted and answer each. So a pair found in every text costs one entry a block, and no
+table of words or pairs ever meets in one task.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.columns import byte_texts, stored
 from rowgate.llm.tokenfile import pack, unpack
-from rowgate.llm.words import count_words, frequent, sums_by_document, row_digest
 
-#: Words with a class of their own; pairs of classes fit 32 bits.
-VOCABULARY = 65_534
-END, RARE, FIRST = 0, 1, 2
-#: Tokens of the corpus in a bucket; set it by the memory of a task.
+#: What ends a text; no word holds a space. It is word 0 of every block.
+END = b" "
+#: Tokens of the corpus for each bucket; set it by the memory of a task.
 BUCKET_TOKENS = 2_000_000
+#: A block takes no more texts once it has so many tokens.
+BLOCK_TOKENS = 1_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX, _PAIR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(1), np.uint64(32)
 
 
 @dataclass
 class Backoff:
-    """What scoring needs besides the bigram counts; its size follows VOCABULARY alone."""
+    """The model's part for some contexts."""
 
-    unigram: np.ndarray  # probability of each class
     total: np.ndarray  # training bigrams of each context
     alpha: np.ndarray  # back-off weight of each context
+    halved: np.ndarray  # whether half a count comes off each pair, in place of Good-Turing
     discount: np.ndarray  # factor for counts 0 to DISCOUNTED + 1 (and above)
-    rule: np.ndarray  # by context: 0 Good-Turing, 1 half a count off each pair, 2 no discount
-
-    def kept(self, context: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The discounted share of each count."""
-        turing = self.discount[np.minimum(counts, DISCOUNTED + 1)]
-        half = (counts - 0.5) / np.maximum(counts, 1)
-        return np.choose(self.rule[context], [turing, half, np.ones(len(counts))])
 
-    def probability(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(class | class before) of pairs, from their own counts or else backed off."""
-        context, word = keys >> 16, keys & 0xFFFF
-        seen = counts * self.kept(context, counts) / np.maximum(self.total[context], 1)
-        return np.where(counts > 0, seen, self.alpha[context] * self.unigram[word])
+    def probability(self, context: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+        """P(word | context) of pairs, from their own counts or else backed off to ``unigram``."""
+        turing = counts * self.discount[np.minimum(counts, DISCOUNTED + 1)]
+        seen = np.where(self.halved[context], counts - 0.5, turing) / np.maximum(self.total[context], 1)
+        return np.where(counts > 0, seen, self.alpha[context] * unigram)
 
 
 def good_turing(numbers: np.ndarray) -> np.ndarray | None:
@@ -70,140 +65,151 @@ def good_turing(numbers: np.ndarray) -> np.ndarray | None:
     return np.concatenate([[1.0], factors, [1.0]]) if ((factors > 0) & (factors < 1)).all() else None
 
 
-def _pairs(docs: DataFrame, classes: dict[bytes, int], buckets: int) -> DataFrame:
-    """Packed word pairs of blocks of texts, one row for each block and bucket."""
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for number, batch in enumerate(batches):
-            block = (TaskContext.get().partitionId() << 32) + number
-            texts = byte_texts(batch.column(1))
-            held = batch.column(2).to_numpy(zero_copy_only=False)
-            words = [np.array([END, *[known.get(w, RARE) for w in t.lower().split()], END], np.uint64) for t in texts]
-            keys = np.concatenate([w[:-1] << np.uint64(16) | w[1:] for w in words])
-            doc = np.repeat(np.arange(len(words)), [len(w) - 1 for w in words])
-            bucket = (keys * _MIX >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket << np.uint64(32) | keys, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            # The block's first row also says which texts the others speak of.
-            names = [[row_digest(d, t) for d, t in zip(batch.column(0).to_pylist(), texts)]]
-            for k in np.flatnonzero(np.diff(ends)):
-                at = order[ends[k] : ends[k + 1]]
-                row = [k, block, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(doc[at] * 2 + held[doc[at]]), *names]
-                names = [[]]
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _DEALT)], schema=_DEALT)
-
-    return docs.mapInArrow(deal, _PAIRS)
-
-
-#: ``place`` is twice a text's place in its block, plus one for held-out texts.
-_PAIRS = "bucket int, block long, keys array<binary>, place array<binary>, digests array<long>"
-_DEALT = pa.schema(
-    [("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("place", pa.list_(pa.binary()))]
-    + [("digests", pa.list_(pa.int64()))]
-)
+def backoff(sums: np.ndarray, total: np.ndarray, numbers: np.ndarray, size: int) -> Backoff:
+    """The model of contexts seen ``total`` times, from their ``sums`` (see ``_context_sums``),
+    the corpus's ``numbers`` of pairs by count, and the unigrams' common divisor ``size``.
 
+    One share of the unigrams is for words never seen, so every context has some word to save for.
+    """
+    factors = good_turing(numbers)
+    discount = factors if factors is not None else np.ones(DISCOUNTED + 2)
+    saved = ((1 - discount[1:-1]) * np.arange(1, DISCOUNTED + 1)) @ sums[:DISCOUNTED]
+    pairs, followers = sums[DISCOUNTED:]
+    # A context whose counts are all large saves nothing by Good-Turing.
+    halved = saved <= 0
+    saved = np.where(halved, pairs / 2, saved)
+    alpha = np.where(total > 0, saved / np.maximum(total, 1) * size / (size - followers - pairs), 1.0)
+    return Backoff(total, alpha, halved, discount)
 
-def _count_bucket(table: pa.Table) -> pa.Table:
-    """Add to each row of a bucket the training count of each of its pairs in the bucket."""
-    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-    held = [unpack(p) & 1 == 1 for p in table["place"].to_pylist()]
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(place[~np.concatenate(held)], minlength=len(distinct))
-    ends = np.cumsum([0, *map(len, keys)])
-    each = [pack(counts[place[a:b]]) for a, b in zip(ends, ends[1:])]
-    empty = [[]] * (len(keys) - 1)
-    columns = {"counts": each, "types": [pack(np.diff(distinct, prepend=np.uint64(0))), *empty], "type_counts": [pack(counts), *empty]}
-    for name, column in columns.items():
-        table = table.append_column(name, pa.array(column, pa.list_(pa.binary())))
-    return table
 
+def _pack(values: np.ndarray) -> list[bytes]:
+    """Compressed 64-bit numbers."""
+    values = values.astype(np.uint64)
+    return pack(values & np.uint64(0xFFFFFFFF)) + pack(values >> _HALF)
 
-def _context_sums(unigram: np.ndarray):
-    """Per context: pairs with each count up to DISCOUNTED + 1, all pairs, their counts, and
-    their unigram probability."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((DISCOUNTED + 4, len(unigram)))
-        for batch in batches:
-            for types, type_counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys, counts = np.cumsum(unpack(types), dtype=np.uint64).astype(np.int64), unpack(type_counts)
-                keys, counts = keys[counts > 0], counts[counts > 0]
-                for r in range(1, DISCOUNTED + 2):
-                    sums[r - 1] += np.bincount(keys[counts == r] >> 16, minlength=len(unigram))
-                for k, weight in enumerate((None, counts, unigram[keys & 0xFFFF]), DISCOUNTED + 1):
-                    sums[k] += np.bincount(keys >> 16, weight, minlength=len(unigram))
-        seen = np.flatnonzero(sums[DISCOUNTED + 1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(s[seen]) for s in sums]], ["context", *_SUMS])
-
-    return add
-
-
-_SUMS = [f"s{k}" for k in range(DISCOUNTED + 4)]
-
-
-def fit_backoff(tables: DataFrame, unigram: np.ndarray) -> Backoff:
-    """Discounts and exactly normalised back-off weights from counted bigram tables."""
-    types = tables.filter(F.size("types") > 0).select("types", "type_counts")
-    schema = "context long, " + ", ".join(f"{s} double" for s in _SUMS)
-    rows = types.mapInArrow(_context_sums(unigram), schema).groupBy("context").agg(*[F.sum(s).alias(s) for s in _SUMS])
-    found = rows.toArrow()
-    sums = np.zeros((len(_SUMS), len(unigram)))
-    for k, name in enumerate(_SUMS):
-        sums[k, found["context"].to_numpy()] = found[name].to_numpy()
-    return backoff(sums, unigram)
-
-
-def backoff(sums: np.ndarray, unigram: np.ndarray) -> Backoff:
-    """The model that the contexts' sums (see ``_context_sums``) and unigrams give."""
-    numbers, pairs, total, covered = sums[: DISCOUNTED + 1], *sums[DISCOUNTED + 1 :]
-    factors = good_turing(numbers.sum(axis=1))
-    discount = factors if factors is not None else np.ones(DISCOUNTED + 2)
-    r = np.arange(1, DISCOUNTED + 1)
-    saved = ((1 - discount[1:-1]) * r) @ numbers[:-1]
-    # A context whose counts are all large saves nothing by Good-Turing; one that was followed
-    # by every class has nothing to save for.
-    rule = np.where(pairs >= (unigram > 0).sum(), 2, np.where(saved <= 0, 1, 0))
-    saved = np.choose(rule, [saved, pairs / 2, np.zeros(len(pairs))])
-    alpha = np.where(total > 0, saved / np.maximum(total, 1) / np.maximum(1 - covered, 1e-12), 1.0)
-    return Backoff(unigram, total, alpha, discount, rule)
+def _unpack(planes: list[bytes]) -> np.ndarray:
+    half = len(planes) // 2
+    return unpack(planes[:half]) | unpack(planes[half:]).astype(np.uint64) << _HALF
 
 
-def _score(shared) -> object:
-    """Sum each row's log10 probabilities by text."""
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The texts as blocks of numbered words, each text closed by word 0."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for row in batch.to_pylist():
-                keys = np.cumsum(unpack(row["keys"]), dtype=np.uint64).astype(np.int64)
-                logs = np.log10(shared.value.probability(keys, unpack(row["counts"])))
-                places = unpack(row["place"]) >> 1
-                sums = np.bincount(places, logs)
-                found = np.unique(places)
-                values = [row["block"], pack(found), sums[found].tobytes(), row["digests"]]
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _SCORED)], schema=_SCORED)
+            texts, at = byte_texts(batch.column(1)), 0
+            while at < batch.num_rows:
+                words: dict[bytes, int] = defaultdict(count().__next__)
+                end, tokens, begin = words[END], [], at
+                while at < batch.num_rows and len(tokens) < BLOCK_TOKENS:
+                    tokens += map(words.__getitem__, texts[at].lower().split())
+                    tokens.append(end)
+                    at += 1
+                hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+                ids, held = (batch.column(k)[begin:at].to_pylist() for k in (0, 2))
+                row = [next(numbers), len(tokens), ids, held, pack(np.array(tokens, np.uint32)), hashes.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _BLOCK)], schema=_BLOCK)
+
+    return docs.mapInArrow(number, "block long, size long, doc_ids array<long>, held array<boolean>, tokens array<binary>, hashes binary")
+
+
+_BLOCK = pa.schema(
+    [("block", pa.int64()), ("size", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
+    + [("tokens", pa.list_(pa.binary())), ("hashes", pa.binary())]
+)
+_ASKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))])
+_ASKED_SQL = "bucket int, block long, keys array<binary>, counts array<binary>"
+
+
+class Block:
+    """A block's words and pairs, and the order in which it asks for them."""
+
+    def __init__(self, row: dict) -> None:
+        self.block, self.doc_ids = row["block"], row["doc_ids"]
+        hashes = np.frombuffer(row["hashes"], np.uint64)
+        self.word = unpack(row["tokens"]).astype(np.int64)
+        self.doc = np.cumsum(self.word == 0) - (self.word == 0)
+        self.learnt = ~np.array(row["held"], bool)[self.doc]
+        self.words = len(hashes)
+        # The end of the text before is the context of a first word.
+        pairs = np.concatenate([[0], self.word[:-1]]) * self.words + self.word
+        types, self.pair = np.unique(pairs, return_inverse=True)
+        self.context, self.follower = np.divmod(types, self.words)
+        # The lowest bit tells pairs from words.
+        self.word_keys = hashes & ~_PAIR
+        self.keys = np.concatenate([self.word_keys, (hashes[self.context] * _MIX + hashes[self.follower]) | _PAIR])
+
+    def counts(self) -> np.ndarray:
+        """How often training texts of the block hold each of its words, then its pairs."""
+        words = np.bincount(self.word[self.learnt], minlength=self.words)
+        return np.concatenate([words, np.bincount(self.pair[self.learnt], minlength=len(self.context))])
+
+
+def _ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """A block's counts (one or more rows of them) by key, one table row for each bucket.
+    Buckets are ranges of keys, so answers in their order are in the order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.atleast_2d(counts)[:, order]
+    ends = np.searchsorted((keys >> _HALF) * np.uint64(buckets) >> _HALF, np.arange(buckets + 1, dtype=np.uint64))
+    rows = [
+        (k, block, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[:, a:b].ravel()))
+        for k, (a, b) in enumerate(zip(ends, ends[1:]))
+        if b > a
+    ]
+    return pa.table([pa.array(column, f.type) for column, f in zip(zip(*rows), _ASKED)], schema=_ASKED)
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Add up the counts of each key in a bucket and give every block the sums of its keys.
+
+    ``first`` marks each key for one block only. ``numbers``, in one row of the bucket, are
+    the words' tokens, the different words, and the pairs with each count up to DISCOUNTED + 1.
+    """
+    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(c).reshape(-1, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)], axis=1)
+    distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = np.stack([np.bincount(place, row) for row in counts]).astype(np.int64)
+    marked = np.zeros(len(place), bool)
+    marked[first] = True
+    ends = np.cumsum([0, *map(len, keys)])
+    paired = distinct & _PAIR == 1
+    words, pairs = sums[0, ~paired], np.bincount(np.minimum(sums[0, paired], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    numbers = [int(words.sum()), int((words > 0).sum()), *pairs[1 : DISCOUNTED + 2].tolist()]
+    columns = {
+        "sums": pa.array([_pack(sums[:, place[a:b]].ravel()) for a, b in zip(ends, ends[1:])], pa.list_(pa.binary())),
+        "first": pa.array([np.packbits(marked[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+        "numbers": pa.array([numbers, *[None] * (len(keys) - 1)], pa.list_(pa.int64())),
+    }
+    return pa.table({"block": table["block"], "bucket": table["bucket"], "size": pa.array(np.diff(ends), pa.int64()), **columns})
 
-    return score
 
+_ANSWERED = "block long, bucket int, size long, sums array<binary>, first binary, numbers array<long>"
 
-_SCORED = pa.schema(
-    [("block", pa.int64()), ("places", pa.list_(pa.binary())), ("sums", pa.binary())]
-    + [("digests", pa.list_(pa.int64()))]
-)
+
+def _sums(keys: np.ndarray, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The answered sums (rows of them) and marks of a block's keys."""
+    answers = sorted(answers, key=lambda a: a["bucket"])
+    order = np.argsort(keys, kind="stable")
+    found = np.concatenate([_unpack(a["sums"]).astype(np.int64).reshape(-1, a["size"]) for a in answers], axis=1)
+    first = np.concatenate([np.unpackbits(np.frombuffer(a["first"], np.uint8), count=a["size"]) for a in answers])
+    sums, marks = np.empty_like(found), np.empty(len(keys), bool)
+    sums[:, order], marks[order] = found, first
+    return sums, marks
 
 
-def _add_block(table: pa.Table) -> pa.Table:
-    """Add up what the buckets say of the texts of one block."""
-    digests = table["digests"].combine_chunks().flatten()
-    logs = np.zeros(len(digests))
-    for places, sums in zip(table["places"].to_pylist(), table["sums"].to_pylist()):
-        logs[unpack(places)] += np.frombuffer(sums)
-    return pa.table({"digest": digests, "logs": logs})
+def _context_sums(block: Block, counts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Of each word as a context: pairs with each count up to DISCOUNTED, all pairs, and their
+    followers' tokens; over the training pairs marked for this block."""
+    own = np.flatnonzero(marks[block.words :] & (counts[block.words :] > 0))
+    context, times, tokens = block.context[own], counts[block.words :][own], counts[block.follower[own]]
+    parts = [np.bincount(context[times == r], minlength=block.words) for r in range(1, DISCOUNTED + 1)]
+    return np.stack([*parts, *[np.bincount(context, weight, minlength=block.words) for weight in (None, tokens)]])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text.
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; the model learns from the rows where
     that is false (all rows are scored). ``score`` is the log10 probability of the text with
@@ -211,46 +217,42 @@ def score_texts(docs: DataFrame) -> DataFrame:
     seen in training. NULL and empty texts consist of their end alone. Without any training
     row every token is unseen. Repeated rows stay repeated.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    words = stored(count_words(docs.filter("not held_out"), lower=True), "word-counts")
-    texts, all_texts = docs.agg(F.count_if(~F.col("held_out")), F.count("*")).first()
-    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = n + texts, v + (texts > 0)
-    listed = frequent(words, VOCABULARY)
-    top = words.filter(listed).toArrow()
-    classes = {word: k for k, word in enumerate(top["word"].to_pylist(), FIRST)}
-    rare_n, rare_v = n - sum(top["n"].to_pylist()), v - len(top)
-    counts = np.array([texts, rare_n, *top["n"].to_pylist()], np.float64)
-    unigram = (counts + 1) / (counts + 1).sum()
-
-    buckets = -(-int(tokens * max(1.0, all_texts / max(texts, 1)) + 1) // BUCKET_TOKENS)
-    pairs = _pairs(docs, classes, buckets)
-    fields = ", counts array<binary>, types array<binary>, type_counts array<binary>"
-    tables = stored(pairs.groupBy("bucket").applyInArrow(_count_bucket, _PAIRS + fields), "bigrams")
-    shared = docs.sparkSession.sparkContext.broadcast(fit_backoff(tables, unigram))
-    schema = "block long, places array<binary>, sums binary, digests array<long>"
-    scored = tables.select("block", "keys", "counts", "place", "digests").mapInArrow(_score(shared), schema)
-    by_text = scored.groupBy("block").applyInArrow(_add_block, "digest long, logs double")
-    by_text = by_text.groupBy("digest").agg(F.avg("logs").alias("logs"))
-
-    valued = words.withColumns(
-        {
-            "log_count": F.log10(F.col("n") + 1),
-            "known": F.lit(1.0),
-            "own": F.when(listed, 1.0).otherwise(0.0),
-            "rare_log": F.when(listed, 0.0).otherwise(F.log10(F.col("n") + 1)),
-        }
-    )
-    sums = sums_by_document(docs, valued, ["log_count", "known", "own", "rare_log"], lower=True)
-    n_tokens = F.col("n_words") + 1
-    end_log = float(np.log10(texts + 1))
-    rare = (F.col("n_words") - F.round("own")) * F.lit(float(np.log10(rare_n + rare_v + 1)))
-    joined = sums.join(by_text, "digest")
-    return joined.select(
-        "doc_id",
-        n_tokens.alias("n_tokens"),
-        (F.round("known").cast("long") + int(texts > 0)).alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("log_count") + end_log - n_tokens * F.lit(float(np.log10(tokens + distinct + 1)))).alias("base_score"),
-        (F.col("logs") + F.col("rare_log") - rare).alias("score"),
-    )
+    blocks = stored(_blocks(docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)))), "text-blocks")
+    buckets = (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS + 1
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = Block(batch.slice(k, 1).to_pylist()[0])
+                yield from _ask(block.block, block.keys, block.counts(), buckets).to_batches()
+
+    asked = blocks.mapInArrow(ask_counts, _ASKED_SQL)
+    counted = stored(asked.groupBy("bucket").applyInArrow(_answer, _ANSWERED), "bigram-counts")
+    totals = counted.agg(*[F.coalesce(F.sum(F.col("numbers")[k]), F.lit(0)) for k in range(DISCOUNTED + 3)]).first()
+    tokens, numbers = totals[0], np.array(totals[2:], np.float64)
+    size = tokens + totals[1] + 1
+
+    def ask_contexts(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows.to_pylist()[0])
+        (counts,), marks = _sums(block.keys, answers.to_pylist())
+        return _ask(block.block, block.word_keys, _context_sums(block, counts, marks), buckets)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = Block(rows.to_pylist()[0]), answers.to_pylist()
+        (counts,), _ = _sums(block.keys, [a for a in answers if not a["contexts"]])
+        contexts, _ = _sums(block.word_keys, [a for a in answers if a["contexts"]])
+        words, pairs = counts[: block.words], counts[block.words :]
+        model = backoff(contexts, words, numbers, size)
+        logs = np.log10(model.probability(block.context, pairs, (words[block.follower] + 1) / size))
+        base = np.log10((words + 1) / size)
+        columns = [np.bincount(block.doc), np.bincount(block.doc, words[block.word] > 0).astype(np.int64)]
+        columns += [np.full(len(block.doc_ids), tokens), np.bincount(block.doc, base[block.word]), np.bincount(block.doc, logs[block.pair])]
+        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.table([pa.array(block.doc_ids, pa.int64()), *map(pa.array, columns)], names)
+
+    by_block, answers = blocks.groupBy("block"), counted.drop("numbers")
+    asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask_contexts, _ASKED_SQL)
+    contexts = asked.groupBy("bucket").applyInArrow(_answer, _ANSWERED).drop("numbers")
+    both = answers.withColumn("contexts", F.lit(False)).unionByName(contexts.withColumn("contexts", F.lit(True)))
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return by_block.cogroup(both.groupBy("block")).applyInArrow(score, schema)

@@ -201,7 +201,7 @@ def test_edited_copies_take_from_the_next_document(spark, tmp_path):
 
 
 def test_katz_is_normalised_and_scores(docs, empty, monkeypatch):
-    monkeypatch.setattr(katz, "VOCABULARY", 12)
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 500)
     held = docs.withColumn("held_out", F.col("doc_id") % 7 == 2)
     rows = katz.score_texts(held).collect()
     seen = Counter(w for r in ROWS if r[0] is None or r[0] % 7 != 2 for w in [*words(r[1]), b" end"])
@@ -212,18 +212,30 @@ def test_katz_is_normalised_and_scores(docs, empty, monkeypatch):
     assert katz.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_pairs_are_counted_once_a_block():
+    texts = ["same pair"] * 5000
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in (katz.END, b"same", b"pair")], np.uint64).tobytes()
+    row = {"doc_ids": list(range(5000)), "held": [False] * 5000, "tokens": tokenfile.pack(np.array([1, 2, 0] * len(texts))), "hashes": hashes}
+    blocks = [katz.Block(row | {"block": k}) for k in range(2)]
+    assert all(len(b.keys) == 6 and b.counts().tolist() == [5000] * 6 for b in blocks)
+
+
 def test_backoff_weights_complete_each_context():
     counts = defaultdict(int, {(0, 1): 9, (0, 2): 7, (1, 0): 1, (1, 2): 2, (2, 0): 8, (2, 1): 1, (2, 2): 3})
-    unigram = np.array([0.3, 0.3, 0.4])
-    sums = np.zeros((katz.DISCOUNTED + 4, 3))
+    tokens = np.array([16, 3, 12])
+    size = int(tokens.sum()) + 3 + 1
+    # The last word was never seen, neither as a word nor as a context.
+    unigram = np.array([*(tokens + 1), 1]) / size
+    sums = np.zeros((katz.DISCOUNTED + 2, 4))
     for (a, b), n in counts.items():
-        if n <= katz.DISCOUNTED + 1:
+        if n <= katz.DISCOUNTED:
             sums[n - 1, a] += 1
-        sums[katz.DISCOUNTED + 1 :, a] += (1, n, unigram[b])
-    model = katz.backoff(sums, unigram)
-    for a in range(3):
-        keys, own = np.array([a << 16 | b for b in range(3)]), np.array([counts[a, b] for b in range(3)])
-        assert math.isclose(model.probability(keys, own).sum(), 1.0)
+        sums[katz.DISCOUNTED :, a] += (1, tokens[b])
+    for numbers in (np.zeros(6), np.array([100, 40, 22, 14, 10, 7])):
+        model = katz.backoff(sums, np.array([*tokens, 0]), numbers, size)
+        for a in range(4):
+            own = np.array([counts[a, b] for b in range(4)])
+            assert math.isclose(model.probability(np.full(4, a), own, unigram).sum(), 1.0)
 
 
 def test_page_layout(spark):
