@@ -212,6 +212,24 @@ def test_katz_is_normalised_and_scores(docs, empty, monkeypatch):
     assert katz.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_every_word_has_bigram_counts_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 20_000)
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 9_000)
+    # More different words than 16 bits number, each seen twice after its own neighbour.
+    texts = [" ".join(f"w{k}" for k in range(at, at + 100)) for at in range(0, 70_000, 100)] * 2
+    rows = [(k, text, False) for k, text in enumerate(texts)] + [(-1, "w69950 w69951 w3 new", True)]
+    found = {r.doc_id: r.score for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)).collect()}
+    # All pairs have count 2, so each gives up half a count; a text's first word follows 1400 ends.
+    size, ends = 140_000 + 1400 + 70_001 + 1, 1400
+    inner = math.log10(1.5 / 2)
+    for k in range(0, 1400, 77):
+        assert math.isclose(found[k], math.log10(1.5 / ends) + 100 * inner, rel_tol=1e-9)
+    spare = math.log10(0.25 * size / (size - 3))
+    begun = math.log10(350 / ends * size / (size - 700 * 3) * 3 / size)
+    unseen, end = math.log10(1 / size), math.log10((ends + 1) / size)
+    assert math.isclose(found[-1], begun + inner + spare + math.log10(3 / size) + spare + unseen + end, rel_tol=1e-9)
+
+
 def test_pairs_are_counted_once_a_block():
     texts = ["same pair"] * 5000
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in (katz.END, b"same", b"pair")], np.uint64).tobytes()
