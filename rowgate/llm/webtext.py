@@ -28,9 +28,10 @@ IMPLIED |= dict.fromkeys(_CELLS, (_CELLS | {"caption"}, {"table"}))
 IMPLIED["tr"] = (_CELLS | {"tr", "caption", "colgroup"}, {"table"})
 IMPLIED |= dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr"}, {"table"}))
 _HEAD = set("base link meta noscript script style template title head html".split())
-_ATTRIBUTES = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+#: Quotes count only where a value begins; elsewhere they are characters like any other.
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-_NAME, _STOP, _GAPS = re.compile(r"/?[a-zA-Z][^\s/>]*"), re.compile("[>\"']"), re.compile(r"[ \t\n\r\f]+")
+_NAME, _GAPS = re.compile(r"/?[a-zA-Z][^\s/>]*"), re.compile(r"[ \t\n\r\f]+")
 #: Table columns wider than this are not padded, so one long cell cannot swell a table.
 PADDED = 60
 
@@ -46,14 +47,15 @@ class Element:
         return self.tag in UNSEEN or "hidden" in own or own.get("aria-hidden") == "true" or bool(_HIDDEN.search(own.get("style", "")))
 
 
-def _tag_end(page: str, at: int) -> int:
-    """Where a tag that began before ``at`` ends; quoted values may hold any character."""
-    while stop := _STOP.search(page, at):
-        if stop[0] == ">":
-            return stop.start()
-        close = page.find(stop[0], stop.end())
-        at = close + 1 if close >= 0 else stop.end()
-    return len(page)
+def _tag_rest(page: str, at: int) -> tuple[dict[str, str], int]:
+    """The attributes of a tag whose name ended before ``at``, and where the tag ends."""
+    attributes = {}
+    while found := _ATTRIBUTE.match(page, at):
+        name, value = found.groups("")
+        attributes[name.lower()] = unescape(value.strip("\"'"))
+        at = found.end()
+    end = page.find(">", at)
+    return attributes, end if end >= 0 else len(page)
 
 
 def parse(page: str) -> Element:
@@ -84,7 +86,7 @@ def parse(page: str) -> Element:
             opened[-1].children.append("<")
             at = start + 1
         else:
-            end, tag = _tag_end(page, name.end()), name[0].lower()
+            (attributes, end), tag = _tag_rest(page, name.end()), name[0].lower()
             at = end + 1
             if tag[0] == "/":
                 tag = tag[1:]
@@ -96,8 +98,6 @@ def parse(page: str) -> Element:
                 close(*IMPLIED[tag])
             elif tag in BLOCKS:
                 close({"p"}, _CELLS | {"table", "button"})
-            given = page[name.end() : end]
-            attributes = {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTES.findall(given)} if given.strip(" /") else {}
             if tag in ("html", "body") and len(opened) == 1 and tag == "html":
                 root.attributes |= attributes
                 continue
@@ -108,7 +108,7 @@ def parse(page: str) -> Element:
                 stop = over.start() if over else len(page)
                 if tag == "textarea":
                     element.children.append(unescape(page[at:stop]))
-                at = _tag_end(page, stop) + 1
+                at = _tag_rest(page, stop)[1] + 1
             elif tag not in VOID:
                 opened.append(element)
     if at < len(page):

@@ -264,6 +264,12 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in webtext.extract_text(pages).collect()} == {1: text, 2: "", 3: "<", None: "x"}
 
 
+def test_stray_quotes_hide_no_text():
+    # Made-up pages with deliberately misplaced quotes.
+    for tag in ('<a href="x"">', "<a title=don't>", '<a "x>', '<a href=x="y>', '<a title="a > b" href=\'>\'>'):
+        assert webtext.render(webtext.parse(f'{tag}one</a> two <b class="c">three</b> it\'s')) == "one two three it's"
+
+
 def test_transcripts(spark):
     # Invented chats between a made-up customer and a helper.
     chats = [f"User: question {k}?\nAssistant: answer {k}.\nIt has two lines.\nUser: thanks" for k in range(20)]
