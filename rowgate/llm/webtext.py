@@ -14,7 +14,9 @@ from rowgate.llm.columns import str_texts
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = set("script style textarea title noscript iframe noembed noframes xmp".split())
-UNSEEN = set("head script style title noscript template iframe noembed noframes datalist object svg math".split())
+UNSEEN = set("head script style title noscript template iframe noembed noframes datalist object annotation annotation-xml".split())
+#: Parts of an SVG drawing that are not drawn where they stand.
+UNDRAWN = set("defs desc metadata symbol clippath mask marker pattern".split())
 #: Blocks, with the line breaks around them: 2 leaves an empty line.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption figure footer form header hgroup html legend li main nav option search section summary tr optgroup".split(), 1)
 BLOCKS |= dict.fromkeys("blockquote dl h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split(), 2)
@@ -44,7 +46,13 @@ class Element:
 
     def hidden(self) -> bool:
         own = self.attributes
-        return self.tag in UNSEEN or "hidden" in own or own.get("aria-hidden") == "true" or bool(_HIDDEN.search(own.get("style", "")))
+        return self.tag in UNSEEN or "hidden" in own or bool(_HIDDEN.search(own.get("style", "")))
+
+    def shown(self) -> list:
+        """The children, without the second copy of a formula that KaTeX wrote twice: its
+        drawn copy, whose parts are not in reading order."""
+        kinds = [c.attributes.get("class") if isinstance(c, Element) else None for c in self.children] if self.attributes.get("class") == "katex" else []
+        return [c for c, kind in zip(self.children, kinds) if kind != "katex-html"] if "katex-mathml" in kinds else self.children
 
 
 def _tag_rest(page: str, at: int) -> tuple[dict[str, str], int]:
@@ -58,17 +66,21 @@ def _tag_rest(page: str, at: int) -> tuple[dict[str, str], int]:
     return attributes, end if end >= 0 else len(page)
 
 
+def _within(opened: list[Element], *tags: str) -> bool:
+    return any(e.tag in tags for e in opened)
+
+
 def parse(page: str) -> Element:
     """The page's element tree. Start tags end what they imply to be over; end tags without
     a start are dropped; whatever is open at the end of the page ends there."""
     root = Element("html", {})
     opened, at = [root], 0
 
-    def close(tags: set[str], beyond: set[str]) -> None:
+    def close(tags: set[str], beyond: set[str], once: bool = False) -> None:
         for depth in range(len(opened) - 1, 0, -1):
             if opened[depth].tag in tags:
                 del opened[depth:]
-                tags = tags - {"p"}
+                tags = set() if once else tags - {"p"}
             elif opened[depth].tag in beyond:
                 return
 
@@ -90,7 +102,7 @@ def parse(page: str) -> Element:
             at = end + 1
             if tag[0] == "/":
                 tag = tag[1:]
-                close({tag}, set() if tag == "table" else {"table"} if tag in IMPLIED else _CELLS | {"table"})
+                close({tag}, set() if tag == "table" else {"table"} if tag in IMPLIED else _CELLS | {"table"}, once=True)
                 continue
             if tag not in _HEAD:
                 close({"head"}, set())
@@ -109,7 +121,7 @@ def parse(page: str) -> Element:
                 if tag == "textarea":
                     element.children.append(unescape(page[at:stop]))
                 at = _tag_rest(page, stop)[1] + 1
-            elif tag not in VOID:
+            elif tag not in VOID and not (page[end - 1] == "/" and _within(opened, "svg", "math")):
                 opened.append(element)
     if at < len(page):
         opened[-1].children.append(unescape(page[at:]))
@@ -192,7 +204,9 @@ def render(root: Element) -> str:
         elif child.tag in ("img", "input"):
             if not child.hidden() and child.attributes.get("type") != "hidden":
                 flow.text(child.attributes.get("alt") or (child.attributes.get("value") or "" if child.tag == "input" else ""))
-        elif not child.hidden():
+        elif not child.hidden() and not (child.tag in UNDRAWN and _within(opened, "svg")):
+            if child.tag == "text" and _within(opened, "svg"):
+                flow.text(" ")  # labels stand apart
             if child.tag in BLOCKS:
                 flow.end_line(1 if lists and child.tag in ("ul", "ol", "menu") else BLOCKS[child.tag])
             if child.tag in ("ul", "ol", "menu"):
@@ -208,7 +222,7 @@ def render(root: Element) -> str:
             elif child.tag in _CELLS and tables:
                 flows.append(Flow())
             opened.append(child)
-            walk.append(iter(child.children))
+            walk.append(iter(child.shown()))
     flows[0].end_line()
     return "\n".join(flows[0].lines)
 
@@ -238,8 +252,8 @@ def _leave(element: Element, flows: list[Flow], tables: list, lists: list) -> No
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): the visible text of every page of columns page_id, url, html.
 
-    Scripts, styles, the head and hidden elements are left out; all other text is kept, menus
-    and footers included. NULL and empty pages, and pages without visible text, give ''.
+    Scripts, styles, the head and hidden elements are left out; all other text is kept, menus,
+    footers, formulas and labels of drawings included. NULL and empty pages, and pages without visible text, give ''.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -270,6 +270,15 @@ def test_stray_quotes_hide_no_text():
         assert webtext.render(webtext.parse(f'{tag}one</a> two <b class="c">three</b> it\'s')) == "one two three it's"
 
 
+def test_formulas_and_drawings_are_visible():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow><annotation>a+b</annotation></semantics></math>"
+    drawn = '<span class="katex-html" aria-hidden="true"><span>a</span><span>+</span><span>b</span></span>'
+    for copies in (formula, drawn, f'<span class="katex-mathml">{formula}</span>{drawn}'):
+        assert webtext.render(webtext.parse(f'<p>so <span class="katex">{copies}</span> is')) == "so a+b is"
+    chart = '<svg><defs/><desc>no</desc><path d="M0"/><text x="1">May</text><text>June</text></svg>'
+    assert webtext.render(webtext.parse(f'<p>{chart} <i aria-hidden="true">seen</i>')) == "May June seen"
+
+
 def test_transcripts(spark):
     # Invented chats between a made-up customer and a helper.
     chats = [f"User: question {k}?\nAssistant: answer {k}.\nIt has two lines.\nUser: thanks" for k in range(20)]
