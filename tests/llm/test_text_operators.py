@@ -179,6 +179,18 @@ def test_edited_items_are_found():
     assert all(text == item and edits <= 8 for (text, item), (edits, _) in found.items())
     assert len(found) >= 54
 
+def test_items_without_a_space_before_them_are_found():
+    random = np.random.default_rng(3)
+    # Invented texts: random Chinese and Thai characters, and short items in quotes and brackets.
+    chinese, thai = ("".join(map(chr, random.integers(low, high, 90))) for low, high in ((0x4E00, 0x9000), (0x0E01, 0x0E2E)))
+    short = ["which river is long?", "name the largest moon of saturn now", "how many whole apples are left in the basket after lunch today?  yes"]
+    texts = [decontam.normal(t) for t in (chinese, thai, *short)]
+    items = decontam.Items.build({text: [k] for k, text in enumerate(texts)})
+    for before, after in (("\u4e2d\u6587", "\u5b57"), ('so "', '"'), ("(", ")"), ("said \u201c", "\u201d"), ("\u00ab", "\u00bb"), ('("', '")')):
+        found = decontam.find_items([before + text + after for text in texts], items, 0.8)
+        assert {pair: edits for pair, (edits, _) in found.items()} == {(k, k): 0 for k in range(len(texts))}
+
+
 def test_fingerprints(docs, empty):
     ranks = sdigest.entropy_ranks(docs)
     texts = [(r[1] or "").encode() for r in ROWS]
