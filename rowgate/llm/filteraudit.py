@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -81,18 +81,9 @@ def audit_orders(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     filter; ``good_lost`` and ``toxic_lost`` are those among the removed. ``shapley`` sums
     what the filter removes over all orders. A part without documents has no rows.
     """
-    orders = list(permutations(names))
-    order_bits = F.array(*[F.array(*[F.lit(1 << names.index(name)) for name in order]) for order in orders])
-    labels = F.array(
-        *[
-            F.struct(
-                F.lit("".join(order)).alias("filter_order"), F.lit(k + 1).alias("step"), F.lit(names.index(name)).alias("filter")
-            )
-            for order in orders
-            for k, name in enumerate(order)
-        ]
-    )
-    folded = cells.select("part", F.flatten(F.transform(order_bits, _steps)).alias("steps"))
+    orders = ["".join(order) for order in permutations(names)]
+    bits = ",".join("array({})".format(",".join(str(1 << names.index(name)) for name in order)) for order in orders)
+    folded = cells.select("part", F.flatten(F.transform(F.expr(f"array({bits})"), _steps)).alias("steps"))
     # A part has at most one cell for each set of filters, so this list is short.
     listed = folded.groupBy("part").agg(F.collect_list("steps").alias("cells"))
 
@@ -101,16 +92,12 @@ def audit_orders(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
     rest = F.slice("cells", F.lit(2), F.size("cells"))
     merged = F.aggregate(rest, F.col("cells")[0], lambda a, b: F.zip_with(a, b, add))
-    steps = listed.select("part", F.arrays_zip(labels.alias("label"), merged.alias("counts")).alias("steps"))
-
-    def removed_by(filter_index: int) -> Column:
-        own = F.filter("steps", lambda s: s["label"]["filter"] == filter_index)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda total, s: total + s["counts"]["removed"])
-
-    shares = F.array(*[removed_by(k) for k in range(len(names))])
-    rows = steps.select("part", shares.alias("shares"), F.explode("steps").alias("row"))
-    shapley = F.col("shares")[F.col("row.label.filter")].alias("shapley")
-    return rows.select("part", "row.label.filter_order", "row.label.step", "row.counts.*", shapley)
+    rows = listed.select("part", F.posexplode(merged).alias("place", "counts"))
+    order = F.split(F.lit(",".join(orders)), ",")[F.expr(f"place div {len(names)}").cast("int")]
+    step = (F.col("place") % len(names) + 1).cast("int")
+    steps = rows.select("part", order.alias("filter_order"), step.alias("step"), "counts.*")
+    own = Window.partitionBy("part", F.substring("filter_order", F.col("step"), F.lit(1)))
+    return steps.withColumn("shapley", F.sum("removed").over(own))
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:

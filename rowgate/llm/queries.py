@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontam, katz, mixing, quality, sdigest, simhash, tokencount, tokenfile, webtext
+from rowgate.llm import decontam, filteraudit, katz, linededup, mixing, quality, sdigest, simhash, tokencount, tokenfile, webtext
 from rowgate.llm.columns import byte_texts, str_texts, stored
 from rowgate.session import scratch_path, table_path
 
@@ -170,3 +170,14 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", _share(7, 2).alias("held_out"))
     scored = katz.score_texts(docs)
     return scored.select("doc_id", _share(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines, how many of them went as copies, and the digest of the rest."""
+    kept = linededup.drop_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in each order in which they can run."""
+    return filteraudit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
