@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontam, filteraudit, katz, linededup, mixing, quality, sdigest, simhash, tokencount, tokenfile, webtext
+from rowgate.llm import decontam, filteraudit, katz, linededup, mixing, quality, sdigest, simhash, tokenalign, tokencount, tokenfile, webtext
 from rowgate.llm.columns import byte_texts, str_texts, stored
 from rowgate.session import scratch_path, table_path
 
@@ -181,3 +181,9 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each source, in each order in which they can run."""
     return filteraudit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in each document."""
+    docs = _table(spark, folder, "documents")
+    return tokenalign.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
