@@ -17,8 +17,10 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -29,8 +31,12 @@ from rowgate.llm.columns import str_texts, stored
 
 #: Text characters after which a block closes; a longer document is a block of its own.
 BLOCK_CHARS = 8_000_000
+#: Chunks whose ids a Python worker remembers; then it drops the half learned last.
+HELD_CHUNKS = 800_000
 
-_CHUNKS = re.compile(" +[^ ]*")
+#: White space as byte-level tokenizers take it.
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+_CHUNKS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _BLOCK = pa.schema(
     [("block", pa.int64()), ("doc_ids", pa.list_(pa.int64()))]
@@ -43,54 +49,83 @@ _BLOCK_SQL = (
 )
 
 
-class PieceEncoder:
-    """Ids of whole texts from a sentence-piece model, encoding each chunk once.
+class TwinEncoder:
+    """Ids of whole texts from a byte-level BPE and a sentence-piece model, encoding each chunk once.
 
-    A chunk is a run of spaces with the characters up to the next space. No piece goes on
-    after a space inside it, so chunks are encoded apart.
+    A chunk is a run of white space with the characters up to the next one. No token of either
+    goes on from other characters to white space, so chunks are encoded apart. Special strings
+    inside texts are plain text.
     """
 
-    def __init__(self, model_file: str) -> None:
+    def __init__(self, byte_file: str, piece_file: str) -> None:
         import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
-        #: The bytes of text behind each id.
+        encoder = tokenfile.Encoder(byte_file)
+        self.first, self.a_sizes = encoder.tokenizer, encoder.sizes
+        self.first.encode_special_tokens = True
+        self.second = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
+        #: The bytes of text behind each id of the second.
         self.bytes = [
-            bytes([int(p[3:5], 16)]) if self.model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)
+            bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)
         ]
-        self.sizes = np.array([len(b) for b in self.bytes])
-        self.space = self.model.piece_to_id("▁")
-        self.held: dict[str, bytes | None] = {}
+        self.b_sizes = np.array([len(b) for b in self.bytes])
+        #: White space for which the rule about chunks does not hold.
+        self.joining = {c for p in pieces if len(p) > 1 for c in p if c.isspace()}
+        self.held: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of a text with a space before it, or None if one tokenizer changes the text."""
+        a = np.array(self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, "<u4")
+        ids, raw = self.second.encode(text, num_threads=1), (" " + text).encode()
+        same = self.a_sizes[a].sum() == len(raw) and b"".join([self.bytes[k] for k in ids]) == raw
+        return (a, np.array(ids, "<u4")) if same else None
 
     def _learn(self, chunks: list[str]) -> None:
-        # The model puts a space before each text that is not empty.
-        for chunk, ids in zip(chunks, self.model.encode([c[1:] for c in chunks], num_threads=1)):
-            ids = ids or [self.space]
-            same = b"".join([self.bytes[k] for k in ids]) == chunk.encode()
-            self.held[chunk] = np.array(ids, "<u4").tobytes() if same else None
-
-    def encode(self, spaced: str) -> bytes | None:
-        """The ids of a text that begins with a space, as little-endian unsigned 32-bit
-        integers, or None if its pieces do not give the text back."""
-        chunks, held = _CHUNKS.findall(spaced), self.held
-        new = {c for c in chunks if c not in held}
-        if new:
-            if len(held) > tokenfile.HELD_PIECES:
-                held.clear()
-                new = set(chunks)
-            self._learn(list(new))
-        found = [held[c] for c in chunks]
-        return None if None in found else b"".join(found)
+        """Remember the ids of new chunks, encoded as one text after a letter and told apart by size."""
+        found = self._encode("a" + "".join(chunks))
+        if found is None:
+            if len(chunks) == 1:
+                self.held[chunks[0]] = None
+            else:
+                for chunk in chunks:
+                    self._learn([chunk])
+            return
+        ends = np.cumsum([2] + [len(c.encode()) for c in chunks])
+        parts = []
+        for ids, sizes in zip(found, (self.a_sizes, self.b_sizes)):
+            cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
+            raw = ids.tobytes()
+            parts.append([raw[a:b] for a, b in zip(cuts, cuts[1:])])
+        self.held.update(zip(chunks, zip(*parts)))
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """What ``_encode`` gives, for a text that is not empty."""
+        if any(c in text for c in self.joining):
+            return self._encode(text)
+        chunks, held = _CHUNKS.findall(" " + text), self.held
+        try:
+            found = [held[c] for c in chunks]
+        except KeyError:
+            if len(held) > HELD_CHUNKS:
+                # Chunks learned early are mostly the frequent ones.
+                held = self.held = dict(islice(held.items(), HELD_CHUNKS // 2))
+            new = {c for c in chunks if c not in held}
+            blank = {c for c in new if c[-1] in _SPACES}
+            self._learn(list(new - blank))
+            for chunk in blank:
+                self._learn([chunk])
+            found = [held[c] for c in chunks]
+        if None in found:
+            return None
+        a, b = zip(*found)
+        return np.frombuffer(b"".join(a), "<u4"), np.frombuffer(b"".join(b), "<u4")
 
 
 @cache
-def encoders(byte_file: str, piece_file: str) -> tuple[tokenfile.Encoder, PieceEncoder]:
-    """The two encoders of a Python worker; special strings inside texts are plain text."""
-    first = tokenfile.Encoder(byte_file)
-    first.tokenizer.encode_special_tokens = True
-    first.special = []
-    return first, PieceEncoder(piece_file)
+def encoder(byte_file: str, piece_file: str) -> TwinEncoder:
+    """One encoder for all tasks of a Python worker, so that common chunks stay known."""
+    return TwinEncoder(byte_file, piece_file)
 
 
 def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,19 +133,22 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     one: the places of both tokens of each overlap, and whether both end there."""
     a, b = memoryview(a_ends), memoryview(b_ends)
     a_raw, b_raw, wide, size = a_ends.tobytes(), b_ends.tobytes(), a_ends.itemsize, len(a_ends)
+    number = int.from_bytes
     starts: list[int] = []
     shifts: list[int] = []
     widths: list[int] = []
     i, shift = 0, 0
     while i < size:
-        at, width, grows = i, 1, True
-        while width and i < size:
+        at, width, ahead = i, 4, shift * wide
+        while i < size:
             low, high = i * wide, (i + width) * wide
-            if a_raw[low:high] == b_raw[low + shift * wide : high + shift * wide]:
-                i += width
-                width = 2 * width if grows else width // 2
-            else:
-                width, grows = width // 2, False
+            differs = number(a_raw[low:high], "little") ^ number(b_raw[low + ahead : high + ahead], "little")
+            if differs:
+                # The lowest bit that differs lies in the first offset that does.
+                i += ((differs & -differs).bit_length() - 1) // (8 * wide)
+                break
+            i += width
+            width *= 2
         i = min(i, size)
         if i > at:
             starts.append(at)
@@ -139,39 +177,39 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 @cache
-def _id_texts(size: int) -> list[str]:
-    return [f"{k}{sign}" for sign in ",|;" for k in range(size)]
+def _id_texts(size: int) -> np.ndarray:
+    return np.array([f"{k}{sign}" for sign in ",|;" for k in range(size)], "S")
 
 
-def group_text(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, ends: np.ndarray, size: int) -> str:
+def group_text(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, ends: np.ndarray, size: int) -> bytes:
     """The groups between common ends as text: ``a1,a2|b1;a3|b2,b3`` with ids below ``size``."""
     a_last, b_last = left[ends], right[ends]
     # A group's ids of A come before its ids of B, so each place moves by the other's ids.
-    a_group = np.repeat(np.arange(len(a_last)), np.diff(a_last, prepend=-1))
-    b_group = np.repeat(np.arange(len(b_last)), np.diff(b_last, prepend=-1))
-    codes = np.empty(len(a) + len(b), np.int64)
+    a_moved = np.repeat(np.concatenate([[0], b_last[:-1] + 1]), np.diff(a_last, prepend=-1))
+    b_moved = np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
     a_codes, b_codes = a.astype(np.int64), b.astype(np.int64)
     a_codes[a_last] += size
     b_codes[b_last] += 2 * size
-    codes[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = a_codes
-    codes[np.arange(len(b)) + a_last[b_group] + 1] = b_codes
-    texts = _id_texts(size)
-    return "".join([texts[k] for k in codes.tolist()])[:-1]
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + a_moved] = a_codes
+    codes[np.arange(len(b)) + b_moved] = b_codes
+    return _id_texts(size)[codes].tobytes().replace(b"\0", b"")[:-1]
 
 
 def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Documents in blocks, each with its distinct id pairs and how often they are linked."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = encoders(byte_file, piece_file)
-        size = max(len(first.sizes), len(second.sizes))
+        twin = encoder(byte_file, piece_file)
+        size = max(len(twin.a_sizes), len(twin.b_sizes))
         part, done, chars = TaskContext.get().partitionId(), 0, 0
         rows: list[tuple] = []
         pairs: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
             linked = np.concatenate(pairs) if pairs else np.empty(0, np.int64)
-            distinct, places, times = np.unique(linked, return_inverse=True, return_counts=True)
+            places, distinct = pd.factorize(linked)
+            times = np.bincount(places, minlength=len(distinct))
             # Frequent pairs get small places, which compress better.
             order = np.argsort(-times, kind="stable")
             rank = np.empty_like(order)
@@ -183,14 +221,12 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), str_texts(batch.column(1))):
                 counts, digest = [0] * 4, ""
-                pieces = second.encode(" " + text) if text else None
-                tokens = first.encode(" " + text) if pieces else b""
-                a, b = np.frombuffer(tokens, "<u4"), np.frombuffer(pieces or b"", "<u4")
-                a_ends, b_ends = np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b])
-                if len(a) and a_ends[-1] == b_ends[-1]:
-                    left, right, ends = align(a_ends, b_ends)
+                found = twin.encode(text) if text else None
+                if found:
+                    a, b = found
+                    left, right, ends = align(np.cumsum(twin.a_sizes[a]), np.cumsum(twin.b_sizes[b]))
                     counts = [len(a), len(b), int(ends.sum()), len(left)]
-                    digest = hashlib.sha256(group_text(a, b, left, right, ends, size).encode()).hexdigest()
+                    digest = hashlib.sha256(group_text(a, b, left, right, ends, size)).hexdigest()
                     pairs.append(a[left].astype(np.int64) << 32 | b[right])
                 rows.append((doc_id, *counts, digest))
                 chars += len(text)

@@ -101,13 +101,13 @@ def test_overlaps_of_random_ends():
         assert (both[ends] == np.intersect1d(*cuts)).all()
 
 
-def test_chunks_give_the_ids_of_whole_texts():
-    _, encoder = tokenalign.encoders(*files())
+def test_chunks_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(tokenalign, "HELD_CHUNKS", 500)
+    twin = tokenalign.TwinEncoder(*files())
     random = np.random.default_rng(3)
-    parts = ["a", "the", " ", "  ", "\n", "\t", "é", "́", "\r", "();", "7", "日本", "!", "▁"]
-    for size in range(2000):
-        text = "a" + "".join(random.choice(parts, size % 12)) + random.choice(["", " ", "\x00"])
-        found = encoder.encode(" " + text)
-        assert (found is None) == ("▁" in text)
-        if found is not None:
-            assert np.frombuffer(found, "<u4").tolist() == encoder.model.encode(text)
+    parts = ["a", "the", " ", "  ", "\n", "\t", "é", "\u0301", "\r", "();", "7", "'ll", "\x1c", "\x85", "\u3000", "日本", "!", "▁"]
+    for size in range(3000):
+        text = "".join(random.choice(parts[: 18 - size % 3], 1 + size % 12)) + random.choice(["", " ", "b\x00"])
+        found, whole = twin.encode(text), twin._encode(text)
+        assert (found is None) == (whole is None) == ("▁" in text)
+        assert found is None or all((x == y).all() for x, y in zip(found, whole, strict=True))
