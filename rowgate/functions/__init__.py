@@ -13,11 +13,11 @@ from rowgate.functions.money import (
     cents,
     half_up_div,
     mean_money,
-    money_from_cents,
+    money,
+    money_total,
     ratio_text,
     round_whole,
     scaled_ratio,
-    sum_cents,
 )
 
 __all__ = [
@@ -27,7 +27,8 @@ __all__ = [
     "fill_blank_payment",
     "half_up_div",
     "mean_money",
-    "money_from_cents",
+    "money",
+    "money_total",
     "month_key",
     "normalize_country",
     "parse_order_timestamp",
@@ -35,5 +36,4 @@ __all__ = [
     "round_whole",
     "scaled_ratio",
     "segment_label",
-    "sum_cents",
 ]

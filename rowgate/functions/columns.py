@@ -87,18 +87,18 @@ def absolute_quantity(c: Column | str) -> Column:
     return F.abs(_col(c))
 
 
-# Lifetime-value segments: strictly above each bound in cents, checked from the top.
-SEGMENT_BOUNDS_CENTS: Sequence[tuple[int, str]] = (
-    (500_000, "VIP"),
-    (100_000, "Regular"),
-    (20_000, "Occasional"),
+# Lifetime-value segments: strictly above each bound, checked from the top.
+SEGMENT_BOUNDS: Sequence[tuple[int, str]] = (
+    (5000, "VIP"),
+    (1000, "Regular"),
+    (200, "Occasional"),
 )
 SEGMENT_OTHERWISE = "One-time"
 
 
-def segment_label(value_cents: Column | str, bounds=SEGMENT_BOUNDS_CENTS, otherwise=SEGMENT_OTHERWISE) -> Column:
-    """Band an exact cents value; NULL falls to ``otherwise``."""
-    v = _col(value_cents)
+def segment_label(value: Column | str, bounds=SEGMENT_BOUNDS, otherwise=SEGMENT_OTHERWISE) -> Column:
+    """Band an amount; NULL falls to ``otherwise``."""
+    v = _col(value)
     expr = None
     for bound, label in bounds:
         expr = F.when(v > bound, label) if expr is None else expr.when(v > bound, label)

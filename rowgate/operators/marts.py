@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import approx_distinct, segment_label
-from rowgate.functions.money import cents, mean_money, money_from_cents, round_whole, scaled_ratio
+from rowgate.functions.money import mean_money, money, money_total, round_whole, scaled_ratio
 from rowgate.operators.ordering import with_positions
 
 
@@ -22,11 +22,6 @@ def _clock(as_of: datetime | Column) -> Column:
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
-def _money_aggs(amount: str, prefix: str) -> list[Column]:
-    c = cents(amount)
-    return [F.sum(c).alias(f"_{prefix}_cents"), F.count(c).alias(f"_{prefix}_n")]
-
-
 DAILY_KEYS = ["order_date_key", "country_clean", "category"]
 PRODUCT_KEYS = ["product_id", "product_name", "category"]
 CUSTOMER_KEYS = ["customer_id", "country_clean"]
@@ -36,15 +31,15 @@ def daily_revenue(valid: DataFrame, as_of: datetime | Column, approximate_custom
     """Revenue, orders, mean order and distinct customers per day, country and category."""
     customers = approx_distinct(F.col("customer_id")) if approximate_customers else F.count_distinct("customer_id")
     agg = valid.groupBy(*DAILY_KEYS).agg(
-        *_money_aggs("total_amount", "rev"),
+        money_total("total_amount").alias("_money"),
         F.count(F.lit(1)).alias("order_count"),
         customers.alias("unique_customers"),
     )
     return agg.select(
         *DAILY_KEYS,
-        money_from_cents("_rev_cents").alias("total_revenue"),
+        money("_money").alias("total_revenue"),
         F.col("order_count").cast("bigint"),
-        mean_money("_rev_cents", "_rev_n").alias("avg_order_value"),
+        mean_money("_money").alias("avg_order_value"),
         F.col("unique_customers").cast("bigint"),
         _clock(as_of).alias("calculated_at"),
     )
@@ -54,20 +49,20 @@ def product_performance(valid: DataFrame) -> DataFrame:
     """Sales, revenue, mean sale, buyers and returns per product id, name and category."""
     agg = valid.groupBy(*PRODUCT_KEYS).agg(
         F.count(F.lit(1)).alias("times_sold"),
-        *_money_aggs("total_amount", "rev"),
+        money_total("total_amount").alias("_money"),
         F.count_distinct("customer_id").alias("unique_buyers"),
         F.count_if(F.col("is_returned")).alias("return_count"),
     )
     return agg.select(
         *PRODUCT_KEYS,
         F.col("times_sold").cast("bigint"),
-        money_from_cents("_rev_cents").alias("total_revenue"),
-        mean_money("_rev_cents", "_rev_n").alias("avg_sale_value"),
+        money("_money").alias("total_revenue"),
+        mean_money("_money").alias("avg_sale_value"),
         F.col("unique_buyers").cast("bigint"),
         F.col("return_count").cast("bigint"),
         scaled_ratio("return_count", "times_sold", 2, scale=100).alias("return_rate"),
         # Revenue rounded to whole units; the name is kept from the original mart.
-        round_whole("_rev_cents").alias("rank_by_revenue"),
+        round_whole("_money").alias("rank_by_revenue"),
     )
 
 
@@ -76,7 +71,7 @@ def customer_ltv(valid: DataFrame) -> DataFrame:
     country. Returned orders count as revenue; currencies are not converted."""
     agg = valid.groupBy(*CUSTOMER_KEYS).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        *_money_aggs("total_amount", "ltv"),
+        money_total("total_amount").alias("_money"),
         F.min("order_timestamp").alias("first_order"),
         F.max("order_timestamp").alias("last_order"),
         F.count_distinct("category").alias("categories_bought"),
@@ -84,12 +79,12 @@ def customer_ltv(valid: DataFrame) -> DataFrame:
     return agg.select(
         *CUSTOMER_KEYS,
         F.col("total_orders").cast("bigint"),
-        money_from_cents("_ltv_cents").alias("lifetime_value"),
-        mean_money("_ltv_cents", "_ltv_n").alias("avg_order_value"),
+        money("_money").alias("lifetime_value"),
+        mean_money("_money").alias("avg_order_value"),
         "first_order",
         "last_order",
         F.col("categories_bought").cast("bigint"),
-        segment_label("_ltv_cents").alias("customer_segment"),
+        segment_label(money("_money")).alias("customer_segment"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.functions.money import cents
+from rowgate.functions.money import money, money_total
 from rowgate.operators import marts
 from rowgate.operators.checks import Check, evaluate
 from rowgate.operators.keyed import dedup_latest
@@ -273,8 +273,8 @@ def mart_totals(spark: SparkSession, layout: Layout) -> DataFrame:
     frames = []
     for name, df in read_marts(spark, layout).items():
         frames.append(
-            df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"), F.sum(cents(revenue[name])).alias("_c")).select(
-                F.lit(name).alias("mart"), "row_count", (F.coalesce("_c", F.lit(0)).cast("double") / 100).alias("total_revenue")
+            df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"), money_total(revenue[name]).alias("_money")).select(
+                F.lit(name).alias("mart"), "row_count", F.coalesce(money("_money"), F.lit(0.0)).alias("total_revenue")
             )
         )
     out = frames[0]

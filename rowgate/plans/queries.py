@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions import columns as C
-from rowgate.functions.money import cents, mean_money, money_from_cents, round_whole, scaled_ratio
+from rowgate.functions.money import mean_money, money, money_total, round_whole, scaled_ratio
 from rowgate.operators import audit, marts, synth
 from rowgate.operators.checks import Check, check_from_spec, evaluate, report_rows, scorecard
 from rowgate.operators.keyed import dedup_latest
@@ -125,14 +125,13 @@ def batch_clock(spark, folder, as_of: datetime = DEFAULT_AS_OF):
 
 
 def product_money(spark, folder):
-    """Exact cents sum and half-up mean of ``total_amount`` per product id."""
-    c = cents("total_amount")
-    agg = bronze(spark, folder).groupBy("product_id").agg(F.count(c).alias("amounts"), F.sum(c).alias("_cents"))
+    """Exact sum and half-up mean of ``total_amount`` per product id; every finite amount counts."""
+    agg = bronze(spark, folder).groupBy("product_id").agg(money_total("total_amount").alias("_money"))
     return agg.select(
         "product_id",
-        F.col("amounts").cast("bigint"),
-        money_from_cents("_cents").alias("sum_amount"),
-        mean_money("_cents", "amounts").alias("mean_amount"),
+        F.col("_money.amounts").alias("amounts"),
+        money("_money").alias("sum_amount"),
+        mean_money("_money").alias("mean_amount"),
     )
 
 
@@ -146,10 +145,8 @@ def batch_return_rates(spark, folder):
 
 def category_revenue(spark, folder):
     """Exact revenue per Bronze category and the same rounded half-up to whole units."""
-    agg = bronze(spark, folder).groupBy("category").agg(F.sum(cents("total_amount")).alias("_cents"))
-    return agg.select(
-        "category", money_from_cents("_cents").alias("revenue"), round_whole("_cents").alias("revenue_rounded")
-    )
+    agg = bronze(spark, folder).groupBy("category").agg(money_total("total_amount").alias("_money"))
+    return agg.select("category", money("_money").alias("revenue"), round_whole("_money").alias("revenue_rounded"))
 
 
 # --- Marts ------------------------------------------------------------------------------

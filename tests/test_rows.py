@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from rowgate.functions import columns as C
-from rowgate.functions.money import cents, mean_money, money_from_cents, half_up_div
+from rowgate.functions.money import cents, half_up_div, mean_money, money, money_total
 from rowgate.operators.keyed import dedup_latest, upsert_frames
 from rowgate.operators.rules import accepted_rows, classify, rejected_rows, with_reason
 from rowgate.plans import retail
@@ -122,12 +122,10 @@ def test_country_normalisation_is_idempotent(spark):
 
 def test_money_is_exact_and_half_up(spark):
     df = spark.createDataFrame([(1.00,), (1.01,), (None,), (float("nan"),)], "a double")
-    r = df.agg(F.sum(cents("a")).alias("s"), F.count(cents("a")).alias("n")).select(
-        money_from_cents("s").alias("sum"), mean_money("s", "n").alias("mean"), "n"
-    ).collect()[0]
-    assert (r.sum, r.mean, r.n) == (2.01, 1.01, 2)
+    r = df.agg(money_total("a").alias("s")).select(money("s").alias("sum"), mean_money("s").alias("mean"), "s.amounts").collect()[0]
+    assert (r.sum, r.mean, r.amounts) == (2.01, 1.01, 2)
     neg = spark.createDataFrame([(-1.00,), (-1.01,)], "a double")
-    r = neg.agg(F.sum(cents("a")).alias("s"), F.count(cents("a")).alias("n")).select(mean_money("s", "n").alias("m")).collect()[0]
+    r = neg.agg(money_total("a").alias("s")).select(mean_money("s").alias("m")).collect()[0]
     assert r.m == -1.01
     assert spark.createDataFrame([(26.39,), (1.005,)], "a double").select(cents("a").alias("c")).collect() == [
         (2639,), (101,)]
@@ -139,7 +137,7 @@ def test_half_up_division_exact(spark):
 
 
 def test_segments(spark):
-    df = spark.createDataFrame([(500001,), (500000,), (100000,), (20000,), (None,), (20001,)], "c bigint")
+    df = spark.createDataFrame([(5000.01,), (5000.0,), (1000.0,), (200.0,), (None,), (200.01,)], "c double")
     labels = [r.s for r in df.select(C.segment_label("c").alias("s")).collect()]
     assert labels == ["VIP", "Regular", "Occasional", "One-time", "One-time", "Occasional"]
 
