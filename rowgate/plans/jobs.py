@@ -18,19 +18,23 @@ from pyspark.sql import types as T
 from rowgate.functions.money import money, money_total
 from rowgate.operators import marts
 from rowgate.operators.checks import Check, evaluate
+from rowgate.operators.joins import checked_broadcast
 from rowgate.operators.keyed import dedup_latest
 from rowgate.operators.rules import accepted_rows, classify, rejected_rows, valid_rows
 from rowgate.plans import retail
 from rowgate.session import checkpointed, scratch_path, use_utc
-from rowgate.sources import landing
+from rowgate.sources import landing, loads
 from rowgate.sources.tables import (
     append_missing,
     append_partitioned,
     listed_partition_values,
     overwrite_table,
+    partition_filter,
     path_exists,
     read_layer,
+    replace_partitions,
     upsert_partitioned,
+    write_partitions,
 )
 
 
@@ -75,14 +79,19 @@ DAILY_SCHEMA = T.StructType(
 
 
 def loaded_batches(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Batch ids Bronze holds: from its partition folder names when it is laid out by
-    ``_batch_id`` (no file is opened), else from the column."""
+    """Batch ids that Bronze holds whole: those with rows, from its partition folder names when
+    it is laid out by ``_batch_id`` (no file is opened), and those its record lists as done,
+    without the ones whose load was begun and never completed."""
     if not path_exists(spark, bronze_path):
         return spark.createDataFrame([], "_batch_id string")
     listed = listed_partition_values(spark, bronze_path, retail.BRONZE_PARTITION)
     if listed is not None:
-        return spark.createDataFrame([(b,) for b in listed], "_batch_id string")
-    return read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).select("_batch_id").distinct()
+        held = spark.createDataFrame([(b,) for b in listed], "_batch_id string")
+    else:
+        held = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).select("_batch_id").distinct()
+    whole = loads.units_by_state(spark, bronze_path).filter("source_file is null").withColumnRenamed("batch_id", "_batch_id")
+    done, stopped = (whole.filter(F.col("done") == state).select("_batch_id") for state in (True, False))
+    return held.unionByName(done).distinct().join(stopped, "_batch_id", "left_anti")
 
 
 # --- Bronze ------------------------------------------------------------------------------
@@ -104,13 +113,85 @@ def bronze_job(
     """
     use_utc(spark)
     todo = landing.new_files(files, loaded_batches(spark, bronze_path))
-    batches = sorted(r[0] for r in todo.select("batch_id").distinct().collect())
-    if not batches:
-        return spark.createDataFrame([], _bronze_schema(schema))
     rows = landing.bronze_rows(todo, lines, as_of, schema)
-    append_partitioned(rows, bronze_path, retail.BRONZE_PARTITION, within=["_source_file"])
+    return _load_batches(spark, rows, todo.select("batch_id"), bronze_path, schema)
+
+
+def _load_batches(
+    spark: SparkSession, rows: DataFrame, batches: DataFrame, bronze_path: str, schema: T.StructType = retail.RAW_SCHEMA
+) -> DataFrame:
+    """Store whole batches and return their rows. Rows that a stopped load of the same batches
+    left behind are replaced."""
+    if batches.isEmpty():
+        return spark.createDataFrame([], _bronze_schema(schema))
+    load = loads.begin_load(spark, bronze_path, batches)
+    write_partitions(rows, bronze_path, retail.BRONZE_PARTITION, within=["_source_file"])
+    loads.finish_load(spark, bronze_path, load)
     stored = read_layer(spark, bronze_path, _bronze_schema(schema), merge_schema=schema is not retail.RAW_SCHEMA)
-    return stored.filter(F.col("_batch_id").isin(batches))
+    own = loads.load_units(spark, bronze_path, load).select(F.col("batch_id").alias("_batch_id"))
+    # A load brings a batch for each delivery day, so its list is short.
+    return stored.join(F.broadcast(own), "_batch_id", "left_semi").select(*stored.columns)
+
+
+def load_folder(spark: SparkSession, config: dict, batch_id: str, as_of: datetime) -> DataFrame:
+    """Load every CSV file of the folder ``paths.raw`` into the Bronze table ``paths.bronze`` as
+    one batch, and return the rows that Bronze gains: none if it holds the batch already.
+
+    ``config`` is the mapping of a pipeline's configuration file. Nothing is deduplicated or
+    validated here.
+    """
+    use_utc(spark)
+    paths = config["paths"]
+    batch = spark.createDataFrame([(batch_id,)], "batch_id string")
+    todo = batch.join(loaded_batches(spark, paths["bronze"]), F.col("batch_id") == F.col("_batch_id"), "left_anti")
+    stamps = {"_ingestion_timestamp": F.lit(as_of).cast("timestamp"), "_batch_id": F.lit(batch_id)}
+    rows = landing.csv_folder(spark, paths["raw"]).withColumns(stamps).select(*retail.BRONZE_COLUMNS)
+    return _load_batches(spark, rows, todo, paths["bronze"])
+
+
+def verified_load(
+    spark: SparkSession, files: DataFrame, lines: DataFrame, manifests: DataFrame, bronze_path: str, as_of: datetime
+) -> DataFrame:
+    """Load the landing files that arrived whole, by their manifests, and report all files.
+
+    A file that Bronze has rows of is not loaded again, so one that arrives whole later still
+    gets in, beside the files of its batch that came first. Returns (file_id, batch_id,
+    declared_lines, received_lines, status, loaded_rows) for every file.
+    """
+    use_utc(spark)
+    _drop_stopped_files(spark, bronze_path)
+    status = landing.delivery_status(files, lines, manifests)
+    whole = status.filter("status = 'intact'").select(F.col("file_name").alias("_source_file"))
+    held = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).select("_source_file")
+    held = held.join(checked_broadcast(whole), "_source_file", "left_semi").distinct()
+    known = held.select(F.col("_source_file").alias("file_name"), F.lit(True).alias("_held"))
+    fresh = (F.col("status") == "intact") & F.col("_held").isNull()
+    # Kept before Bronze changes: afterwards the new files would count as held.
+    report = checkpointed(status.join(known, "file_name", "left").withColumn("_fresh", fresh))
+    todo = files.join(report.filter("_fresh").select("file_id"), "file_id", "left_semi")
+    if not todo.isEmpty():
+        load = loads.begin_load(spark, bronze_path, todo.select("batch_id", F.col("file_name").alias("source_file")))
+        rows = landing.bronze_rows(todo, lines, as_of)
+        append_partitioned(rows, bronze_path, retail.BRONZE_PARTITION, within=["_source_file"])
+        loads.finish_load(spark, bronze_path, load)
+    loaded = F.when(F.col("_fresh"), F.col("data_lines")).otherwise(F.lit(0)).cast("bigint")
+    return report.select("file_id", "batch_id", "declared_lines", "received_lines", "status", loaded.alias("loaded_rows"))
+
+
+def _drop_stopped_files(spark: SparkSession, bronze_path: str) -> None:
+    """Take out what stopped loads of single files left in Bronze."""
+    stopped = loads.units_by_state(spark, bronze_path).filter("source_file is not null and not done")
+    batches = [r[0] for r in stopped.select("batch_id").distinct().collect()]
+    if not batches:
+        return
+    stored = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).filter(partition_filter("_batch_id", batches))
+    gone = stopped.select(F.col("source_file").alias("_source_file"))
+    kept = stored.join(gone, "_source_file", "left_anti")
+    replace_partitions(
+        spark, kept, bronze_path, retail.BRONZE_SCHEMA, "_batch_id", batches, scratch_path(spark, "bronze-repair"),
+        within=["_source_file"],
+    )
+    loads.finish_load(spark, bronze_path, loads.begin_load(spark, bronze_path, stopped))
 
 
 def _bronze_schema(raw: T.StructType) -> T.StructType:
@@ -292,17 +373,30 @@ def batch_checks(bronze_rows: DataFrame, checks: list[Check]) -> DataFrame:
     return scored.withColumnRenamed("_batch_id", "batch_id")
 
 
+def score_loaded(spark: SparkSession, layout: Layout, checks: list[Check]) -> None:
+    """Store the suite's results for each loaded batch that has none yet, those of earlier,
+    stopped runs included."""
+    scored = listed_partition_values(spark, layout.check_results, "batch_id") or []
+    done = loads.units_by_state(spark, layout.bronze).filter("done and source_file is null")
+    known = spark.createDataFrame([(b,) for b in scored], "batch_id string")
+    todo = done.join(known, "batch_id", "left_anti").select(F.col("batch_id").alias("_batch_id"))
+    if todo.isEmpty():
+        return
+    rows = read_layer(spark, layout.bronze, retail.BRONZE_SCHEMA).join(F.broadcast(todo), "_batch_id", "left_semi")
+    results = batch_checks(rows, checks)
+    results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+        layout.check_results
+    )
+
+
 def end_to_end_run(
     spark: SparkSession, files: DataFrame, lines: DataFrame, layout: Layout, checks: list[Check], as_of: datetime
 ) -> DataFrame:
     """Landing to Bronze, the suite on each new batch (reported, never blocking), Silver
     and the marts, all with one clock. Returns the row count of every layer."""
-    appended = bronze_job(spark, files, lines, layout.bronze, as_of)
+    bronze_job(spark, files, lines, layout.bronze, as_of)
     if checks:
-        results = batch_checks(appended, checks)
-        results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            layout.check_results
-        )
+        score_loaded(spark, layout, checks)
     run = silver_job(spark, layout.bronze, layout.silver, layout.quarantine, as_of)
     gold_job(spark, layout.silver, layout, as_of)
     counts = {

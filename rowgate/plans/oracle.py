@@ -523,7 +523,7 @@ def _typed(i: int, name: str) -> str:
 
 _RAW_TYPED = ", ".join(f"{_typed(i + 1, c)} AS {c}" for i, c in enumerate(_RAW_NAMES))
 _LANDING_TOKENS = f"""
-SELECT lf.file_name, lf.batch_id, lf.feeder, lf.delivered_at, l.line_no, l.line, {_TOKENS} AS tok
+SELECT lf.file_id, lf.file_name, lf.batch_id, lf.feeder, lf.delivered_at, l.line_no, l.line, {_TOKENS} AS tok
 FROM landing_lines l JOIN landing_files lf USING (file_id)
 WHERE l.line_no > 1 AND l.line <> ''
 """
@@ -534,6 +534,10 @@ STAMPED_LANDING_SQL = (
 )
 _NEW_BATCH = "batch_id NOT IN (SELECT DISTINCT _batch_id FROM bronze_transactions)"
 BRONZE_JOB_SQL = f"SELECT * FROM ({STAMPED_LANDING_SQL.replace(') x', f') x WHERE {_NEW_BATCH}', 1)})"
+# Every landing file as <file_id>.csv in one batch.
+FOLDER_LOAD_SQL = STAMPED_LANDING_SQL.replace("file_name AS _source_file", "CAST(file_id AS VARCHAR) || '.csv' AS _source_file").replace(
+    "batch_id AS _batch_id", "'batch_001' AS _batch_id"
+)
 BRONZE_STREAM_SQL = (
     f"SELECT {_RAW_TYPED}, file_name AS _source_file, delivered_at AS _ingestion_timestamp, batch_id AS _batch_id "
     f"FROM ({_LANDING_TOKENS}) x WHERE {_NEW_BATCH}"
@@ -699,6 +703,7 @@ def oracle_queries() -> dict[str, str]:
         "ingest_lineage": STAMPED_LANDING_SQL,
         "malformed_lines": MALFORMED_LINES_SQL,
         "bronze_job": BRONZE_JOB_SQL,
+        "csv_folder_load": FOLDER_LOAD_SQL,
         "bronze_stream_ingest": BRONZE_STREAM_SQL,
         "append_evolving": APPEND_EVOLVING_SQL,
         "landing_stream_checks": LANDING_CHECKS_SQL,

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.functions.csvline import field_count, field_fails, parse_line, text_fields
+from rowgate.functions.csvline import CSV_OPTIONS, field_count, field_fails, parse_line, text_fields, typed_field
 from rowgate.operators.joins import checked_broadcast
 from rowgate.plans.retail import BRONZE_COLUMNS, RAW_SCHEMA
 
@@ -36,6 +36,23 @@ def csv_scan(files: DataFrame, lines: DataFrame, schema: T.StructType = RAW_SCHE
     return parsed.select("file_name", "line_no", *parse_line(F.col("line"), schema))
 
 
+def csv_folder(spark: SparkSession, folder: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """A typed row for each data line of every CSV file in a folder, with ``_source_file``, the
+    file's name.
+
+    The first line of each file is its header; names are ignored. Spark's CSV reader finds it
+    however a file is split, but passes over lines of white space, which hold a first field:
+    those are read as text.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    reader = spark.read.options(**CSV_OPTIONS).option("header", "true").option("enforceSchema", "true")
+    filled = reader.schema(text_schema).csv(folder)
+    typed = [typed_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    name = F.col("_metadata.file_name").alias("_source_file")
+    blank = spark.read.text(folder).filter(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+    return filled.select(*typed, name).unionByName(blank.select(*parse_line("value", schema), name))
+
+
 def with_lineage(
     files: DataFrame,
     lines: DataFrame,
@@ -60,6 +77,45 @@ def with_lineage(
     )
 
 
+def received_files(lines: DataFrame) -> DataFrame:
+    """(file_id, received_lines, received_checksum, data_lines) of the lines that arrived. The
+    checksum is the sum of the lines' CRC-32, so it does not depend on their order."""
+    return lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("received_lines"),
+        F.sum(F.crc32(F.col("line").cast("binary"))).alias("received_checksum"),
+        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"),
+    )
+
+
+def delivery_status(files: DataFrame, lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Every file that arrived or was announced, compared with its shop's manifest.
+
+    ``status`` is the first that holds: ``missing`` (announced only), ``unannounced`` (no
+    manifest), ``incomplete`` (fewer lines than declared), ``altered`` (more lines, or another
+    checksum than the declared one, where there is one) or ``intact``.
+    """
+    told = manifests.select("file_id", F.col("batch_id").alias("told_batch"), "line_count", "checksum")
+    arrived = files.select("file_id", "file_name", F.col("batch_id").alias("own_batch"), F.lit(True).alias("here"))
+    both = arrived.join(told.withColumn("told", F.lit(True)), "file_id", "full").join(received_files(lines), "file_id", "left")
+    received = F.coalesce("received_lines", F.lit(0))
+    status = (
+        F.when(F.col("here").isNull(), "missing")
+        .when(F.col("told").isNull(), "unannounced")
+        .when(received < F.col("line_count"), "incomplete")
+        .when((received > F.col("line_count")) | (F.coalesce("received_checksum", F.lit(0)) != F.col("checksum")), "altered")
+        .otherwise("intact")
+    )
+    return both.select(
+        "file_id",
+        "file_name",
+        F.coalesce("own_batch", "told_batch").alias("batch_id"),
+        F.col("line_count").alias("declared_lines"),
+        received.alias("received_lines"),
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        status.alias("status"),
+    )
+
+
 def new_files(files: DataFrame, loaded_batches: DataFrame) -> DataFrame:
     """Files whose batch no stored row carries; a batch is loaded whole or not at all."""
     return files.join(loaded_batches.select(F.col("_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")

@@ -56,6 +56,12 @@ def append_partitioned(df: DataFrame, path: str, partition: str, within: Sequenc
     data.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, partition: str, within: Sequence[str] = ()) -> None:
+    """Make each partition that ``df`` has rows of hold exactly these rows; others stay."""
+    writer = for_partitioned_write(df, partition, within).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition: str | None = None, within: Sequence[str] = ()) -> None:
     """Replace the whole table; with ``partition`` every earlier partition goes too."""
     if partition:
