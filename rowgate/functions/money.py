@@ -51,6 +51,12 @@ def money_total(c: Column | str) -> Column:
     )
 
 
+def add_totals(total: Column | str) -> Column:
+    """Aggregate: the ``money_total`` of several groups together."""
+    t = _col(total)
+    return F.struct(*[F.sum(t[part]).alias(part) for part in ("cents", "above", "below", "large", "amounts")])
+
+
 def _large(total: Column) -> Column:
     """The sum of large amounts. Adding three or more doubles depends on their order in the
     last digits, so those sums keep 15 digits."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import approx_distinct, segment_label
-from rowgate.functions.money import mean_money, money, money_total, round_whole, scaled_ratio
+from rowgate.functions.money import add_totals, mean_money, money, money_total, round_whole, scaled_ratio
 from rowgate.operators.ordering import with_positions
 
 
@@ -119,3 +119,59 @@ def top_products(products: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), *products.columns)
 
 
+def cohort_retention(valid: DataFrame) -> DataFrame:
+    """Customers who come back, and what they spend, per month since their first order.
+
+    A customer is an id across all countries, in the cohort of their earliest month. Orders are
+    folded to a row per customer and month first, so a customer who places a tenth of all
+    orders costs a few rows. Orders without a time are left out.
+    """
+    month = F.date_format("order_timestamp", "yyyy-MM")
+    monthly = (
+        valid.filter(F.col("order_timestamp").isNotNull())
+        .groupBy("customer_id", month.alias("_month"))
+        .agg(money_total("total_amount").alias("_money"))
+    )
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    cohorts = monthly.withColumn("cohort_month", first).groupBy("cohort_month", "_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), add_totals("_money").alias("_money")
+    )
+    months = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int")
+    since = months("_month") - months("cohort_month")
+    # Every customer of a cohort ordered in its first month.
+    size = F.max(F.when(F.col("_month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    sized = cohorts.withColumns({"months_since": since, "cohort_size": size})
+    return sized.select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        scaled_ratio("active_customers", "cohort_size", 2, scale=100).alias("retention_rate"),
+        money("_money").alias("revenue"),
+    )
+
+
+def catalogue_conformance(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Products with rows that disagree with the catalogue, and the mart rows they split into.
+
+    A row disagrees if the catalogue lacks its product, or has another name or category for it
+    (letter case and spaces count; NULL disagrees). Silver is folded to its distinct products,
+    names and categories before it meets the catalogue.
+    """
+    spellings = silver.groupBy(*PRODUCT_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.col("dq_status") == "VALID").alias("_valid")
+    )
+    known = catalogue.select("product_id", F.col("product_name").alias("_name"), F.col("category").alias("_category"))
+    joined = spellings.join(known, "product_id", "left")
+    agrees = lambda own, listed: F.coalesce(F.col(own) == F.col(listed), F.lit(False))
+    wrong = lambda own, listed: F.sum(F.when(agrees(own, listed), 0).otherwise(F.col("_rows")))
+    products = joined.groupBy("product_id").agg(
+        F.max(F.col("_name").isNotNull()).alias("in_catalogue"),
+        F.sum("_rows").alias("row_count"),
+        wrong("product_name", "_name").alias("name_mismatches"),
+        wrong("category", "_category").alias("category_mismatches"),
+        F.count_if("_valid").alias("mart_rows"),
+    )
+    listed = lambda c: F.when(F.col("in_catalogue"), F.col(c)).alias(c)
+    found = products.select("product_id", "in_catalogue", "row_count", listed("name_mismatches"), listed("category_mismatches"), "mart_rows")
+    return found.filter(~F.col("in_catalogue") | (F.col("name_mismatches") > 0) | (F.col("category_mismatches") > 0))
