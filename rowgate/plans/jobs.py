@@ -27,12 +27,14 @@ from rowgate.sources import landing, loads
 from rowgate.sources.tables import (
     append_missing,
     append_partitioned,
+    erase_rows,
     listed_partition_values,
     overwrite_table,
     partition_filter,
     path_exists,
     read_layer,
     replace_partitions,
+    resume_replacement,
     upsert_partitioned,
     write_partitions,
 )
@@ -225,16 +227,27 @@ def classify_bronze(bronze: DataFrame) -> DataFrame:
 
 
 def silver_job(
-    spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str, as_of: datetime
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    quarantine_path: str,
+    as_of: datetime,
+    batch_ids: list[str] | None = None,
 ) -> SilverRun:
-    """Deduplicate and classify all of Bronze, append new rejects to the quarantine and
-    upsert accepted rows into the month-partitioned Silver.
+    """Deduplicate and classify Bronze, append new rejects to the quarantine and upsert
+    accepted rows into the month-partitioned Silver.
+
+    With ``batch_ids`` only these delivery batches are read and deduplicated together, as if
+    Bronze held no others: the nightly form for a long history. A key whose row is rejected
+    there keeps its Silver row.
 
     The classified rows feed three consumers (quarantine, Silver, counts), so they are
     checkpointed once: the dedup shuffle runs once and the split survives executor loss.
     """
     use_utc(spark)
     bronze = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA)
+    if batch_ids is not None:
+        bronze = bronze.filter(partition_filter(retail.BRONZE_PARTITION, list(batch_ids)))
     classified = checkpointed(classify_bronze(bronze))
     append_missing(spark, rejected_rows(classified), quarantine_path, retail.QUARANTINE_SCHEMA, retail.BRONZE_PARTITION)
     enriched = retail.enrich_rows(accepted_rows(classified), as_of)
@@ -250,27 +263,12 @@ def silver_job(
     )
 
 
-def silver_increment(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    quarantine_path: str,
-    batch_ids: list[str],
-    as_of: datetime,
-) -> DataFrame:
-    """Apply only the named delivery batches to Silver and the quarantine, in ingestion
-    order, as if each were processed alone after the previous one.
-
-    Bronze is read through a partition filter on ``_batch_id``, so a nightly run touches
-    one day's delivery instead of the whole history. Returns Silver after the run.
-    """
-    from rowgate.streaming.silver import apply_batches
-    from rowgate.sources.tables import partition_filter
-
-    use_utc(spark)
-    rows = read_layer(spark, bronze_path, retail.BRONZE_SCHEMA).filter(partition_filter("_batch_id", list(batch_ids)))
-    apply_batches(spark, rows, silver_path, quarantine_path, as_of)
-    return read_layer(spark, silver_path, retail.SILVER_SCHEMA)
+def unseen_batches(bronze: DataFrame, silver: DataFrame) -> list[str]:
+    """The delivery batches with rows ingested later than all of Silver's; all of them if Silver
+    is empty. There is a batch for each day, so the list is short."""
+    latest = silver.agg(F.max("_ingestion_timestamp")).first()[0]
+    later = bronze if latest is None else bronze.filter(F.col("_ingestion_timestamp") > latest)
+    return sorted(r[0] for r in later.select("_batch_id").distinct().collect())
 
 
 def create_partitioned(spark: SparkSession, enriched: DataFrame, silver_path: str) -> DataFrame:
@@ -364,6 +362,42 @@ def mart_totals(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
+# --- Erasure -----------------------------------------------------------------------------
+
+
+def erase_customers(spark: SparkSession, layout: Layout, customers: list[str], as_of: datetime) -> DataFrame:
+    """Erase customers from Bronze, the quarantine and Silver, and rebuild the marts.
+
+    An id matches in any letter case and with spaces around it. Other rows stay as they are,
+    and partitions without matching rows are not rewritten. A run that was stopped can be
+    repeated: it completes what was begun and erases the rest. Returns each layer's rows
+    before and after.
+    """
+    use_utc(spark)
+    keys = spark.createDataFrame([(c,) for c in customers], "key string")
+    stores = {
+        "bronze": (layout.bronze, retail.BRONZE_SCHEMA, retail.BRONZE_PARTITION),
+        "quarantine": (layout.quarantine, retail.QUARANTINE_SCHEMA, retail.BRONZE_PARTITION),
+        "silver": (layout.silver, retail.SILVER_SCHEMA, retail.SILVER_PARTITION),
+    }
+
+    def layer_counts() -> dict[str, int]:
+        frames = {name: read_layer(spark, path, schema) for name, (path, schema, _) in stores.items()}
+        valid = valid_rows(frames["silver"])
+        keyed = {"daily_revenue": marts.DAILY_KEYS, "product_performance": marts.PRODUCT_KEYS, "customer_ltv": marts.CUSTOMER_KEYS}
+        frames |= {name: valid.select(*columns).distinct() for name, columns in keyed.items()}
+        return {name: frame.count() for name, frame in frames.items()}
+
+    for path, schema, partition in stores.values():
+        resume_replacement(spark, path, schema, partition)
+    before = layer_counts()
+    for path, schema, partition in stores.values():
+        erase_rows(spark, path, schema, partition, "customer_id", keys, scratch_path(spark, "erasure"), within=[retail.KEY])
+    gold_job(spark, layout.silver, layout, as_of)
+    after = layer_counts()
+    return spark.createDataFrame([(name, before[name], after[name]) for name in before], "layer string, rows_before long, rows_after long")
+
+
 # --- Whole run ---------------------------------------------------------------------------
 
 

@@ -587,6 +587,30 @@ def _accepted(classified: str) -> str:
 
 # Written tables read back: Silver created from Bronze, the merged Silver, the marts.
 UPSERTED_SILVER_SQL = _upsert(ENRICHED_SQL)
+_UNSEEN = """(SELECT * FROM bronze_transactions WHERE _batch_id IN (
+  SELECT _batch_id FROM bronze_transactions WHERE _ingestion_timestamp > coalesce(
+    (SELECT max(_ingestion_timestamp) FROM silver_transactions), TIMESTAMPTZ '0001-01-01 00:00:00+00')))"""
+INCREMENTED_SILVER_SQL = _upsert(_enrich(_accepted(_classified(_latest(_UNSEEN + " u")))))
+
+
+def _erased(layer: str, rows: str) -> str:
+    return f"SELECT '{layer}' AS layer, count(*) AS rows_before, count(*) FILTER (WHERE NOT gone) AS rows_after FROM {rows} x"
+
+
+def _erased_groups(layer: str, keys: str) -> str:
+    groups = f"(SELECT bool_and(gone) AS gone FROM ({_GONE.format('silver_transactions')}) s WHERE dq_status = 'VALID' GROUP BY {keys})"
+    return _erased(layer, groups)
+
+
+_GONE = "SELECT *, coalesce(lower(trim(customer_id, ' ')) = 'c900000001', false) AS gone FROM {}"
+ERASED_CUSTOMERS_SQL = "\nUNION ALL ".join(
+    [_erased(name, f"({_GONE.format(name + '_transactions')})") for name in ("bronze", "quarantine", "silver")]
+    + [
+        _erased_groups("daily_revenue", "order_date_key, country_clean, category"),
+        _erased_groups("product_performance", "product_id, product_name, category"),
+        _erased_groups("customer_ltv", "customer_id, country_clean"),
+    ]
+)
 QUARANTINE_AFTER_APPEND_SQL = f"""
 SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions
 UNION ALL
@@ -713,6 +737,8 @@ def oracle_queries() -> dict[str, str]:
         "zorder_write": SILVER_TABLE_SQL,
         "upsert_by_key": UPSERTED_SILVER_SQL,
         "silver_job": UPSERTED_SILVER_SQL,
+        "silver_increment": INCREMENTED_SILVER_SQL,
+        "erase_customers": ERASED_CUSTOMERS_SQL,
         "quarantine_sink": QUARANTINE_AFTER_APPEND_SQL,
         "gold_job": MART_TOTALS_SQL,
         "quarantine_replay": REPLAYED_SILVER_SQL,

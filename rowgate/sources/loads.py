@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.sources.tables import path_exists
+from rowgate.sources.journal import path_exists
 
 SCHEMA = "batch_id string, source_file string, load string, done boolean"
 

@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowgate.operators.joins import checked_broadcast
 from rowgate.operators.keyed import upsert_frames
+from rowgate.sources import journal
+from rowgate.sources.journal import path_exists
 
 # Upper bound on rows per written file, so a huge partition becomes several files.
 ROWS_PER_FILE = 5_000_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system."""
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def read_layer(spark: SparkSession, path: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:
     """Read a stored layer with its declared schema, so partition keys such as
     ``order_month`` (``yyyy-MM``) stay strings instead of being inferred as dates."""
@@ -149,14 +144,26 @@ def replace_partitions(
 ) -> None:
     """Make partitions ``values`` of the table at ``path`` hold exactly ``rows``.
 
-    ``rows`` may read the table itself, so it is staged first; the staged copy then
-    replaces the partitions it has with dynamic partition overwrite, and each listed
-    partition that received no rows is overwritten with an empty file set. Partitions not
-    listed are never touched.
+    ``rows`` may read the table itself, so it is staged first. The table's own record then
+    names the staged copy until it has replaced the partitions: Spark takes away a partition's
+    old files before it moves the new ones in, and ``resume_replacement`` completes a run that
+    was stopped there. Partitions not listed are never touched.
     """
     cols = [f.name for f in schema.fields]
     staged_rows = for_partitioned_write(rows.select(*cols), partition, within)
     staged_rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(staging)
+    journal.note(spark, path, "replaced", staging, values, done=False)
+    _replace_from(spark, path, schema, partition, staging, values)
+
+
+def resume_replacement(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
+    """Complete replacements of partitions that an earlier run began and did not finish."""
+    for staging, values in journal.entries(spark, path, "replaced"):
+        _replace_from(spark, path, schema, partition, staging, values)
+
+
+def _replace_from(spark: SparkSession, path: str, schema: T.StructType, partition: str, staging: str, values: list) -> None:
+    """Replace partitions ``values`` by the staged ones; those that are not staged become empty."""
     staged = read_layer(spark, staging, schema)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     left = set(partition_values(staged, partition))
@@ -165,6 +172,26 @@ def replace_partitions(
         empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
         for v in emptied:
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={partition_dir_value(v)}")
+    journal.note(spark, path, "replaced", staging, values, done=True)
+
+
+def erase_rows(
+    spark: SparkSession, path: str, schema: T.StructType, partition: str, column: str, keys: DataFrame, staging: str,
+    within: Sequence[str] = (),
+) -> None:
+    """Take the rows out of a stored table whose ``column``, without spaces at its ends and in
+    any letter case, is among ``keys`` (one column, ``key``). Only partitions that hold such
+    rows are rewritten; a NULL never matches."""
+    resume_replacement(spark, path, schema, partition)
+    stored = read_layer(spark, path, schema)
+    listed = keys.select(F.lower(F.trim("key")).alias("_key")).distinct()
+    own = F.lower(F.trim(F.col(column)))
+    named = stored.select(partition, own.alias("_key")).join(checked_broadcast(listed), "_key", "left_semi")
+    touched = partition_values(named, partition)
+    if touched:
+        rows = stored.filter(partition_filter(partition, touched)).withColumn("_key", own)
+        kept = rows.join(checked_broadcast(listed), "_key", "left_anti")
+        replace_partitions(spark, kept, path, schema, partition, touched, staging, within)
 
 
 # Characters Spark percent-escapes in partition folder names (besides control characters).
@@ -209,6 +236,7 @@ def upsert_partitioned(
         data = for_partitioned_write(source, partition, [key])
         data.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(partition).parquet(path)
         return
+    resume_replacement(spark, path, schema, partition)
     stored = read_layer(spark, path, schema)
     moved = stored.select(key, partition).join(source.select(key), on=key, how="left_semi")
     affected = partition_values(source.select(partition).unionByName(moved.select(partition)), partition)
