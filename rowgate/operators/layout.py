@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_points(df: DataFrame, column: str, buckets: int, sample_rows: int = 100_000, seed: int = 7) -> list:
-    """``buckets - 1`` order-preserving cut points from a bounded random sample.
+def cut_points(df: DataFrame, columns: Sequence[str], buckets: int, sample_rows: int = 100_000, seed: int = 7) -> list[list]:
+    """For each column ``buckets - 1`` order-preserving cut points, from one random sample.
 
-    The sample holds about ``sample_rows`` values whatever the table size, so only that
-    many values reach the driver.
+    The sample holds about ``sample_rows`` rows whatever the table size, so only that many
+    values of a column reach the driver.
     """
-    total = df.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sample = df.select(column).filter(F.col(column).isNotNull()).sample(fraction=fraction, seed=seed)
-    values = sorted(r[0] for r in sample.collect())
-    if not values:
-        return []
-    return [values[min(len(values) - 1, (i * len(values)) // buckets)] for i in range(1, buckets)]
+    fraction = min(1.0, sample_rows / max(df.count(), 1))
+    sample = df.select(*columns).sample(fraction=fraction, seed=seed).collect()
+    cuts = []
+    for k in range(len(columns)):
+        values = sorted(r[k] for r in sample if r[k] is not None)
+        cuts.append([values[(i * len(values)) // buckets] for i in range(1, buckets)] if values else [])
+    return cuts
 
 
 def bucket(column: str, cuts: list) -> Column:
@@ -41,17 +41,17 @@ def bucket(column: str, cuts: list) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(search(0, len(cuts)))
 
 
-def interleave(buckets: Sequence[Column], bits: int) -> Column:
-    """Morton code: bit i of bucket j goes to bit i * k + (k - 1 - j)."""
+def interleave(buckets: Sequence[Column]) -> Column:
+    """Morton code of k buckets: bit i of bucket j goes to bit i * k + (k - 1 - j).
+
+    A bucket's binary digits, read as digits of base 2^k, stand k bits apart.
+    """
     k = len(buckets)
-    z = F.lit(0).cast("bigint")
-    for i in range(bits):
-        for j, b in enumerate(buckets):
-            bit = F.shiftright(b.cast("bigint"), i).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, i * k + (k - 1 - j)))
-    return z
+    spread = [F.conv(F.bin(b.cast("bigint")), 1 << k, 10).cast("bigint") for b in buckets]
+    return sum((F.shiftleft(s, k - 1 - j) for j, s in enumerate(spread)), F.lit(0).cast("bigint"))
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8) -> Column:
-    buckets = [bucket(c, cut_points(df, c, 1 << bits)) for c in columns]
-    return interleave(buckets, bits)
+    """The place of a row on a Z-order curve over up to five columns."""
+    cuts = cut_points(df, columns, 1 << bits)
+    return interleave([bucket(c, own) for c, own in zip(columns, cuts)])

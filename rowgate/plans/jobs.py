@@ -304,10 +304,12 @@ def quarantine_replay(
     the quarantine (it is append-only). Returns Silver after the upsert."""
     use_utc(spark)
     repaired = repair(read_layer(spark, quarantine_path, retail.QUARANTINE_SCHEMA))
-    passing = retail.enrich_rows(accepted_rows(classify_bronze(repaired)), as_of)
+    passing = checkpointed(retail.enrich_rows(accepted_rows(classify_bronze(repaired)), as_of))
     current = read_layer(spark, silver_path, retail.SILVER_SCHEMA).select(
         retail.KEY, F.col("_ingestion_timestamp").alias("_current_ts")
     )
+    # Only the keys in question are shuffled, not those of all of Silver.
+    current = current.join(checked_broadcast(passing.select(retail.KEY)), retail.KEY, "left_semi")
     fresh = (
         passing.join(current, retail.KEY, "left")
         .filter(F.col("_current_ts").isNull() | (F.col("_current_ts") <= F.col("_ingestion_timestamp")))

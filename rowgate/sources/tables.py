@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rowgate.operators.joins import checked_broadcast
 from rowgate.operators.keyed import upsert_frames
+from rowgate.session import checkpointed
 from rowgate.sources import journal
 from rowgate.sources.journal import path_exists
 
@@ -100,6 +101,8 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: T.St
     Only the partitions ``rows`` touch are read back for the comparison."""
     cols = [f.name for f in schema.fields]
     if path_exists(spark, path):
+        # Used for the partitions they touch and for the comparison.
+        rows = checkpointed(rows)
         touched = partition_values(rows.select(partition), partition)
         if not touched:
             return

@@ -31,7 +31,14 @@ def test_dedup_limits_rows_before_the_shuffle(spark):
 
 
 def test_configured_suites_scan_each_table_once(spark):
+    """Apart from scans of a single column, for distinct counts beyond a table's first."""
     plan = Q.configured_results(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "," in line.split("ReadSchema:")[1]]
     assert len(scans) == 2
     assert sum("bronze_transactions" in s for s in scans) == 1 and sum("silver_transactions" in s for s in scans) == 1
+
+
+def test_several_distinct_counts_do_not_copy_rows(spark):
+    for query in (Q.unique_scores, Q.configured_results):
+        plan = query(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+        assert "Expand" not in plan

@@ -179,3 +179,11 @@ def test_emptied_partition_names_follow_spark_escaping(spark, tmp_path):
     names = sorted(os.listdir(path))
     assert sorted(f"p={partition_dir_value(v)}" for v in values) == [n for n in names if n.startswith("p=")]
     assert sorted(listed_partition_values(spark, path, "p")) == sorted(values)
+
+
+def test_buckets_are_interleaved_bit_by_bit(spark):
+    from rowgate.operators.layout import interleave
+
+    df = spark.range(300).selectExpr("id a", "(id * 7) % 256 b", "id div 2 c")
+    for row in df.select("a", "b", "c", interleave([F.col("a"), F.col("b"), F.col("c")]).alias("z")).collect():
+        assert row.z == sum((v >> i & 1) << (3 * i + 2 - j) for i in range(9) for j, v in enumerate((row.a, row.b, row.c)))
