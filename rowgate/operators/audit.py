@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.functions.money import cents
 from rowgate.operators.rules import Rule, reason
 
 
@@ -194,3 +195,35 @@ def id_variants(df: DataFrame, column: str, key_name: str) -> DataFrame:
         )
         .filter(F.col("variants") > 1)
     )
+
+
+def double_charges(silver: DataFrame, minutes: int = 10) -> DataFrame:
+    """Orders placed at most ``minutes`` after a like one under another transaction id.
+
+    Orders are alike if customer, product, currency and amount are the same. Days are compared
+    apart, each with the last ``minutes`` of the day before, so that a busy account's orders
+    spread over many tasks.
+    """
+    day, window = 86_400_000_000, minutes * 60_000_000
+    amount = F.col("total_amount")
+    whole = cents(amount)
+    orders = silver.filter("product_id is not null and order_timestamp is not null and total_amount is not null and not isnan(total_amount)")
+    timed = orders.select(
+        "transaction_id", "customer_id", "product_id", "currency",
+        # Amounts too large for cents are compared as they are.
+        F.coalesce(whole.cast("double") / 100, amount).alias("amount"),
+        F.unix_micros("order_timestamp").alias("_at"),
+    )
+    own = F.floor(F.col("_at") / day)
+    days = F.array_compact(F.array(own, F.when(F.floor((F.col("_at") + window) / day) > own, own + 1)))
+    placed = timed.withColumn("_own", own).withColumn("_day", F.explode(days))
+    alike = Window.partitionBy("customer_id", "product_id", "currency", "amount", "_day").orderBy("_at", "transaction_id")
+    before = F.lag(F.struct("transaction_id", "_at")).over(alike)
+    pairs = placed.withColumn("_before", before).filter(F.col("_day") == F.col("_own"))
+    gap = F.col("_at") - F.col("_before._at")
+    return pairs.filter(gap <= window).select(
+        "transaction_id",
+        F.col("_before.transaction_id").alias("previous_id"),
+        F.floor(gap / 1_000_000).alias("seconds_between"),
+        "customer_id", "product_id", "currency", "amount",
+    )

@@ -1,12 +1,13 @@
-"""Version history of keyed rows from an append-only table of deliveries."""
+"""What an append-only table of deliveries tells about the past: versions and restated months."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.functions.money import money, money_total
 from rowgate.operators.keyed import dedup_latest
 
 
@@ -42,3 +43,46 @@ def version_history(
         end.isNull().alias("is_current"),
         "changed_columns",
     )
+
+
+def month_close(month: Column, day: int = 6) -> Column:
+    """When the books of a ``yyyy-MM`` month close: midnight of a day of the next month."""
+    first = F.concat(month, F.lit("-01")).cast("date")
+    return F.date_add(F.add_months(first, 1), day - 1).cast("timestamp")
+
+
+def month_restatement(versions: DataFrame, key: str = "transaction_id", time: str = "_ingestion_timestamp") -> DataFrame:
+    """Orders and revenue of each month when its books closed and now.
+
+    ``versions`` has a row per key and ``time`` with ``order_month``, ``total_amount`` and
+    ``counts``, whether the row may enter revenue. A version belongs to its month's closed state
+    if it was the latest one at that month's close, so all closes are found in one pass. Late
+    orders are those first delivered after the close; what is left of the difference comes from
+    corrections. Later deliveries never change the closed state of a month already closed.
+    """
+    in_time = Window.partitionBy(key).orderBy(time)
+    close = month_close(F.col("order_month"))
+    following, first = F.lead(time).over(in_time), F.min(time).over(Window.partitionBy(key))
+    placed = versions.withColumns({"_close": close, "_next": following, "_first": first}).filter(
+        F.col("counts") & F.col("order_month").isNotNull()
+    )
+    states = {
+        "closed": (F.col(time) < F.col("_close")) & (F.col("_next").isNull() | (F.col("_next") >= F.col("_close"))),
+        "final": F.col("_next").isNull(),
+        "late": F.col("_next").isNull() & (F.col("_first") >= F.col("_close")),
+    }
+    flagged = placed.select("order_month", "total_amount", *[c.alias(name) for name, c in states.items()]).filter("closed or final")
+    orders = [F.count_if(F.col(name)).alias(f"{name}_orders") for name in states]
+    sums = [money_total(F.when(F.col(name), F.col("total_amount"))).alias(f"_{name}") for name in states]
+    months = flagged.groupBy("order_month").agg(*orders, *sums)
+    revenue = {name: F.coalesce(money(f"_{name}"), F.lit(0.0)) for name in states}
+    cents = [F.coalesce(F.col(f"_{name}.cents"), F.lit(0)) for name in ("final", "closed", "late")]
+    exact = (cents[0] - cents[1] - cents[2]).cast("double") / 100
+    large = F.greatest(*[F.col(f"_{name}.large") for name in states]) > 0
+    corrected = F.when(large, revenue["final"] - revenue["closed"] - revenue["late"]).otherwise(exact)
+    return months.select(
+        "order_month",
+        *[f"{name}_orders" for name in states],
+        *[c.alias(f"{name}_revenue") for name, c in revenue.items()],
+        corrected.alias("corrected_revenue"),
+    )

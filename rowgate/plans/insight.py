@@ -7,11 +7,15 @@ Each takes a folder of tables, as in ``rowgate.plans.queries``, and has its refe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowgate.operators import marts
+from rowgate.functions.columns import month_key
+from rowgate.operators import audit, history, marts
 from rowgate.operators.checks import check_from_spec
 from rowgate.operators.history import version_history
+from rowgate.operators.keyed import dedup_latest
 from rowgate.operators.profiling import batch_drift, column_profile
+from rowgate.operators.rules import classify
 from rowgate.plans import oracle, retail
 from rowgate.plans.queries import bronze, load_specs, read, silver, valid_silver
 
@@ -129,10 +133,67 @@ FROM joined GROUP BY product_id
 HAVING NOT bool_or(listed) OR NOT bool_and(name_agrees AND category_agrees)
 """
 
+def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's revenue has moved since its books were closed, and why."""
+    versions = dedup_latest(bronze(spark, folder).filter("transaction_id is not null"), scope=["_ingestion_timestamp"])
+    judged = classify(versions, retail.verdict_rules()).select(
+        "transaction_id", "_ingestion_timestamp", "total_amount", month_key("order_date").alias("order_month"),
+        (F.col("dq_status") == retail.VALID).alias("counts"),
+    )
+    return history.month_restatement(judged)
+
+
+_STATES = ("closed", "final", "late")
+_DIFFERENCE = "coalesce(final_c, 0) - coalesce(closed_c, 0) - coalesce(late_c, 0)"
+MONTH_RESTATEMENT_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT order_month, CAST(order_month || '-01' AS DATE) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS close
+  FROM ({oracle._enrich('SELECT *, NULL AS dq_status FROM bronze_transactions')}) e WHERE order_month IS NOT NULL),
+seen AS (
+  SELECT m.order_month AS of_month, b.* FROM bronze_transactions b JOIN months m ON b._ingestion_timestamp < timezone('UTC', m.close)),
+closed_rows AS (
+  SELECT s.of_month AS order_month, s.total_amount FROM (SELECT *, row_number() OVER (PARTITION BY of_month, transaction_id ORDER BY {oracle._TIES}) AS rn
+    FROM seen WHERE transaction_id IS NOT NULL) s
+  WHERE rn = 1 AND {oracle.STATUS_CASE} = 'VALID' AND {oracle._parsed('order_date')} IS NOT NULL AND substr(order_date, 1, 7) = of_month),
+final_rows AS (
+  SELECT e.order_month, e.total_amount, NOT EXISTS (
+    SELECT 1 FROM bronze_transactions b WHERE b.transaction_id = e.transaction_id AND b._ingestion_timestamp < timezone('UTC', m.close)) AS late
+  FROM ({oracle.ENRICHED_SQL}) e JOIN months m USING (order_month) WHERE dq_status = 'VALID'),
+states AS (
+  SELECT order_month, total_amount, 'closed' AS state FROM closed_rows
+  UNION ALL SELECT order_month, total_amount, 'final' FROM final_rows
+  UNION ALL SELECT order_month, total_amount, 'late' FROM final_rows WHERE late),
+sums AS (
+  SELECT order_month, {', '.join(f"count(*) FILTER (WHERE state = '{s}') AS {s}_orders, sum({oracle.CENTS}) FILTER (WHERE state = '{s}') AS {s}_c" for s in _STATES)}
+  FROM states GROUP BY order_month)
+SELECT order_month, closed_orders, final_orders, late_orders,
+  {', '.join(f"coalesce(CAST({s}_c AS DOUBLE), 0) / 100 AS {s}_revenue" for s in _STATES)}, CAST({_DIFFERENCE} AS DOUBLE) / 100 AS corrected_revenue
+FROM sums
+"""
+
+
+def double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that were probably charged twice under different transaction ids."""
+    return audit.double_charges(silver(spark, folder))
+
+
+DOUBLE_CHARGES_SQL = f"""
+WITH orders AS (
+  SELECT *, {oracle.CENTS} AS c FROM silver_transactions
+  WHERE product_id IS NOT NULL AND order_timestamp IS NOT NULL AND total_amount IS NOT NULL AND NOT isnan(total_amount)),
+pairs AS (
+  SELECT *, lag(transaction_id) OVER w AS previous_id, epoch_us(order_timestamp) - epoch_us(lag(order_timestamp) OVER w) AS gap
+  FROM orders WINDOW w AS (PARTITION BY customer_id, product_id, currency, c ORDER BY order_timestamp, transaction_id))
+SELECT transaction_id, previous_id, gap // 1000000 AS seconds_between, customer_id, product_id, currency, {oracle._money('c')} AS amount
+FROM pairs WHERE gap <= 600000000
+"""
+
 REFERENCE_SQL = {
     transaction_history: TRANSACTION_HISTORY_SQL,
     bronze_profile: COLUMN_PROFILE_SQL,
     bronze_drift: BATCH_DRIFT_SQL,
     cohort_retention: COHORT_RETENTION_SQL,
     catalogue_conformance: CATALOGUE_CONFORMANCE_SQL,
+    month_restatement: MONTH_RESTATEMENT_SQL,
+    double_charges: DOUBLE_CHARGES_SQL,
 }

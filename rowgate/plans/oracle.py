@@ -611,6 +611,34 @@ ERASED_CUSTOMERS_SQL = "\nUNION ALL ".join(
         _erased_groups("customer_ltv", "customer_id, country_clean"),
     ]
 )
+REPAIRED_PRODUCTS_SQL = f"""
+WITH names AS (
+  SELECT lower(trim(product_name, ' ')) AS name, min(product_id) AS id FROM catalogue GROUP BY 1 HAVING count(*) = 1),
+found AS (
+  SELECT s.*, coalesce(s.product_id, n.id) AS id FROM silver_transactions s
+  LEFT JOIN names n ON s.product_id IS NULL AND n.name = lower(trim(s.product_name, ' ')))
+SELECT {SILVER_COLS.replace('product_id, product_name, category', """
+  CASE WHEN c.product_id IS NOT NULL THEN f.id ELSE f.product_id END AS product_id,
+  CASE WHEN c.product_id IS NOT NULL THEN c.product_name ELSE f.product_name END AS product_name,
+  CASE WHEN c.product_id IS NOT NULL THEN c.category ELSE f.category END AS category""")}
+FROM found f LEFT JOIN catalogue c ON c.product_id = f.id
+"""
+
+_BAD = "_batch_id LIKE 'batch\\_202511%' ESCAPE '\\'"
+_RESTORED = f"""
+SELECT * EXCLUDE (place) FROM (
+  SELECT v.*, row_number() OVER (PARTITION BY v.transaction_id ORDER BY v._ingestion_timestamp DESC) AS place
+  FROM ({_accepted(_classified(_latest(f'(SELECT * FROM bronze_transactions WHERE NOT ({_BAD})) g', scope=', _ingestion_timestamp')))}) v
+  JOIN hit h ON h.transaction_id = v.transaction_id AND v._ingestion_timestamp < h._ingestion_timestamp) r
+WHERE place = 1"""
+ROLLED_BACK_SILVER_SQL = f"""
+WITH loaded AS ({UPSERTED_SILVER_SQL}),
+hit AS (
+  SELECT transaction_id, _ingestion_timestamp FROM loaded
+  WHERE (transaction_id, _ingestion_timestamp) IN (SELECT (transaction_id, _ingestion_timestamp) FROM bronze_transactions WHERE {_BAD}))
+SELECT {SILVER_COLS} FROM loaded WHERE transaction_id NOT IN (SELECT transaction_id FROM hit)
+UNION ALL {_enrich(_RESTORED)}
+"""
 QUARANTINE_AFTER_APPEND_SQL = f"""
 SELECT {BRONZE_COLS}, dq_status FROM quarantine_transactions
 UNION ALL
@@ -739,6 +767,8 @@ def oracle_queries() -> dict[str, str]:
         "silver_job": UPSERTED_SILVER_SQL,
         "silver_increment": INCREMENTED_SILVER_SQL,
         "erase_customers": ERASED_CUSTOMERS_SQL,
+        "product_repair": REPAIRED_PRODUCTS_SQL,
+        "batch_rollback": ROLLED_BACK_SILVER_SQL,
         "quarantine_sink": QUARANTINE_AFTER_APPEND_SQL,
         "gold_job": MART_TOTALS_SQL,
         "quarantine_replay": REPLAYED_SILVER_SQL,

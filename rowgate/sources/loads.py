@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowgate.sources.journal import path_exists
 
-SCHEMA = "batch_id string, source_file string, load string, done boolean"
+SCHEMA = "batch_id string, source_file string, load string, done boolean, at timestamp"
 
 
 def _path(table: str) -> str:
@@ -34,7 +34,7 @@ def begin_load(spark: SparkSession, table: str, units: DataFrame) -> str:
     ``source_file`` of it if the column is there."""
     load = uuid.uuid4().hex
     file = F.col("source_file") if "source_file" in units.columns else F.lit(None).cast("string")
-    rows = units.select("batch_id", file.alias("source_file"), F.lit(load).alias("load"), F.lit(False).alias("done"))
+    rows = units.select("batch_id", file.alias("source_file"), F.lit(load).alias("load"), F.lit(False).alias("done"), F.current_timestamp().alias("at"))
     rows.distinct().coalesce(1).write.mode("append").parquet(_path(table))
     return load
 
@@ -46,11 +46,12 @@ def load_units(spark: SparkSession, table: str, load: str) -> DataFrame:
 
 def finish_load(spark: SparkSession, table: str, load: str) -> None:
     """List the units of a load as done."""
-    rows = load_units(spark, table, load).withColumns({"load": F.lit(load), "done": F.lit(True)})
+    rows = load_units(spark, table, load).withColumns({"load": F.lit(load), "done": F.lit(True), "at": F.current_timestamp()})
     rows.coalesce(1).write.mode("append").parquet(_path(table))
 
 
 def units_by_state(spark: SparkSession, table: str) -> DataFrame:
-    """(batch_id, source_file, done): everything that a load has begun, and whether any
+    """(batch_id, source_file, done): everything that a load has begun, and whether the last
     load of it was completed."""
-    return _record(spark, table).groupBy("batch_id", "source_file").agg(F.max("done").alias("done"))
+    loads = _record(spark, table).groupBy("batch_id", "source_file", "load").agg(F.max("done").alias("done"), F.min("at").alias("at"))
+    return loads.groupBy("batch_id", "source_file").agg(F.max_by("done", "at").alias("done"))

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from rowgate.functions.money import money, money_total
-from rowgate.operators import marts
+from rowgate.operators import audit, marts
 from rowgate.operators.checks import Check
 from rowgate.operators.history import version_history
 from rowgate.operators.profiling import batch_drift, column_profile
@@ -103,3 +103,14 @@ def test_products_that_disagree_with_the_catalogue(spark):
     found = {tuple(r) for r in marts.catalogue_conformance(silver, listed).collect()}
     assert found == {("p1", True, 3, 2, 1, 2), ("p3", False, 1, None, None, 0), (None, False, 1, None, None, 1)}
     assert marts.catalogue_conformance(silver, listed.limit(0)).count() == 4 and marts.catalogue_conformance(silver.limit(0), listed).count() == 0
+
+
+def test_charges_close_to_midnight_are_compared(spark):
+    # Made-up orders: (id, product, amount, time).
+    given = [("a", "p", 5.0, "01 23:55:00"), ("b", "p", 5.001, "02 00:04:59.9"), ("c", "p", 5.0, "02 00:15:00"), ("d", "q", 5.0, "02 00:04:00"),
+             ("e", "p", 5.0, "02 00:04:59.9"), ("f", None, 5.0, "02 00:04:00"), ("g", "p", None, "02 00:04:00"), ("h", "q", 1e30, "02 00:04:00"), ("i", "q", 1e30, "02 00:04:00")]
+    df = rows(spark, "transaction_id string, product_id string, total_amount double, at string", given)
+    silver = df.selectExpr("*", "cast('2025-01-' || at as timestamp) order_timestamp", "'c' customer_id", "cast(null as string) currency")
+    found = {(r.transaction_id, r.previous_id, r.seconds_between, r.amount) for r in audit.double_charges(silver.repartition(3)).collect()}
+    assert found == {("b", "a", 599, 5.0), ("e", "b", 0, 5.0), ("i", "h", 0, 1e30)}
+    assert audit.double_charges(silver.limit(0)).count() == 0

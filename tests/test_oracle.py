@@ -65,7 +65,7 @@ QUERY_FUNCTIONS = {
 WRITERS = {
     "create_partitioned", "overwrite_table", "overwrite_partitioned", "zorder_write", "upsert_by_key", "silver_job",
     "quarantine_sink", "gold_job", "quarantine_replay", "silver_stream_upsert", "streaming_daily_revenue",
-    "bronze_job", "bronze_stream_ingest", "append_evolving", "landing_stream_checks", "end_to_end_run", "csv_folder_load", "silver_increment", "erase_customers",
+    "bronze_job", "bronze_stream_ingest", "append_evolving", "landing_stream_checks", "end_to_end_run", "csv_folder_load", "product_repair", "batch_rollback", "silver_increment", "erase_customers",
 }
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate.plans import jobs, retail
+from rowgate.plans import jobs, repairs, retail
 from rowgate.sources import tables
 from rowgate.sources.tables import read_layer, upsert_partitioned
 from rowgate.streaming import silver
@@ -112,3 +112,35 @@ def test_erased_customers_leave_every_layer(spark, tmp_path):
     assert counts[0] == {"bronze": (6, 4), "quarantine": (3, 2), "silver": (2, 1), "daily_revenue": (2, 1), "product_performance": (1, 1), "customer_ltv": (2, 1)}
     assert counts[1] == {layer: (after, after) for layer, (_, after) in counts[0].items()}
     assert rows_of(read_layer(spark, layout.bronze, retail.BRONZE_SCHEMA).collect()) == rows_of(kept.unionByName(nobody).collect())
+
+
+def test_a_rolled_back_batch_can_be_delivered_again(spark, tmp_path):
+    layout = jobs.Layout.under(str(tmp_path))
+    first = delivered(spark, "b1", 1, [("a", 1, 5), ("b", 1, 5)])
+    faulty = delivered(spark, "b2", 2, [("a", 3, 5), ("c", 1, 5), ("d", -1, 5)])
+    last = delivered(spark, "b3", 3, [("b", 4, 5)])
+    deliver(spark, layout, first, faulty, last)
+    jobs.silver_job(spark, layout.bronze, layout.silver, layout.quarantine, CLOCK)
+    for _ in range(2):
+        silver = repairs.rollback_batches(spark, layout, ["b2"], CLOCK)
+        assert {r.transaction_id: r.quantity for r in silver.collect()} == {"a": 1, "b": 4}
+        assert rows_of(read_layer(spark, layout.bronze, retail.BRONZE_SCHEMA).collect()) == rows_of(first.unionByName(last).collect())
+        assert read_layer(spark, layout.quarantine, retail.QUARANTINE_SCHEMA).count() == 0
+    assert {r[0] for r in jobs.loaded_batches(spark, layout.bronze).collect()} == {"b1", "b3"}
+    files = spark.createDataFrame([(1, "f", "b2", "shop", CLOCK, 0)], "file_id long, file_name string, batch_id string, feeder string, delivered_at timestamp, size_bytes long")
+    lines = spark.createDataFrame([(1, 1, "header"), (1, 2, "a,C1,P1")], "file_id long, line_no int, line string")
+    assert jobs.bronze_job(spark, files, lines, layout.bronze, CLOCK).count() == 1
+    assert {r[0] for r in jobs.loaded_batches(spark, layout.bronze).collect()} == {"b1", "b2", "b3"}
+
+
+def test_products_are_named_after_the_catalogue(spark):
+    # Made-up products: two share a name in different letter case.
+    listed = [("p1", "Pan", "home"), ("p2", "Pot ", "home"), ("p3", "Cup", "bar"), ("p4", "cup", "home")]
+    catalogue = spark.createDataFrame(listed, "product_id string, product_name string, category string")
+    given = [("p1", "pan", None), ("p1", "Pan", "home"), (None, " POT", "x"), (None, "Cup", "bar"), (None, None, "x"), ("p9", "Pan", "x")]
+    silver = spark.createDataFrame(given, "product_id string, product_name string, category string")
+    found = {tuple(r) for r in repairs.catalogued(silver, catalogue).collect()}
+    assert found == {
+        ("p1", "Pan", "home", True), ("p1", "Pan", "home", False), ("p2", "Pot ", "home", True), (None, "Cup", "bar", False),
+        (None, None, "x", False), ("p9", "Pan", "x", False),
+    }
