@@ -23,6 +23,8 @@ PAIRS = 2048
 FEATURES = PAIRS + 1
 #: How much heavier than a byte pair a repeated word counts.
 REPEAT_WEIGHT = 4.0
+#: Cosines of equal texts may differ by so much.
+ROUNDING = 1e-6
 #: Bytes of a text that are counted at a time; all of a text is counted.
 PART = 1 << 20
 
@@ -54,15 +56,16 @@ class Voters:
         return unit((np.log1p(counts) * self.weights).astype(np.float32) @ self.basis)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """Similarity-weighted share of label 1 among each row's nearest labelled texts."""
+        """Similarity-weighted share of label 1 among each row's nearest labelled texts. All that
+        are as near as the last of them vote too, so that ties don't depend on any order."""
         if not len(self.labels):
             return np.full(len(counts), 0.5)
         cosines = self.project(counts) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
-        nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0.0).astype(np.float64)
+        last = np.partition(cosines, len(self.labels) - k, axis=1)[:, -k, None]
+        votes = np.where(cosines >= last - ROUNDING, np.maximum(cosines, 0.0), 0.0).astype(np.float64)
         total = votes.sum(axis=1)
-        shares = (votes * self.labels[nearest]).sum(axis=1) / np.where(total > 0, total, 1.0)
+        shares = votes @ self.labels / np.where(total > 0, total, 1.0)
         return np.clip(np.where(total > 0, shares, self.labels.mean()), 0.0, 1.0)
 
 
@@ -106,7 +109,8 @@ def fit_voters(
 def score_quality(docs: DataFrame, voters: Voters, threshold: float = 0.3) -> DataFrame:
     """(doc_id, score, predicted) for every document: ``predicted`` is 1 from ``threshold`` on.
 
-    Empty and NULL texts, which are near to nothing, get the labelled texts' mean label.
+    Empty and NULL texts, which are near to nothing, get the labelled texts' mean label. If more
+    labelled texts than ``neighbours`` are equally near, all of them vote.
     """
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 

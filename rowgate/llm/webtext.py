@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -34,6 +35,10 @@ _HEAD = set("base link meta noscript script style template title head html".spli
 _ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _NAME, _GAPS = re.compile(r"/?[a-zA-Z][^\s/>]*"), re.compile(r"[ \t\n\r\f]+")
+#: Elements whose text keeps its spaces and line breaks.
+KEPT = {"pre", "textarea"}
+#: Elements that may be open at once, as in browsers; deeper ones only give their text.
+DEPTH = 512
 #: Table columns wider than this are not padded, so one long cell cannot swell a table.
 PADDED = 60
 
@@ -66,6 +71,11 @@ def _tag_rest(page: str, at: int) -> tuple[dict[str, str], int]:
     return attributes, end if end >= 0 else len(page)
 
 
+def _span(value: str, most: int) -> int:
+    """A cell's rows or columns; browsers bound them, too."""
+    return max(1, min(int(value), most)) if value.isdecimal() and value.isascii() and len(value) < 9 else 1
+
+
 def _within(opened: list[Element], *tags: str) -> bool:
     return any(e.tag in tags for e in opened)
 
@@ -75,10 +85,14 @@ def parse(page: str) -> Element:
     a start are dropped; whatever is open at the end of the page ends there."""
     root = Element("html", {})
     opened, at = [root], 0
+    held: Counter = Counter()  # open elements by tag
 
     def close(tags: set[str], beyond: set[str], once: bool = False) -> None:
+        if not any(held[t] for t in tags):
+            return
         for depth in range(len(opened) - 1, 0, -1):
             if opened[depth].tag in tags:
+                held.subtract(e.tag for e in opened[depth:])
                 del opened[depth:]
                 tags = set() if once else tags - {"p"}
             elif opened[depth].tag in beyond:
@@ -121,8 +135,9 @@ def parse(page: str) -> Element:
                 if tag == "textarea":
                     element.children.append(unescape(page[at:stop]))
                 at = _tag_rest(page, stop)[1] + 1
-            elif tag not in VOID and not (page[end - 1] == "/" and _within(opened, "svg", "math")):
+            elif tag not in VOID and not (page[end - 1] == "/" and (held["svg"] or held["math"])) and len(opened) < DEPTH:
                 opened.append(element)
+                held[tag] += 1
     if at < len(page):
         opened[-1].children.append(unescape(page[at:]))
     return root
@@ -134,7 +149,7 @@ class Flow:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.line, self.gap, self.indent, self.marker = [], 0, "", ""
-        self.spaced = True
+        self.spaced, self.kept, self.blank = True, False, 0
 
     def text(self, text: str) -> None:
         text = _GAPS.sub(" ", text)
@@ -144,16 +159,32 @@ class Flow:
             self.line.append(text)
             self.spaced = text.endswith(" ")
 
+    def keep(self, text: str) -> None:
+        """Add text that keeps its spaces and line breaks; empty lines at its ends are left out."""
+        for k, part in enumerate(text.split("\n")):
+            if k and self.line:
+                self._add("".join(self.line))
+                self.line, self.kept = [], True
+            elif k:
+                self.blank += self.kept
+            if part:
+                self.line.append(part)
+                self.spaced = False
+
+    def _add(self, line: str) -> None:
+        if self.lines and self.gap > 1:
+            self.lines.append("")
+        self.lines += [""] * self.blank
+        self.lines.append((self.marker or self.indent) + line)
+        self.gap, self.marker, self.blank = 1, "", 0
+
     def end_line(self, gap: int = 1) -> None:
         """End a begun line; the next one follows ``gap`` breaks on, or more if asked before."""
         line = "".join(self.line).rstrip(" ")
         if line:
-            if self.lines and self.gap > 1:
-                self.lines.append("")
-            self.lines.append((self.marker or self.indent) + line)
-            self.gap, self.marker = gap, ""
+            self._add(line)
         self.gap = max(self.gap, gap)
-        self.line, self.spaced = [], True
+        self.line, self.spaced, self.kept, self.blank = [], True, False, 0
 
     def whole(self, lines: list[str]) -> None:
         """Lines that keep their spaces."""
@@ -164,6 +195,24 @@ class Flow:
         self.gap, self.marker = 1, ""
 
 
+class Table:
+    """Rows of cells; a cell that spans rows keeps its columns free in the next ones."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.taken: dict[int, int] = {}  # the last row that a cell above fills, by column
+
+    def add(self, text: str, rows: int, columns: int) -> None:
+        if not self.rows:
+            self.rows.append([])
+        row, at = self.rows[-1], len(self.rows) - 1
+        while self.taken.get(len(row), -1) >= at:
+            row.append("")
+        if rows > 1:
+            self.taken |= dict.fromkeys(range(len(row), len(row) + columns), at + rows - 1)
+        row += [text, *[""] * (columns - 1)]
+
+
 def table_lines(rows: list[list[str]]) -> list[str]:
     """Rows of cells with aligned columns; a cell of several lines takes several lines."""
     split = [[cell.split("\n") for cell in row] for row in rows]
@@ -185,16 +234,18 @@ def render(root: Element) -> str:
     flows, tables, lists = [Flow()], [], []
     walk: list = [iter([root])]
     opened: list[Element] = []
+    kept = 0  # open elements that keep spaces
     while walk:
         child = next(walk[-1], None)
         flow = flows[-1]
         if child is None:
             walk.pop()
             if opened:
+                kept -= opened[-1].tag in KEPT
                 _leave(opened.pop(), flows, tables, lists)
         elif isinstance(child, str):
-            if any(e.tag in ("pre", "textarea") for e in opened[-4:]):
-                flow.whole(child.strip("\n").split("\n"))
+            if kept:
+                flow.keep(child)
             else:
                 flow.text(child)
         elif child.tag == "br":
@@ -216,11 +267,12 @@ def render(root: Element) -> str:
                 mark = f"{lists[-1][1]}. " if lists[-1][0] else "- "
                 flow.marker, flow.indent = lists[-1][2] + mark, lists[-1][2] + " " * len(mark)
             elif child.tag == "table":
-                tables.append([])
+                tables.append(Table())
             elif child.tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].rows.append([])
             elif child.tag in _CELLS and tables:
                 flows.append(Flow())
+            kept += child.tag in KEPT
             opened.append(child)
             walk.append(iter(child.shown()))
     flows[0].end_line()
@@ -237,13 +289,10 @@ def _leave(element: Element, flows: list[Flow], tables: list, lists: list) -> No
         flow.marker, flow.indent = "", lists[-1][2]
     elif tag in _CELLS and tables:
         flow.end_line()
-        if not tables[-1]:
-            tables[-1].append([])
-        span = element.attributes.get("colspan", "1")
-        # Spans are bounded as browsers bound them.
-        tables[-1][-1] += ["\n".join(flows.pop().lines), *[""] * (min(int(span), 1000) - 1 if span.isdecimal() and span.isascii() and len(span) < 9 else 0)]
+        rows, columns = (element.attributes.get(f"{side}span", "1") for side in ("row", "col"))
+        tables[-1].add("\n".join(flows.pop().lines), _span(rows, 65_534), _span(columns, 1000))
     elif tag == "table":
-        rows = [row for row in tables.pop() if any(row)]
+        rows = [row for row in tables.pop().rows if any(row)]
         if rows:
             flow.whole(table_lines(rows))
         flow.gap = 2

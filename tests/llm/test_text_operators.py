@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -136,6 +137,14 @@ def test_quality_held_out(spark, docs, empty):
     assert quality.good_documents(df, voters).count() == 200 and quality.score_quality(empty, voters).count() == 0
 
 
+def test_all_of_equally_near_texts_vote(spark):
+    rows = [(k, "the same words in each text", k % 2) for k in range(60)] + [(k, f"{k} other things {k}", 1) for k in range(60, 80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    for order in (df, df.orderBy(F.desc("label")), df.repartition(7)):
+        scores = quality.score_quality(order, quality.fit_voters(order, order.select("doc_id", "label"))).filter("doc_id < 60")
+        assert all(math.isclose(r.score, 0.5, abs_tol=1e-6) for r in scores.collect())
+
+
 def test_mixture(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     sizes = Counter()
@@ -276,6 +285,23 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in webtext.extract_text(pages).collect()} == {1: text, 2: "", 3: "<", None: "x"}
 
 
+def test_highlighted_code_keeps_its_lines():
+    code = "<p>so:<pre>\n\n<code><span><i><b><u>def</u> f</b>(x):</i></span>\n    <b>return</b> <i>x</i>  + 1\n\n\n<em>f</em>(2)\n</code></pre>then"
+    assert webtext.render(webtext.parse(code)) == "so:\n\ndef f(x):\n    return x  + 1\n\n\nf(2)\n\nthen"
+
+
+def test_cells_that_span_rows_keep_their_columns():
+    page = "<table><tr><td rowspan=2>a<td>b<td rowspan=3>c<tr><td>d<tr><td colspan=2>e<tr><td>f<td>g<td>h</table>"
+    assert webtext.render(webtext.parse(page)) == "a  b  c\n   d\ne\nf  g  h"
+
+
+def test_deep_nesting_takes_little_time_and_keeps_text():
+    start = time.process_time()
+    for tags in ("<b>x", "<div>x", "<table><tr><td><p><div>x", "<ul><li>x"):
+        assert webtext.render(webtext.parse("<p>" + tags * 100_000)).count("x") == 100_000
+    assert time.process_time() - start < 40
+
+
 def test_stray_quotes_hide_no_text():
     # Made-up pages with deliberately misplaced quotes.
     for tag in ('<a href="x"">', "<a title=don't>", '<a "x>', '<a href=x="y>', '<a title="a > b" href=\'>\'>'):
