@@ -180,6 +180,18 @@ def verified_load(
     return report.select("file_id", "batch_id", "declared_lines", "received_lines", "status", loaded.alias("loaded_rows"))
 
 
+def keep_malformed(spark: SparkSession, files: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Store the lines that lose information under the raw schema in a side table, by batch, and
+    return it without the batch. Running again replaces the same batches."""
+    use_utc(spark)
+    batches = checked_broadcast(files.select("file_name", "batch_id"))
+    bad = landing.malformed_lines(files, lines)
+    found = bad.join(batches, "file_name")
+    write_partitions(found, path, "batch_id")
+    schema = T.StructType([*bad.schema.fields, T.StructField("batch_id", T.StringType())])
+    return read_layer(spark, path, schema).drop("batch_id")
+
+
 def _drop_stopped_files(spark: SparkSession, bronze_path: str) -> None:
     """Take out what stopped loads of single files left in Bronze."""
     stopped = loads.units_by_state(spark, bronze_path).filter("source_file is not null and not done")

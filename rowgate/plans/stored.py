@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowgate.operators import marts
 from rowgate.operators.layout import zorder_key
 
-__all__ = ["created_silver", "stored_product_performance", "zorder_silver", "clustered_silver", "zorder_key"]
+__all__ = ["created_silver", "stored_product_performance", "stored_malformed_lines", "zorder_silver", "clustered_silver", "zorder_key"]
 from rowgate.plans import jobs, queries as Q, retail
 from rowgate.session import DEFAULT_AS_OF, scratch_path
 from rowgate.sources.tables import overwrite_table, read_layer, write_clustered
@@ -28,6 +28,12 @@ def stored_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed landing lines kept in a side table, and read back."""
+    files, lines = Q.read(spark, folder, "landing_files"), Q.read(spark, folder, "landing_lines")
+    return jobs.keep_malformed(spark, files, lines, scratch_path(spark, "malformed"))
+
+
 def zorder_silver(silver: DataFrame, path: str, rows_per_file: int = 500_000, bits: int = 8) -> None:
     """Rewrite Silver by month with files clustered on a Z-order of customer and order time."""
     keyed = silver.withColumn("_z", zorder_key(silver, ["customer_id", "order_timestamp"], bits))

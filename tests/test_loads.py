@@ -142,3 +142,13 @@ def test_batches_of_a_stopped_run_are_scored(spark, tmp_path):
     jobs.end_to_end_run(spark, files, lines, layout, retail.DEFAULT_SUITE, CLOCK)
     scored = spark.read.parquet(layout.check_results).groupBy("batch_id").count().collect()
     assert {tuple(r) for r in scored} == {("b1", 10), ("b2", 10)}
+
+
+def test_malformed_lines_are_kept_by_batch(spark, tmp_path):
+    path = str(tmp_path / "malformed")
+    good, bad = {2: ("b1", [HEADER, line("a")])}, {3: ("b2", [HEADER, line("c", "x"), "short,row"])}
+    assert jobs.keep_malformed(spark, *tables(spark, good)[:2], path).count() == 0
+    for _ in range(2):
+        kept = jobs.keep_malformed(spark, *tables(spark, bad)[:2], path)
+        assert {(r.line_no, r.field_count, tuple(r.bad_columns)) for r in kept.collect()} == {(2, 13, ("quantity",)), (3, 2, ())}
+        assert kept.count() == 2
