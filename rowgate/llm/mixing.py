@@ -103,7 +103,9 @@ def draw(docs: DataFrame, take: dict[tuple, float], sizes: dict[tuple, int], see
     their copies only where the draw ends between them.
     """
     spark = docs.sparkSession
-    plan = [(list(p), int(take[p] // n) if n else 0, take[p] % n if n else 0.0) for p, n in sizes.items()]
+    # What the flow leaves of a token by rounding is none.
+    shares = {p: divmod(round(take[p], 3), n) if n else (0, 0.0) for p, n in sizes.items()}
+    plan = [(list(p), int(passes), float(rest)) for p, (passes, rest) in shares.items()]
     plan_df = spark.createDataFrame(plan, "pattern array<string>, passes int, rest double")
     order = F.xxhash64(F.lit(seed), "doc_id", "tie")
     placed = docs.withColumns(
@@ -112,7 +114,7 @@ def draw(docs: DataFrame, take: dict[tuple, float], sizes: dict[tuple, int], see
     totals = placed.groupBy("pattern", "slice").agg(F.sum("size").alias("n"))
     before = totals.selectExpr("pattern", "slice", "n", "sum(n) over (partition by pattern order by slice) - n as before")
     plans = before.join(F.broadcast(plan_df), "pattern").withColumn(
-        "state", F.expr("case when before + n <= rest then 1 when before >= rest then 0 else -1 end")
+        "state", F.expr("case when rest = 0 then 0 when before + n <= rest then 1 when before >= rest then 0 else -1 end")
     )
     # Only the one slice of a pattern in which its draw ends needs its documents in order.
     edge = plans.filter("state = -1").select("pattern", "slice", "before", "rest", "passes")
@@ -130,37 +132,48 @@ def draw(docs: DataFrame, take: dict[tuple, float], sizes: dict[tuple, int], see
 
 
 def _mixed(docs: DataFrame, cycle: tuple[float, ...], share: float, repeats: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` (doc_id, tie, size, sources and more) with copies, and the sources' targets."""
+    """``docs`` (doc_id, tie, size, sources and more) with copies, and its patterns' sources
+    with their sizes and targets."""
     sizes = pattern_sizes(docs)
-    by_source = {p[0]: n for p, n in sizes.items()}
+    by_source: dict[str, int] = defaultdict(int)
+    for pattern, size in sizes.items():
+        for source in pattern:
+            by_source[source] += size
     order = sorted(by_source, key=lambda s: (s == "", s))
     weights = {s: cycle[k % len(cycle)] for k, s in enumerate(order)}
-    targets = shared_targets(by_source, weights, share * sum(by_source.values()), repeats)
+    targets = shared_targets(by_source, weights, share * sum(sizes.values()), repeats)
     taken = {p: sum(g.values()) for p, g in route(sizes, targets, repeats).items()}
-    rows = [([s], by_source[s], float(targets[s])) for s in order]
-    known = docs.sparkSession.createDataFrame(rows, "sources array<string>, source_size long, target double")
+    rows = [(list(p), [by_source[s] for s in p], [float(targets[s]) for s in p]) for p in sizes]
+    known = docs.sparkSession.createDataFrame(rows, "sources array<string>, source_sizes array<long>, targets array<double>")
     return draw(docs, taken, sizes), known
 
 
 def _sized(docs: DataFrame, *columns) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    several = docs.schema["source"].dataType.typeName() == "array"
+    sources = F.coalesce(F.col("source") if several else F.array("source"), F.array())
     # A prefix keeps the NULL source apart from every named one.
-    named = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    return docs.select("doc_id", *columns, F.xxhash64("text").alias("tie"), words.alias("size"), F.array(named).alias("sources"))
+    named = F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("")))
+    named = F.when(F.size(named) > 0, F.array_sort(F.array_distinct(named))).otherwise(F.array(F.lit("")))
+    return docs.select("doc_id", *columns, F.xxhash64("text").alias("tie"), words.alias("size"), named.alias("sources"))
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
     """Every document with its part in a mix of ``share`` times all words.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. Sources by code point, NULL last, weigh
+    ``docs`` has ``doc_id``, ``text`` and ``source``, which is a name or an array of names: a
+    document may count for several sources, but each copy of it fills the target of one.
+    Without any name it belongs to the NULL source. Sources by code point, NULL last, weigh
     as ``cycle`` says over and over; no source's target exceeds ``repeats`` times its words
-    (``shared_targets``). Returns doc_id, source, size (words), source_size, target, copies
-    and taken (size times copies). NULL and empty texts have size 0. The sums by source are
-    all that reaches the driver.
+    (``shared_targets``). Returns doc_id, source, size (words), source_sizes and targets
+    (arrays, by code point of the document's different sources, NULL first), copies and taken
+    (size times copies). NULL and empty texts have size 0 and are taken at most ``repeats``
+    times too; sources without any word give nothing. The sums by set of sources are all that
+    reaches the driver.
     """
     drawn, known = _mixed(stored(_sized(docs, "source"), "sizes"), cycle, share, repeats)
     return drawn.join(F.broadcast(known), "sources").select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "source", "size", "source_sizes", "targets", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 

@@ -56,7 +56,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words in a mix of the sources by target weight."""
-    return mixing.mix_sources(_table(spark, folder, "documents"))
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    of_source = F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target")
+    return mixed.select("doc_id", "source", "size", *of_source, "copies", "taken")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,12 +150,40 @@ def test_mixture(docs, empty):
     sizes = Counter()
     for r in ROWS:
         sizes[r[2]] += len(words(r[1]))
-    assert len(rows) == len(ROWS) and all(r.source_size == sizes[r.source] and 0 <= r.taken <= 2 * r["size"] for r in rows)
-    assert math.isclose(sum({r.source: r.target for r in rows}.values()), 1.5 * sum(sizes.values()))
+    assert len(rows) == len(ROWS) and all(r.source_sizes == [sizes[r.source]] and 0 <= r.taken <= 2 * r["size"] for r in rows)
+    assert math.isclose(sum({r.source: r.targets[0] for r in rows}.values()), 1.5 * sum(sizes.values()))
     assert mixing.mixed_documents(docs).count() == sum(r.copies for r in rows)
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_documents_of_two_sources_fill_both_targets(spark):
+    # The only way to fill source a is to leave it what it shares with b, which has enough.
+    kinds = [["a", "b"], ["b"], ["b", "a", "b"], ["c", None], None, []]
+    rows = [(k, " ".join(["w"] * (k % 9)), kinds[k % 6]) for k in range(3000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source array<string>").repartition(3), (3, 2, 1), 1.0).collect()
+    sizes, taken = Counter(), Counter()
+    for _, text, names in rows:
+        for name in set(names or [None]):
+            sizes[name] += len(text.split())
+    targets = {}
+    for r in mixed:
+        names = sorted(set(r.source or [None]), key=lambda s: s or "")
+        assert r.source_sizes == [sizes[s] for s in names] and r.copies <= 2
+        targets |= zip(names, r.targets)
+        taken[tuple(names)] += r.taken
+    assert math.isclose(sum(targets.values()), sum(len(text.split()) for _, text, _ in rows))
+    assert math.isclose(sum(taken.values()), sum(targets.values()), abs_tol=4 * 9)
+    # What only b can use stays within b's target; what a or b can use covers both.
+    assert taken["b",] <= targets["b"] + 9
+    assert math.isclose(taken["a", "b"] + taken["b",], targets["a"] + targets["b"], abs_tol=2 * 9)
+
+
+def test_blank_documents_are_not_taken_a_third_time(spark):
+    rows = [(k, " " if k % 2 else "one two", "s") for k in range(400)] + [(-1, "", "blank")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=2.0).collect()
+    assert {r.copies for r in mixed if r.source == "s"} == {2} and [r.copies for r in mixed if r.source == "blank"] == [0]
+
+
 def test_flow_hands_tokens_on():
     given = mixing.route({("a", "b"): 10, ("a",): 5, ("b",): 1}, {"a": 9, "b": 7}, repeats=1)
     assert sum(g["a"] for g in given.values()) == 9 and sum(g["b"] for g in given.values()) == 7
