@@ -1,19 +1,22 @@
 """A Katz back-off language model over the full vocabulary, counted and evaluated in blocks.
 
-Tokens are lower-cased words and one end a text, which is also the context of a first word.
-Bigram counts are discounted by Good-Turing, and what a context saves goes to the words that
-never followed it in proportion to their smoothed unigram probability, normalised exactly.
-
-Texts are kept in blocks of numbered words. A block asks for each of its different words and
-word pairs once, by 64-bit hash; the hashes are dealt to buckets, which add up what all
-blocks counted and answer each. So a pair found in every text costs one entry a block, and no
-table of words or pairs ever meets in one task.
+Tokens are lower-cased words and one end a text; ends are also the context of a first word.
+Counts of word sequences ("grams") are discounted by Good-Turing, and what a context saves goes
+to the words that never followed it in proportion to their probability after the shorter
+context, down to smoothed single words, normalised exactly.
+
+Texts are kept in blocks of numbered words. A block asks for each of its different grams once,
+by 64-bit hash; the hashes are dealt to buckets, which add up what all blocks counted and answer
+each. So a gram found in every text costs one entry a block, and no table of grams ever meets in
+one task. A block writes to at most FAN ranges of hashes. Where the corpus needs more buckets
+than that, tasks between add up a range for some blocks and pass it on in narrower ranges, so
+the rows exchanged grow with the text and not with blocks times buckets.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -33,25 +36,32 @@ END = b" "
 BUCKET_TOKENS = 2_000_000
 #: A block takes no more texts once it has so many tokens.
 BLOCK_TOKENS = 1_000_000
+#: Ranges of hashes to which a block writes at most.
+FAN = 1024
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-_MIX, _PAIR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(1), np.uint64(32)
+#: The lowest bits of a gram's hash are its length less one, which bounds the order.
+_LENGTH, _MIX, _HALF = np.uint64(3), np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+MOST_WORDS = 4
+#: Probabilities are added up as whole numbers of this share, so that their order is no matter.
+_UNIT = 2.0**50
 
 
 @dataclass
 class Backoff:
     """The model's part for some contexts."""
 
-    total: np.ndarray  # training bigrams of each context
+    total: np.ndarray  # training grams of each context
     alpha: np.ndarray  # back-off weight of each context
-    halved: np.ndarray  # whether half a count comes off each pair, in place of Good-Turing
+    halved: np.ndarray  # whether half a count comes off each gram, in place of Good-Turing
     discount: np.ndarray  # factor for counts 0 to DISCOUNTED + 1 (and above)
 
-    def probability(self, context: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        """P(word | context) of pairs, from their own counts or else backed off to ``unigram``."""
+    def probability(self, context: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """P(word | context) of grams, from their own counts or else backed off to ``shorter``,
+        the word's probability after the context without its first word."""
         turing = counts * self.discount[np.minimum(counts, DISCOUNTED + 1)]
         seen = np.where(self.halved[context], counts - 0.5, turing) / np.maximum(self.total[context], 1)
-        return np.where(counts > 0, seen, self.alpha[context] * unigram)
+        return np.where(counts > 0, seen, self.alpha[context] * shorter)
 
 
 def good_turing(numbers: np.ndarray) -> np.ndarray | None:
@@ -65,20 +75,20 @@ def good_turing(numbers: np.ndarray) -> np.ndarray | None:
     return np.concatenate([[1.0], factors, [1.0]]) if ((factors > 0) & (factors < 1)).all() else None
 
 
-def backoff(sums: np.ndarray, total: np.ndarray, numbers: np.ndarray, size: int) -> Backoff:
-    """The model of contexts seen ``total`` times, from their ``sums`` (see ``_context_sums``),
-    the corpus's ``numbers`` of pairs by count, and the unigrams' common divisor ``size``.
+def backoff(sums: np.ndarray, numbers: np.ndarray, unit: float) -> Backoff:
+    """The model of contexts from their ``sums`` (see ``_context_sums``), in which ``unit`` stands
+    for a probability of 1, and the corpus's ``numbers`` of grams by count.
 
-    One share of the unigrams is for words never seen, so every context has some word to save for.
+    One share of the single words is for words never seen, so every context has some to save for.
     """
     factors = good_turing(numbers)
     discount = factors if factors is not None else np.ones(DISCOUNTED + 2)
     saved = ((1 - discount[1:-1]) * np.arange(1, DISCOUNTED + 1)) @ sums[:DISCOUNTED]
-    pairs, followers = sums[DISCOUNTED:]
+    grams, shorter, total = sums[DISCOUNTED:]
     # A context whose counts are all large saves nothing by Good-Turing.
     halved = saved <= 0
-    saved = np.where(halved, pairs / 2, saved)
-    alpha = np.where(total > 0, saved / np.maximum(total, 1) * size / (size - followers - pairs), 1.0)
+    saved = np.where(halved, grams / 2, saved)
+    alpha = np.where(total > 0, saved / np.maximum(total, 1) * unit / np.maximum(unit - shorter, 1), 1.0)
     return Backoff(total, alpha, halved, discount)
 
 
@@ -119,73 +129,109 @@ _BLOCK = pa.schema(
     [("block", pa.int64()), ("size", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
     + [("tokens", pa.list_(pa.binary())), ("hashes", pa.binary())]
 )
-_ASKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))])
-_ASKED_SQL = "bucket int, block long, keys array<binary>, counts array<binary>"
+_ASKED = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))])
+_ASKED_SQL = "bucket long, block long, keys array<binary>, counts array<binary>"
+
+
+@dataclass
+class Grams:
+    """A block's different word sequences of one length."""
+
+    keys: np.ndarray
+    context: np.ndarray  # place of each one's words but the last, among the grams one shorter
+    shorter: np.ndarray  # place of each one's words but the first, likewise
+    at: np.ndarray  # which of them ends at each token
 
 
 class Block:
-    """A block's words and pairs, and the order in which it asks for them."""
+    """A block's words and longer grams, and the order in which it asks for them."""
 
-    def __init__(self, row: dict) -> None:
+    def __init__(self, row: dict, order: int = 2) -> None:
         self.block, self.doc_ids = row["block"], row["doc_ids"]
         hashes = np.frombuffer(row["hashes"], np.uint64)
-        self.word = unpack(row["tokens"]).astype(np.int64)
-        self.doc = np.cumsum(self.word == 0) - (self.word == 0)
+        word = unpack(row["tokens"]).astype(np.int64)
+        self.doc = np.cumsum(word == 0) - (word == 0)
         self.learnt = ~np.array(row["held"], bool)[self.doc]
-        self.words = len(hashes)
-        # The end of the text before is the context of a first word.
-        pairs = np.concatenate([[0], self.word[:-1]]) * self.words + self.word
-        types, self.pair = np.unique(pairs, return_inverse=True)
-        self.context, self.follower = np.divmod(types, self.words)
-        # The lowest bit tells pairs from words.
-        self.word_keys = hashes & ~_PAIR
-        self.keys = np.concatenate([self.word_keys, (hashes[self.context] * _MIX + hashes[self.follower]) | _PAIR])
+        # The end of the text before is the context of a first word; longer contexts need more
+        # ends between texts, which are no tokens themselves.
+        spare = max(order - 2, 0)
+        self.token = np.arange(len(word)) + spare * (self.doc + 1)
+        padded = np.zeros(len(word) + spare * (len(self.doc_ids) + 1), np.int64)
+        padded[self.token] = word
+        none = np.zeros(0, np.int64)
+        self.grams = [Grams(hashes & ~_LENGTH, none, none, padded)]
+        for length in range(1, order):
+            last = self.grams[-1].at
+            # The block closes with as many ends as the context of its first token needs.
+            types, first, at = np.unique(np.roll(last, 1) * len(self.grams[0].keys) + padded, return_index=True, return_inverse=True)
+            context, follower = np.divmod(types, len(self.grams[0].keys))
+            mixed = (self.grams[-1].keys[context] * _MIX + hashes[follower]) & ~_LENGTH | np.uint64(length)
+            self.grams.append(Grams(mixed, context, last[first], at))
+        self.keys = np.concatenate([g.keys for g in self.grams])
+        self.ends = np.cumsum([len(g.keys) for g in self.grams])[:-1]
 
     def counts(self) -> np.ndarray:
-        """How often training texts of the block hold each of its words, then its pairs."""
-        words = np.bincount(self.word[self.learnt], minlength=self.words)
-        return np.concatenate([words, np.bincount(self.pair[self.learnt], minlength=len(self.context))])
+        """How often training texts of the block hold each of its grams, the shorter ones first."""
+        learnt = self.token[self.learnt]
+        return np.concatenate([np.bincount(g.at[learnt], minlength=len(g.keys)) for g in self.grams])
 
 
-def _ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
-    """A block's counts (one or more rows of them) by key, one table row for each bucket.
-    Buckets are ranges of keys, so answers in their order are in the order of the keys."""
+def _ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, width: int) -> pa.Table:
+    """A block's counts (one or more rows of them) by key, one table row for each ``width`` of
+    the ``buckets`` that has any. Buckets are ranges of keys, so answers in their order are in
+    the order of the keys."""
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], np.atleast_2d(counts)[:, order]
-    ends = np.searchsorted((keys >> _HALF) * np.uint64(buckets) >> _HALF, np.arange(buckets + 1, dtype=np.uint64))
+    parts, begins = np.unique(((keys >> _HALF) * np.uint64(buckets) >> _HALF) // np.uint64(width), return_index=True)
     rows = [
-        (k, block, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[:, a:b].ravel()))
-        for k, (a, b) in enumerate(zip(ends, ends[1:]))
-        if b > a
+        (int(k), block, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[:, a:b].ravel()))
+        for k, a, b in zip(parts, begins, [*begins[1:], len(keys)])
     ]
     return pa.table([pa.array(column, f.type) for column, f in zip(zip(*rows), _ASKED)], schema=_ASKED)
 
 
+class Merged:
+    """What several blocks ask of one range of keys, added up by key."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.table = table
+        keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(c).reshape(-1, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)], axis=1)
+        self.keys, self.first, self.place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        self.sums = np.stack([np.bincount(self.place, row) for row in counts]).astype(np.int64)
+        self.ends = np.cumsum([0, *map(len, keys)])
+
+    def answer(self, sums: np.ndarray, marks: np.ndarray, numbers: list[int]) -> pa.Table:
+        """Give every block the sums of its keys. ``first`` marks each key of ``marks`` for one
+        block only, and ``numbers`` go into one row."""
+        marked = np.zeros(len(self.place), bool)
+        marked[self.first] = marks
+        parts = list(zip(self.ends, self.ends[1:]))
+        columns = {
+            "sums": pa.array([_pack(sums[:, self.place[a:b]].ravel()) for a, b in parts], pa.list_(pa.binary())),
+            "first": pa.array([np.packbits(marked[a:b]).tobytes() for a, b in parts], pa.binary()),
+            "numbers": pa.array([numbers, *[None] * (len(parts) - 1)], pa.list_(pa.int64())),
+        }
+        sizes = pa.array(np.diff(self.ends), pa.int64())
+        return pa.table({"block": self.table["block"], "bucket": self.table["bucket"], "size": sizes, **columns})
+
+
+_NUMBERS = DISCOUNTED + 2
+
+
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up the counts of each key in a bucket and give every block the sums of its keys.
+    """Add up a bucket and answer its blocks. For each length of grams, ``numbers`` are their
+    tokens and how many have each count up to DISCOUNTED + 1 (of single words: any count)."""
+    merged = Merged(table)
+    numbers: list[int] = []
+    for length in range(MOST_WORDS):
+        sums = merged.sums[0, merged.keys & _LENGTH == length]
+        by_count = np.bincount(np.minimum(sums, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:]
+        numbers += [int(sums.sum()), *(by_count[:-1].tolist() if length else [int((sums > 0).sum()), *[0] * DISCOUNTED])]
+    return merged.answer(merged.sums, np.ones(len(merged.keys), bool), numbers)
 
-    ``first`` marks each key for one block only. ``numbers``, in one row of the bucket, are
-    the words' tokens, the different words, and the pairs with each count up to DISCOUNTED + 1.
-    """
-    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(c).reshape(-1, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)], axis=1)
-    distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    sums = np.stack([np.bincount(place, row) for row in counts]).astype(np.int64)
-    marked = np.zeros(len(place), bool)
-    marked[first] = True
-    ends = np.cumsum([0, *map(len, keys)])
-    paired = distinct & _PAIR == 1
-    words, pairs = sums[0, ~paired], np.bincount(np.minimum(sums[0, paired], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    numbers = [int(words.sum()), int((words > 0).sum()), *pairs[1 : DISCOUNTED + 2].tolist()]
-    columns = {
-        "sums": pa.array([_pack(sums[:, place[a:b]].ravel()) for a, b in zip(ends, ends[1:])], pa.list_(pa.binary())),
-        "first": pa.array([np.packbits(marked[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-        "numbers": pa.array([numbers, *[None] * (len(keys) - 1)], pa.list_(pa.int64())),
-    }
-    return pa.table({"block": table["block"], "bucket": table["bucket"], "size": pa.array(np.diff(ends), pa.int64()), **columns})
-
-
-_ANSWERED = "block long, bucket int, size long, sums array<binary>, first binary, numbers array<long>"
+
+_ANSWERED = "block long, bucket long, size long, sums array<binary>, first binary, numbers array<long>"
 
 
 def _sums(keys: np.ndarray, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,60 +245,125 @@ def _sums(keys: np.ndarray, answers: list[dict]) -> tuple[np.ndarray, np.ndarray
     return sums, marks
 
 
-def _context_sums(block: Block, counts: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Of each word as a context: pairs with each count up to DISCOUNTED, all pairs, and their
-    followers' tokens; over the training pairs marked for this block."""
-    own = np.flatnonzero(marks[block.words :] & (counts[block.words :] > 0))
-    context, times, tokens = block.context[own], counts[block.words :][own], counts[block.follower[own]]
-    parts = [np.bincount(context[times == r], minlength=block.words) for r in range(1, DISCOUNTED + 1)]
-    return np.stack([*parts, *[np.bincount(context, weight, minlength=block.words) for weight in (None, tokens)]])
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+def ranges(buckets: int) -> tuple[int, int]:
+    """Into how many parts each exchange splits a range of keys (FAN at most), and how many
+    buckets wide the first ranges are."""
+    steps = next(k for k in count(1) if FAN**k >= buckets)
+    fan = next(f for f in range(1, FAN + 1) if f**steps >= buckets)
+    return fan, fan ** (steps - 1)
+
+
+def _exchanged(asked: DataFrame, blocks: int, buckets: int, width: int, fan: int) -> DataFrame:
+    """The answers to ``asked``, whose ranges are ``width`` buckets wide and have up to ``blocks``
+    rows each."""
+    if width == 1:
+        return asked.groupBy("bucket").applyInArrow(_answer, _ANSWERED)
+    # As many blocks as there are ranges ask for about as much in one range as one block in all.
+    groups = -(-blocks // fan)
+    asker = F.col("bucket") * groups + F.pmod(F.xxhash64("block"), F.lit(groups))
+    asked = stored(asked.withColumn("asker", asker), "asked-ranges")
+
+    def pass_on(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        merged = Merged(table)
+        return _ask(key[0].as_py(), merged.keys, merged.sums, buckets, width // fan)
+
+    def hand_out(table: pa.Table, answers: pa.Table) -> pa.Table:
+        merged, rows = Merged(table), answers.to_pylist()
+        numbers = np.sum([r["numbers"] for r in rows if r["numbers"]] or [[0] * _NUMBERS * MOST_WORDS], axis=0)
+        return merged.answer(*_sums(merged.keys, rows), numbers.tolist())
+
+    passed = asked.groupBy("asker").applyInArrow(pass_on, _ASKED_SQL)
+    answers = _exchanged(passed, groups, buckets, width // fan, fan)
+    return asked.groupBy("asker").cogroup(answers.groupBy("block")).applyInArrow(hand_out, _ANSWERED)
+
+
+class Model:
+    """What the whole corpus says about a block's grams."""
+
+    def __init__(self, block: Block, answers: list[dict], numbers: np.ndarray) -> None:
+        """``answers`` are to the block's counts (``contexts`` 0) and to its contexts of each
+        number of words."""
+        self.block, self.numbers = block, numbers
+        (counts,), marks = _sums(block.keys, [a for a in answers if a["contexts"] == 0])
+        self.counts, self.marks = np.split(counts, block.ends), np.split(marks, block.ends)
+        self.size = numbers[0, 0] + numbers[0, 1] + 1
+        self.probability = (self.counts[0] + 1) / self.size
+        known = max(a["contexts"] for a in answers)
+        for length in range(1, known + 1):
+            sums, _ = _sums(block.grams[length - 1].keys, [a for a in answers if a["contexts"] == length])
+            part = backoff(sums, numbers[length, 1:], self.unit(length))
+            grams = block.grams[length]
+            self.probability = part.probability(grams.context, self.counts[length], self.probability[grams.shorter])
+
+    def unit(self, length: int) -> float:
+        """What stands for a probability of 1; the model of single words has whole shares of its own."""
+        return self.size if length == 1 else _UNIT
+
+    def context_sums(self, length: int) -> np.ndarray:
+        """Of each gram of ``length`` words as a context: grams with each count up to DISCOUNTED,
+        all grams, their last words' probability after the shorter context, and their tokens; over
+        the training grams marked for this block."""
+        grams, counts = self.block.grams[length], self.counts[length]
+        own = np.flatnonzero(self.marks[length] & (counts > 0))
+        context, times, size = grams.context[own], counts[own], len(self.block.grams[length - 1].keys)
+        parts = [np.bincount(context[times == r], minlength=size) for r in range(1, DISCOUNTED + 1)]
+        shorter = np.rint(self.probability[grams.shorter[own]] * self.unit(length))
+        return np.stack([*parts, *[np.bincount(context, weight, minlength=size) for weight in (None, shorter, times)]])
+
+
+def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; the model learns from the rows where
     that is false (all rows are scored). ``score`` is the log10 probability of the text with
-    its end. ``base_score`` is that of an add-one unigram model; ``n_known`` counts the tokens
+    its end, each token seen after the ``order`` - 1 before it (``order`` is 2 to MOST_WORDS).
+    ``base_score`` is that of an add-one unigram model; ``n_known`` counts the tokens
     seen in training. NULL and empty texts consist of their end alone. Without any training
     row every token is unseen. Repeated rows stay repeated.
     """
+    if not 2 <= order <= MOST_WORDS:
+        raise ValueError(f"order must be 2 to {MOST_WORDS}, not {order}")
     blocks = stored(_blocks(docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)))), "text-blocks")
-    buckets = (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS + 1
+    tokens, n_blocks = blocks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    buckets = tokens * (order - 1) // BUCKET_TOKENS + 1
+    fan, width = ranges(buckets)
 
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                block = Block(batch.slice(k, 1).to_pylist()[0])
-                yield from _ask(block.block, block.keys, block.counts(), buckets).to_batches()
+                block = Block(batch.slice(k, 1).to_pylist()[0], order)
+                yield from _ask(block.block, block.keys, block.counts(), buckets, width).to_batches()
 
     asked = blocks.mapInArrow(ask_counts, _ASKED_SQL)
-    counted = stored(asked.groupBy("bucket").applyInArrow(_answer, _ANSWERED), "bigram-counts")
-    totals = counted.agg(*[F.coalesce(F.sum(F.col("numbers")[k]), F.lit(0)) for k in range(DISCOUNTED + 3)]).first()
-    tokens, numbers = totals[0], np.array(totals[2:], np.float64)
-    size = tokens + totals[1] + 1
+    counted = stored(_exchanged(asked, n_blocks, buckets, width, fan), "gram-counts")
+    totals = counted.agg(*[F.coalesce(F.sum(F.col("numbers")[k]), F.lit(0)) for k in range(_NUMBERS * MOST_WORDS)]).first()
+    numbers = np.array(totals, np.float64).reshape(MOST_WORDS, _NUMBERS)
+    by_block, answers = blocks.groupBy("block"), counted.drop("numbers").withColumn("contexts", F.lit(0))
+
+    def asker(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def ask_contexts(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            block = Block(rows.to_pylist()[0], order)
+            sums = Model(block, answers.to_pylist(), numbers).context_sums(length)
+            return _ask(block.block, block.grams[length - 1].keys, sums, buckets, width)
+
+        return ask_contexts
 
-    def ask_contexts(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(rows.to_pylist()[0])
-        (counts,), marks = _sums(block.keys, answers.to_pylist())
-        return _ask(block.block, block.word_keys, _context_sums(block, counts, marks), buckets)
+    for length in range(1, order):
+        asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(asker(length), _ASKED_SQL)
+        contexts = _exchanged(asked, n_blocks, buckets, width, fan).drop("numbers").withColumn("contexts", F.lit(length))
+        # The next length needs these answers as well as the scores do.
+        answers = answers.unionByName(stored(contexts, "contexts") if length < order - 1 else contexts)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = Block(rows.to_pylist()[0]), answers.to_pylist()
-        (counts,), _ = _sums(block.keys, [a for a in answers if not a["contexts"]])
-        contexts, _ = _sums(block.word_keys, [a for a in answers if a["contexts"]])
-        words, pairs = counts[: block.words], counts[block.words :]
-        model = backoff(contexts, words, numbers, size)
-        logs = np.log10(model.probability(block.context, pairs, (words[block.follower] + 1) / size))
-        base = np.log10((words + 1) / size)
-        columns = [np.bincount(block.doc), np.bincount(block.doc, words[block.word] > 0).astype(np.int64)]
-        columns += [np.full(len(block.doc_ids), tokens), np.bincount(block.doc, base[block.word]), np.bincount(block.doc, logs[block.pair])]
+        block = Block(rows.to_pylist()[0], order)
+        model = Model(block, answers.to_pylist(), numbers)
+        word, gram = (g.at[block.token] for g in (block.grams[0], block.grams[-1]))
+        words, logs = model.counts[0], np.log10(model.probability)
+        base = np.log10((words + 1) / model.size)
+        columns = [np.bincount(block.doc), np.bincount(block.doc, words[word] > 0).astype(np.int64)]
+        columns += [np.full(len(block.doc_ids), int(numbers[0, 0])), np.bincount(block.doc, base[word]), np.bincount(block.doc, logs[gram])]
         names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table([pa.array(block.doc_ids, pa.int64()), *map(pa.array, columns)], names)
 
-    by_block, answers = blocks.groupBy("block"), counted.drop("numbers")
-    asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask_contexts, _ASKED_SQL)
-    contexts = asked.groupBy("bucket").applyInArrow(_answer, _ANSWERED).drop("numbers")
-    both = answers.withColumn("contexts", F.lit(False)).unionByName(contexts.withColumn("contexts", F.lit(True)))
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_block.cogroup(both.groupBy("block")).applyInArrow(score, schema)
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(score, schema)

@@ -293,13 +293,13 @@ def test_backoff_weights_complete_each_context():
     size = int(tokens.sum()) + 3 + 1
     # The last word was never seen, neither as a word nor as a context.
     unigram = np.array([*(tokens + 1), 1]) / size
-    sums = np.zeros((katz.DISCOUNTED + 2, 4))
+    sums = np.zeros((katz.DISCOUNTED + 3, 4))
     for (a, b), n in counts.items():
         if n <= katz.DISCOUNTED:
             sums[n - 1, a] += 1
-        sums[katz.DISCOUNTED :, a] += (1, tokens[b])
+        sums[katz.DISCOUNTED :, a] += (1, tokens[b] + 1, n)
     for numbers in (np.zeros(6), np.array([100, 40, 22, 14, 10, 7])):
-        model = katz.backoff(sums, np.array([*tokens, 0]), numbers, size)
+        model = katz.backoff(sums, numbers, size)
         for a in range(4):
             own = np.array([counts[a, b] for b in range(4)])
             assert math.isclose(model.probability(np.full(4, a), own, unigram).sum(), 1.0)
