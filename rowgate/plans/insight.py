@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import month_key
-from rowgate.operators import audit, history, marts
+from rowgate.operators import audit, forecast, history, marts
 from rowgate.operators.checks import check_from_spec
 from rowgate.operators.history import version_history
 from rowgate.operators.keyed import dedup_latest
@@ -188,6 +188,37 @@ SELECT transaction_id, previous_id, gap // 1000000 AS seconds_between, customer_
 FROM pairs WHERE gap <= 600000000
 """
 
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's expected orders and revenue in the 90 days after the newest order."""
+    valid = valid_silver(spark, folder)
+    return forecast.forecast_revenue(valid, forecast.newest_order(valid))
+
+
+def _cell_sql(orders: str, last: str, now: str) -> str:
+    bands = [" + ".join(f"CAST({v} >= {b} AS INT)" for b in bounds) for v, bounds in (
+        (f"({now} - {last}) / {forecast.DAY}", forecast.DAY_BOUNDS), (orders, forecast.ORDER_BOUNDS))]
+    return f"CASE WHEN {orders} > 0 THEN ({bands[0]}) * {len(forecast.ORDER_BOUNDS) + 1} + {bands[1]} ELSE -1 END"
+
+
+CUSTOMER_VALUE_FORECAST_SQL = f"""
+WITH valid AS (SELECT *, epoch_us(order_timestamp) AS t FROM silver_transactions WHERE dq_status = 'VALID'),
+clock AS (SELECT max(t) AS now, max(t) - 90 * {forecast.DAY} AS start FROM valid WHERE order_timestamp <= _ingestion_timestamp),
+customers AS (
+  SELECT customer_id, any_value(now) AS now, any_value(start) AS start, count(*) AS n, max(t) AS last,
+    count(*) FILTER (WHERE t <= start) AS n0, max(t) FILTER (WHERE t <= start) AS last0, coalesce(sum({oracle.CENTS}), 0) / 100 AS spent
+  FROM valid, clock WHERE t <= now GROUP BY customer_id),
+usual AS (SELECT sum(n - n0) FILTER (WHERE n0 > 0) / count(*) FILTER (WHERE n0 > 0) AS rate, sum(spent) / sum(n) AS value FROM customers),
+cells AS (SELECT {_cell_sql('n0', 'last0', 'start')} AS cell, count(*) AS members, sum(n - n0) AS following FROM customers GROUP BY 1),
+expected AS (
+  SELECT c.*, (coalesce(following, 0) + {forecast.USUAL_CUSTOMERS} * rate) / (coalesce(members, 0) + {forecast.USUAL_CUSTOMERS}) AS orders,
+    (spent + {forecast.USUAL_ORDERS} * value) / (n + {forecast.USUAL_ORDERS}) AS order_value
+  FROM customers c CROSS JOIN usual LEFT JOIN cells ON cell = {_cell_sql('n', 'last', 'now')})
+SELECT customer_id, n AS total_orders, make_timestamptz(last) AS last_order, orders AS expected_orders,
+  order_value AS expected_order_value, orders * order_value AS expected_revenue
+FROM expected
+"""
+
 REFERENCE_SQL = {
     transaction_history: TRANSACTION_HISTORY_SQL,
     bronze_profile: COLUMN_PROFILE_SQL,
@@ -196,4 +227,5 @@ REFERENCE_SQL = {
     catalogue_conformance: CATALOGUE_CONFORMANCE_SQL,
     month_restatement: MONTH_RESTATEMENT_SQL,
     double_charges: DOUBLE_CHARGES_SQL,
+    customer_value_forecast: CUSTOMER_VALUE_FORECAST_SQL,
 }
