@@ -36,8 +36,9 @@ END = b" "
 BUCKET_TOKENS = 2_000_000
 #: A block takes no more texts once it has so many tokens.
 BLOCK_TOKENS = 1_000_000
-#: Ranges of hashes to which a block writes at most.
-FAN = 1024
+#: Ranges of hashes to which a block writes at most. A full block still has over a hundred grams
+#: for each, and another step costs more than rows of that size do.
+FAN = 4096
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: The lowest bits of a gram's hash are its length less one, which bounds the order.
