@@ -3,12 +3,15 @@ clustering. Rows are made up for the tests."""
 
 import os
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.plans import jobs, retail
+from rowgate.session import checkpointed
+from rowgate.sources import tables
 from rowgate.sources.tables import append_missing, overwrite_table, read_layer, upsert_partitioned
 
 SCHEMA = T.StructType(
@@ -187,3 +190,20 @@ def test_buckets_are_interleaved_bit_by_bit(spark):
     df = spark.range(300).selectExpr("id a", "(id * 7) % 256 b", "id div 2 c")
     for row in df.select("a", "b", "c", interleave([F.col("a"), F.col("b"), F.col("c")]).alias("z")).collect():
         assert row.z == sum((v >> i & 1) << (3 * i + 2 - j) for i in range(9) for j, v in enumerate((row.a, row.b, row.c)))
+
+
+def test_kept_rows_take_little_space_and_can_be_read_by_column(spark):
+    rows = spark.range(20_000).select("id", F.lit("the same long text in each row " * 8).alias("text"))
+    kept = checkpointed(rows)
+    files = kept.inputFiles()
+    assert files and sum(os.path.getsize(unquote(f.removeprefix("file://"))) for f in files) < 1_000_000
+    assert kept.agg(F.sum("id"), F.min("text")).first() == rows.agg(F.sum("id"), F.min("text")).first()
+
+
+def test_upsert_writes_merged_months_without_another_shuffle(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    upsert(spark, [("a", 1, "2025-01"), ("b", 2, "2025-01")], path, tmp_path)
+    shuffled = []
+    monkeypatch.setattr(tables, "for_partitioned_write", lambda df, *_: shuffled.append(df) or df)
+    assert upsert(spark, [("a", 5, "2025-02")], path, tmp_path) == [("a", 5, "2025-02"), ("b", 2, "2025-01")]
+    assert not shuffled
