@@ -105,7 +105,7 @@ def rollback_batches(spark: SparkSession, layout: Layout, batch_ids: list[str],
         kept = silver.filter(partition_filter(retail.SILVER_PARTITION, months)).join(hit.select(retail.KEY), retail.KEY, "left_anti")
         replace_partitions(
             spark, kept.select(*retail.SILVER_COLUMNS).unionByName(restored), layout.silver, retail.SILVER_SCHEMA,
-            retail.SILVER_PARTITION, months, scratch_path(spark, "rollback"), within=[retail.KEY],
+            retail.SILVER_PARTITION, months, scratch_path(spark, "rollback"), within=None,
         )
     for path, schema in stores:
         held = partition_values(read_layer(spark, path, schema).filter(named), retail.BRONZE_PARTITION)

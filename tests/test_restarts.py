@@ -133,6 +133,17 @@ def test_a_rolled_back_batch_can_be_delivered_again(spark, tmp_path):
     assert {r[0] for r in jobs.loaded_batches(spark, layout.bronze).collect()} == {"b1", "b2", "b3"}
 
 
+def test_rollback_restores_months_without_another_shuffle(spark, tmp_path, monkeypatch):
+    layout = jobs.Layout.under(str(tmp_path))
+    deliver(spark, layout, delivered(spark, "b1", 1, [("a", 1, 5), ("b", 1, 5)]), delivered(spark, "b2", 2, [("a", 3, 5)]))
+    jobs.silver_job(spark, layout.bronze, layout.silver, layout.quarantine, CLOCK)
+    shuffled, lay_out = [], tables.for_partitioned_write
+    monkeypatch.setattr(tables, "for_partitioned_write", lambda df, name, within=(): shuffled.append(name) or lay_out(df, name, within))
+    silver = repairs.rollback_batches(spark, layout, ["b2"], CLOCK)
+    assert {r.transaction_id: r.quantity for r in silver.collect()} == {"a": 1, "b": 1}
+    assert retail.SILVER_PARTITION not in shuffled
+
+
 def test_products_are_named_after_the_catalogue(spark):
     # Made-up products: two share a name in different letter case.
     listed = [("p1", "Pan", "home"), ("p2", "Pot ", "home"), ("p3", "Cup", "bar"), ("p4", "cup", "home")]
