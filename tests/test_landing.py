@@ -5,7 +5,9 @@ The lines are made up for the tests.
 
 from datetime import datetime, timezone
 
+from rowgate.plans import retail
 from rowgate.sources import landing
+from rowgate.streaming import landing as stream_landing
 
 HEADER = "transaction_id,customer_id,product_id,product_name,category,quantity,unit_price,total_amount,currency,payment_method,country,order_date,is_returned"
 HEADER_V2 = HEADER + ",coupon_code"
@@ -71,3 +73,18 @@ def test_malformed_lines(spark):
     assert (got[("landing/a.csv", 5)].field_count, got[("landing/a.csv", 5)].expected_fields) == (14, 13)
     assert got[("landing/a.csv", 6)].field_count == 9 and got[("landing/a.csv", 6)].bad_columns == []
     assert got[("landing/a.csv", 7)].bad_columns == ["quantity", "unit_price"]
+
+
+def test_stream_batches_are_bounded_by_size(spark, tmp_path, monkeypatch):
+    """Made-up files: small ones share a micro-batch, large ones have their own."""
+    root = tmp_path / "landing"
+    root.mkdir()
+    for n in range(5):
+        (root / f"f{n}.csv").write_text(",".join(retail.RAW_COLUMNS) + f"\nt{n}" + "," * (len(retail.RAW_COLUMNS) - 1) + "\n")
+    for most, batches in ((stream_landing.BATCH_BYTES, 1), (1, 5)):
+        monkeypatch.setattr(stream_landing, "BATCH_BYTES", most)
+        out, ckpt = (str(tmp_path / f"{name}{batches}") for name in ("out", "ckpt"))
+        query = stream_landing.file_checks_stream(spark, str(root), retail.DEFAULT_SUITE, out, ckpt)
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == batches
+        assert spark.read.parquet(out).select("file_name").distinct().count() == 5
