@@ -1,9 +1,13 @@
 """Dropping shared lines, against a brute-force version and the reference SQL."""
 
+from urllib.parse import unquote, urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rowgate.llm import linededup, queries
+from rowgate.llm.columns import stored
 from table_helpers import data_dir, rows_of
 from text_tables import duck_texts
 
@@ -75,3 +79,19 @@ def test_shared_lines_match_the_reference_sql(spark, folder):
     cursor = duck_texts(data_dir(folder)).execute(linededup.SHARED_LINES_SQL)
     assert got.columns == [c[0] for c in cursor.description]
     assert rows_of(got.collect()) == rows_of(cursor.fetchall())
+
+
+def test_large_rows_are_stored_in_small_groups(spark, tmp_path):
+    """Rows that hold blocks of documents must not pile up in one group: writing it takes time
+    that grows with its square."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("parquet.block.size")
+    conf.set("parquet.block.size", str(1 << 20))
+    try:
+        rows = spark.range(0, 20, 1, 1).selectExpr("id", "array_join(transform(sequence(1, 4000), n -> sha2(concat(id, '-', n), 512)), '') as text")
+        kept = stored(rows, "large-rows")
+    finally:
+        conf.unset("parquet.block.size") if before is None else conf.set("parquet.block.size", before)
+    groups = [pq.ParquetFile(unquote(urlparse(f).path)).num_row_groups for f in kept.inputFiles()]
+    assert sum(groups) > 1
+    assert kept.count() == 20
