@@ -220,12 +220,17 @@ def find_items(texts: list[str], items: Items, similarity: float) -> dict[tuple[
     starts = window_starts(codes)
     nearest: dict[tuple[int, int], tuple[int, str]] = {}
     compared: dict[tuple[int, str], tuple[int, int] | None] = {}
+    width = [int(_WIDTH[max(t.encode())]) for t in items.texts]
     for text, item, start in sorted(items.candidates(codes, starts, bounds)):
         wanted, before = items.texts[item], nearest.get((text, item))
         if before and before[0] == 0:
             continue
         slack = int(len(wanted) * (1 - similarity) + 1e-9)
-        low, high = max(start - slack, int(bounds[text])), min(start + len(wanted.encode()) + slack, int(bounds[text + 1]) - 1)
+        first, last, size = int(bounds[text]), int(bounds[text + 1]) - 1, len(wanted.encode())
+        # Edits count characters and places bytes, so wide characters need more room.
+        near = codes[max(start - 4 * slack, first) : min(start + size + 4 * slack, last)]
+        room = slack * max(width[item], int(_WIDTH[near.max(initial=0)]))
+        low, high = max(start - room, first), min(start + size + room, last)
         here = codes[low:high].tobytes().decode(errors="ignore")
         if (item, here) not in compared:  # repeated lines give the same window over and over
             at = here.find(wanted)

@@ -228,6 +228,18 @@ def test_items_without_a_space_before_them_are_found():
         assert {pair: edits for pair, (edits, _) in found.items()} == {(k, k): 0 for k in range(len(texts))}
 
 
+def test_allowed_edits_count_characters_not_bytes():
+    random = np.random.default_rng(8)
+    # Invented texts of random Chinese characters, with a passage put in.
+    text = lambda size: "".join(map(chr, random.integers(0x4E00, 0x9000, size)))
+    texts = [text(120) for _ in range(20)]
+    items = decontam.Items.build({text: [k] for k, text in enumerate(texts)})
+    held = [text(40) + t[:at] + text(20) + t[at:] + text(40) for t, at in zip(texts, random.integers(30, 90, 20).tolist())]
+    found = decontam.find_items(held, items, 0.8)
+    nearest = {(k, k): decontam.edits(t, h, 24)[0] for k, (t, h) in enumerate(zip(texts, held))}
+    assert {pair: edits for pair, (edits, _) in found.items()} == nearest
+
+
 def test_fingerprints(docs, empty):
     ranks = sdigest.entropy_ranks(docs)
     texts = [(r[1] or "").encode() for r in ROWS]
