@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rowgate.llm.columns import str_texts
@@ -34,6 +36,8 @@ WALKS, KEYS, SAMPLES = 3, 1, 12
 PASS_BYTES = 8 << 20
 #: Starts embedded at a time, so that intermediate arrays stay in the processor's cache.
 AT_ONCE = 1 << 16
+#: Bytes of text searched at a time, as the search takes many times a text's size in memory.
+SEARCH_BYTES = 2 << 20
 _BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -241,6 +245,18 @@ def find_items(texts: list[str], items: Items, similarity: float) -> dict[tuple[
     return nearest
 
 
+def find_in_column(texts: pa.Array, items: Items, similarity: float) -> dict[tuple[int, int], tuple[int, str]]:
+    """``find_items`` over a string column in parts, so that its memory doesn't grow with the
+    column but with the longest text alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SEARCH_BYTES)) + 1).tolist(), len(texts)]
+    nearest = {}
+    for first, last in pairwise(cuts):
+        found = find_items(str_texts(texts[first:last]), items, similarity)
+        nearest.update(((first + text, item), match) for (text, item), match in found.items())
+    return nearest
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, edits, similarity, passage) for each benchmark item in a document.
 
@@ -263,7 +279,7 @@ def _matches(docs: DataFrame, items: Items, similarity: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
-            ids, found = batch.column(0).to_pylist(), find_items(str_texts(batch.column(1)), items, similarity)
+            ids, found = batch.column(0).to_pylist(), find_in_column(batch.column(1), items, similarity)
             rows = [
                 (ids[doc], item_id, n, 1 - n / len(items.texts[item]), passage)
                 for (doc, item), (n, passage) in found.items()
@@ -284,7 +300,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                held = {doc for doc, _ in find_items(str_texts(batch.column(text)), shared.value, similarity)}
+                held = {doc for doc, _ in find_in_column(batch.column(text), shared.value, similarity)}
                 yield batch.filter(pa.array([k not in held for k in range(batch.num_rows)], pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)

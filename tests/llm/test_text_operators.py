@@ -4,11 +4,13 @@ import hashlib
 import math
 import os
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -240,6 +242,20 @@ def test_allowed_edits_count_characters_not_bytes():
     assert {pair: edits for pair, (edits, _) in found.items()} == nearest
 
 
+def test_search_for_items_needs_little_memory():
+    item = "the quick brown fox jumps over the lazy dog while seven wizards mix a jug of liquid boxes"
+    filler = " ".join(f"word{n}" for n in range(2500))
+    texts = pa.array([None, f"{filler} {item}", *[filler] * 800, item])
+    items = decontam.Items.build({item: [1]})
+    tracemalloc.start()
+    found = decontam.find_in_column(texts, items, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {place: edits for place, (edits, _) in found.items()} == {(1, 0): 0, (802, 0): 0}
+    assert peak < 4 * texts.nbytes
+
+
+
 def test_fingerprints(docs, empty):
     ranks = sdigest.entropy_ranks(docs)
     texts = [(r[1] or "").encode() for r in ROWS]
