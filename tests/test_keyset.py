@@ -38,3 +38,11 @@ def test_rows_without_listed_keys_stay(spark, monkeypatch):
         for few in (0, 1000):
             assert sorted(keyset.without_keys(df, source, "transaction_id", few).collect(), key=repr) == expected
         assert sorted(dedup_stored(df, few=0).collect(), key=repr) == sorted(dedup_latest(df).collect(), key=repr)
+
+
+def test_a_few_remaining_rows_are_found_without_a_shuffle(spark):
+    df = deliveries(spark)
+    source = checkpointed(spark.range(290).select(F.col("id").cast("string").alias("transaction_id")))
+    kept = keyset.without_keys(df, source, "transaction_id", few=100)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.transaction_id or "" for r in kept.collect()) == ["", "", "", "290", "290", *map(str, range(291, 300))]

@@ -36,6 +36,17 @@ def test_upsert_moves_key_and_empties_month(spark, tmp_path):
     assert upsert(spark, [("a", 10, "2025-03"), ("c", 30, "2025-02")], path, tmp_path) == after
 
 
+def test_large_upserts_do_what_small_ones_do(spark, tmp_path):
+    stored = [("a", 1, "2025-01"), ("b", 2, "2025-02"), ("c", 3, None), ("d", 4, "2025-02"), (None, 5, "2025-04"), (None, 6, "2025-02")]
+    for few in (0, 3, 100):
+        path = str(tmp_path / f"t{few}")
+        spark.createDataFrame(stored, SCHEMA).write.partitionBy("m").parquet(path)
+        source = checkpointed(spark.createDataFrame([("a", 10, "2025-03"), ("b", 20, "2025-02"), ("c", 30, "2025-02"), ("e", 50, "2025-03")], SCHEMA))
+        upsert_partitioned(spark, source, path, SCHEMA, "k", "m", str(tmp_path / f"large{few}"), few)
+        expected = [("a", 10, "2025-03"), ("b", 20, "2025-02"), ("c", 30, "2025-02"), ("d", 4, "2025-02"), ("e", 50, "2025-03"), (None, 5, "2025-04"), (None, 6, "2025-02")]
+        assert sorted(map(tuple, read_layer(spark, path, SCHEMA).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_month_key_stays_text(spark, tmp_path):
     path = str(tmp_path / "t")
     upsert(spark, [("a", 1, "2025-01")], path, tmp_path)
